@@ -46,7 +46,9 @@ def present(v: str | Column) -> Column:
 
 
 def is_object(v: str | Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object.  Casting to an empty struct checks only the value's type, so this
+    costs the same for a large record as for a small one (unlike building its full schema)."""
+    return F.coalesce(F.try_variant_get(col(v), "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def is_array(v: str | Column) -> Column:
@@ -139,14 +141,17 @@ def truthy(v: str | Column) -> Column:
     So the text 'false' is true.  NULL when the value is absent.
     """
     v = col(v)
+    members = F.try_variant_get(v, "$", "map<string,variant>")
+    elements = F.try_variant_get(v, "$", "array<variant>")
     t = vtype(v)
     return (
-        F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+        F.when(v.isNull(), F.lit(None).cast("boolean"))
+        .when(is_object(v), F.size(members) > 0)
+        .when(elements.isNotNull(), F.size(elements) > 0)
+        .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(t == "VOID", F.lit(False))
         .when(t.rlike(NUMERIC_TYPES), F.try_variant_get(v, "$", "double") != 0)
         .when(t == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
-        .when(t.startswith("OBJECT"), t != "OBJECT<>")
-        .when(t.startswith("ARRAY"), F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
     )
 
 

@@ -62,11 +62,19 @@ def _accepted_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("response_id").agg(F.count_if(F.col("reason").isNull()).alias("accepted"))
 
 
-def crime_snapshot(landing: DataFrame, current: DataFrame) -> Load:
-    """Each team's newest complete crimes poll replaces that team's rows; other teams keep theirs."""
-    resp = L.responses(L.for_endpoints(landing, "v2_faction_", "_crimes").filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_crimes$")))
+def _no_stage(df: DataFrame) -> DataFrame:
+    return df
+
+
+def crime_snapshot(landing: DataFrame, current: DataFrame, stage=_no_stage) -> Load:
+    """Each team's newest complete crimes poll replaces that team's rows; other teams keep theirs.
+
+    `stage` may materialise the parsed records (for example `DataFrame.checkpoint`) so that the
+    poll choice, the new rows and the quarantine all reuse one parse of the bodies.
+    """
+    resp = stage(L.responses(L.for_endpoints(landing, "v2_faction_", "_crimes").filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_crimes$"))).drop("body", "doc"))
     good = resp.filter(F.col("outcome") == "ok")
-    records = N.crime_records(good)
+    records = stage(N.crime_records(good).drop("payload"))
     chosen = _latest_qualifying(resp, _accepted_counts(records))
     picked = records.join(chosen.select("poll_id", "poll_ts"), "poll_id").withColumn("fetched_at", F.col("poll_ts"))
     rows = N.crime_rows(picked)
@@ -78,11 +86,11 @@ def crime_snapshot(landing: DataFrame, current: DataFrame) -> Load:
     return Load(table, added, rejected, _errors(resp))
 
 
-def member_snapshot(landing: DataFrame, current: DataFrame) -> Load:
+def member_snapshot(landing: DataFrame, current: DataFrame, stage=_no_stage) -> Load:
     """Each team's newest complete roster poll replaces that team's roster rows."""
-    resp = L.responses(L.for_endpoints(landing, "v2_faction_", "_members").filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_members$")))
+    resp = stage(L.responses(L.for_endpoints(landing, "v2_faction_", "_members").filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_members$"))).drop("body", "doc"))
     good = resp.filter(F.col("outcome") == "ok")
-    records = N.member_records(good)
+    records = stage(N.member_records(good).drop("payload"))
     chosen = _latest_qualifying(resp, _accepted_counts(records))
     picked = records.join(chosen.select("poll_id", "poll_ts"), "poll_id").withColumn("fetched_at", F.col("poll_ts"))
     rows = N.member_rows(picked)

@@ -21,6 +21,11 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_responses")
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate in the shared checkpoint folder, cutting its lineage."""
+    return df.checkpoint(eager=True)
+
+
 def _side_tables(load: I.Load, work: str) -> None:
     S.write_append(load.errors, f"{work}/error_log")
     S.write_append(load.rejected, f"{work}/quarantine")
@@ -34,12 +39,14 @@ def _replace(spark: SparkSession, load: I.Load, work: str, table: str, partition
 
 
 def ingest_crime_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    load = I.crime_snapshot(_landing(spark, folder), read_table(spark, folder, "crime_slots"))
+    scratch_dir(spark, "checkpoint")
+    load = I.crime_snapshot(_landing(spark, folder), read_table(spark, folder, "crime_slots"), _stage)
     return _replace(spark, load, scratch_dir(spark, "ingest_crime_snapshot"), "crime_slots", ["faction_id"])
 
 
 def ingest_member_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    load = I.member_snapshot(_landing(spark, folder), read_table(spark, folder, "faction_members"))
+    scratch_dir(spark, "checkpoint")
+    load = I.member_snapshot(_landing(spark, folder), read_table(spark, folder, "faction_members"), _stage)
     return _replace(spark, load, scratch_dir(spark, "ingest_member_snapshot"), "faction_members", ["faction_id"])
 
 

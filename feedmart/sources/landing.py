@@ -56,13 +56,26 @@ def body_kind(body: Column, doc: Column) -> Column:
 
 
 def outcome(body: Column, doc: Column) -> Column:
-    """'malformed', 'empty', 'error' or 'ok' for one response."""
+    """'malformed', 'empty', 'error' or 'ok' for one response.
+
+    Empty means blank, or JSON null, false, 0, '', {} or [].  The whole-body tests read the body
+    text (its first character, or an empty-container pattern) rather than the parsed document.
+    """
     blank = body.isNull() | body.rlike(r"^\s*$")
+    kind = body_kind(body, doc)
+    falsy = (
+        (kind == "null")
+        | ((kind == "boolean") & ~F.coalesce(F.try_variant_get(doc, "$", "boolean"), F.lit(True)))
+        | ((kind == "number") & (F.try_variant_get(doc, "$", "double") == 0))
+        | ((kind == "string") & (F.try_variant_get(doc, "$", "string") == ""))
+        | ((kind == "object") & body.rlike(r"^\s*\{\s*\}\s*$"))
+        | ((kind == "array") & body.rlike(r"^\s*\[\s*\]\s*$"))
+    )
     return (
         F.when(blank, "empty")
         .when(doc.isNull(), "malformed")
-        .when(~F.coalesce(V.truthy(doc), F.lit(False)), "empty")
-        .when(V.is_object(doc) & V.vget(doc, "$.error").isNotNull(), "error")
+        .when(F.coalesce(falsy, F.lit(False)), "empty")
+        .when((kind == "object") & V.vget(doc, "$.error").isNotNull(), "error")
         .otherwise("ok")
     )
 
@@ -73,7 +86,7 @@ def classify(parsed: DataFrame) -> DataFrame:
     err = V.vget(doc, "$.error")
     code = V.vget(err, "$.code")
     data = V.vget(doc, "$.data")
-    use_data = V.is_object(doc) & V.present(data)
+    use_data = (body_kind(F.col("body"), doc) == "object") & V.present(data)
     return (
         parsed.withColumn("outcome", outcome(F.col("body"), doc))
         .withColumn(
