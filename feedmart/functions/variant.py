@@ -59,6 +59,11 @@ def is_number(v: str | Column) -> Column:
     return F.coalesce(vtype(v).rlike(NUMERIC_TYPES), F.lit(False))
 
 
+def is_integer(v: str | Column) -> Column:
+    """A JSON integer: digits without a fraction or exponent (so 14.0 and "14" are not)."""
+    return F.coalesce(vtype(v).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"), F.lit(False))
+
+
 def is_string(v: str | Column) -> Column:
     return F.coalesce(vtype(v) == "STRING", F.lit(False))
 

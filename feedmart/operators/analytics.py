@@ -74,8 +74,10 @@ def item_shortages(crimes: DataFrame, items: DataFrame) -> DataFrame:
     g = slots.groupBy("faction_id", "item_id").agg(
         F.count(F.lit(1)).alias("slots"), F.count_distinct("id").alias("crimes")
     )
+    # one catalog row per id: the one with the largest known price (a row with no price still names the item)
+    order = F.struct(F.col("value_market_price").isNotNull(), F.col("value_market_price"), F.col("name"))
     catalog = items.groupBy(F.col("id").alias("c_id")).agg(
-        F.max_by(F.struct("name", "value_market_price"), F.col("value_market_price")).alias("c")
+        F.max_by(F.struct("name", "value_market_price"), order).alias("c")
     )
     catalog = catalog.select("c_id", F.col("c.name").alias("item_name"), F.col("c.value_market_price").alias("market_price"))
     x = g.join(catalog, g["item_id"] == catalog["c_id"], "left").drop("c_id")

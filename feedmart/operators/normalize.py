@@ -150,13 +150,13 @@ def flatten_crimes(good: DataFrame) -> DataFrame:
 
 def record_rejects(records: DataFrame, kind: str, id_path: str = "$.id") -> DataFrame:
     """Rejected records in the quarantine layout: response_id, kind, record_pos, record_id, reason."""
-    from feedmart.sources.paging import integer_id
+    from feedmart.sources.paging import strict_integer_id
 
     return records.filter(F.col("reason").isNotNull()).select(
         "response_id",
         F.lit(kind).alias("kind"),
         F.col("pos").cast("int").alias("record_pos"),
-        integer_id(V.vget("rec", id_path)).alias("record_id"),
+        strict_integer_id(V.vget("rec", id_path)).alias("record_id"),
         "reason",
     )
 
@@ -452,7 +452,7 @@ INVENTORY_TYPE = "map<string,struct<name:string,quantity:bigint,equipped:boolean
 
 
 def _is_integer_type(v: Column) -> Column:
-    return F.coalesce(V.vtype(v).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"), F.lit(False))
+    return V.is_integer(v)
 
 
 USER_PATHS = {
@@ -551,11 +551,11 @@ def flatten_user(good: DataFrame) -> DataFrame:
 
 
 def user_rejects(profiles: DataFrame) -> DataFrame:
-    from feedmart.sources.paging import integer_id
+    from feedmart.sources.paging import strict_integer_id
 
     return profiles.filter(F.col("reason").isNotNull()).select(
         "response_id", F.lit("user").alias("kind"), F.lit(None).cast("int").alias("record_pos"),
-        integer_id(F.col("u_player_id")).alias("record_id"), "reason",
+        strict_integer_id(F.col("u_player_id")).alias("record_id"), "reason",
     )
 
 

@@ -138,11 +138,12 @@ def market_price_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run: every kind loaded from the same landing, plus a per-endpoint audit."""
-    landing = _landing(spark, folder)
     work = scratch_dir(spark, "ingest_all_endpoints")
+    # classify the landing once; every loader and the audit reuse the staged copy
+    landing = _stage(L.responses(_landing(spark, folder)).drop("body", "doc"))
     loads = {
-        "crime_slots": I.crime_snapshot(landing, read_table(spark, folder, "crime_slots")),
-        "faction_members": I.member_snapshot(landing, read_table(spark, folder, "faction_members")),
+        "crime_slots": I.crime_snapshot(landing, read_table(spark, folder, "crime_slots"), _stage),
+        "faction_members": I.member_snapshot(landing, read_table(spark, folder, "faction_members"), _stage),
         "item_catalog": I.item_catalog(landing, read_table(spark, folder, "item_catalog")),
         "faction_profiles": I.faction_profile_history(landing, read_table(spark, folder, "faction_profiles")),
         "faction_funds": I.faction_funds_history(landing, read_table(spark, folder, "faction_funds")),

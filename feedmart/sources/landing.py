@@ -91,7 +91,7 @@ def classify(parsed: DataFrame) -> DataFrame:
         parsed.withColumn("outcome", outcome(F.col("body"), doc))
         .withColumn(
             "error_code",
-            F.when((F.col("outcome") == "error") & V.is_whole_number(code), V.as_long(code, text=None)),
+            F.when((F.col("outcome") == "error") & V.is_integer(code), V.as_long(code, text=None)),
         )
         .withColumn(
             "error_message",
@@ -103,7 +103,13 @@ def classify(parsed: DataFrame) -> DataFrame:
 
 
 def responses(landing: DataFrame) -> DataFrame:
-    """Distinct, parsed and classified responses."""
+    """Distinct, parsed and classified responses.
+
+    A frame that is already classified (it has `outcome` and `payload`) is returned as it is, so
+    a job can classify the landing once, stage it, and hand it to several loaders.
+    """
+    if {"outcome", "payload"} <= set(landing.columns):
+        return landing
     return classify(parse(distinct_responses(landing)))
 
 

@@ -24,6 +24,11 @@ def integer_id(v) -> "F.Column":
     return F.when(V.is_whole_number(v), V.as_long(v, text=None)).when(V.is_string(v), V.as_long(v, text="integer"))
 
 
+def strict_integer_id(v) -> "F.Column":
+    """An 'id' that is a JSON integer (not text, not a fraction); NULL otherwise."""
+    return F.when(V.is_integer(v), V.as_long(v, text=None))
+
+
 def _one_per_slot(df: DataFrame, slot: str) -> DataFrame:
     """Keep one response per (poll, page or window): the smallest response_id."""
     w = Window.partitionBy("poll_id", slot).orderBy("response_id")
@@ -79,7 +84,7 @@ def merge_pages(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
     recs = page_records(pages.join(walk, "response_id"))
     return recs.select(
         "poll_id", "endpoint", "page_no", F.col("pos").cast("int").alias("pos"),
-        integer_id(V.vget("rec", "$.id")).alias("record_id"), "complete",
+        strict_integer_id(V.vget("rec", "$.id")).alias("record_id"), "complete",
     )
 
 
