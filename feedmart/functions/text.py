@@ -17,6 +17,19 @@ def team_id(endpoint: str | Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def endpoint_is(prefix: str, suffix: str = "", endpoint: str | Column = "endpoint") -> Column:
+    """Endpoint names of the form <prefix><digits><suffix>, e.g. v2_faction_<team>_crimes.
+
+    The prefix and suffix tests are plain string predicates, which Parquet scans can use to skip
+    row groups; the pattern then checks the digits in between.
+    """
+    e = col(endpoint)
+    cond = e.startswith(prefix)
+    if suffix:
+        cond = cond & e.endswith(suffix)
+    return cond & e.rlike(f"^{prefix}[0-9]+{suffix}$")
+
+
 def route_kind(endpoint: str | Column) -> Column:
     """The transform kind of an endpoint name.
 

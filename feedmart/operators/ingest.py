@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import variant as V
-from feedmart.functions.text import route_kind, team_id
+from feedmart.functions.text import endpoint_is, route_kind, team_id
 from feedmart.operators import normalize as N
 from feedmart.sources import landing as L
 from feedmart.sources import paging as P
@@ -72,7 +72,7 @@ def crime_snapshot(landing: DataFrame, current: DataFrame, stage=_no_stage) -> L
     `stage` may materialise the parsed records (for example `DataFrame.checkpoint`) so that the
     poll choice, the new rows and the quarantine all reuse one parse of the bodies.
     """
-    resp = stage(L.responses(L.for_endpoints(landing, "v2_faction_", "_crimes").filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_crimes$"))).drop("body", "doc"))
+    resp = stage(L.responses(landing.filter(endpoint_is("v2_faction_", "_crimes"))).drop("body", "doc"))
     good = resp.filter(F.col("outcome") == "ok")
     records = stage(N.crime_records(good).drop("payload"))
     chosen = _latest_qualifying(resp, _accepted_counts(records))
@@ -88,7 +88,7 @@ def crime_snapshot(landing: DataFrame, current: DataFrame, stage=_no_stage) -> L
 
 def member_snapshot(landing: DataFrame, current: DataFrame, stage=_no_stage) -> Load:
     """Each team's newest complete roster poll replaces that team's roster rows."""
-    resp = stage(L.responses(L.for_endpoints(landing, "v2_faction_", "_members").filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_members$"))).drop("body", "doc"))
+    resp = stage(L.responses(landing.filter(endpoint_is("v2_faction_", "_members"))).drop("body", "doc"))
     good = resp.filter(F.col("outcome") == "ok")
     records = stage(N.member_records(good).drop("payload"))
     chosen = _latest_qualifying(resp, _accepted_counts(records))
@@ -177,7 +177,7 @@ def market_prices(landing: DataFrame) -> Load:
 
 
 def user_profiles(landing: DataFrame) -> Load:
-    resp = L.responses(landing.filter(F.col("endpoint").rlike(r"^v1_user_[0-9]+$")))
+    resp = L.responses(landing.filter(endpoint_is("v1_user_")))
     profiles = N.user_profiles(resp.filter(F.col("outcome") == "ok"))
     rows = N.user_rows(profiles)
     added = rows.join(resp.select("response_id", "endpoint"), "response_id")
@@ -186,7 +186,7 @@ def user_profiles(landing: DataFrame) -> Load:
 
 
 def legacy_crimes(landing: DataFrame) -> Load:
-    resp = L.responses(landing.filter(F.col("endpoint").rlike(r"^v1_faction_[0-9]+_crimes$")))
+    resp = L.responses(landing.filter(endpoint_is("v1_faction_", "_crimes")))
     good = resp.filter(F.col("outcome") == "ok")
     rows = N.upgrade_legacy_crimes(good)
     added = rows.join(resp.select("response_id", "endpoint"), "response_id")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import variant as V
-from feedmart.functions.text import round_cents_half_even, team_id
+from feedmart.functions.text import endpoint_is, round_cents_half_even, team_id
 from feedmart.tables import column_names
 
 RESPONSE_COLUMNS = ["response_id", "endpoint", "poll_id", "fetched_at", "page_no", "window_no"]
@@ -44,20 +44,36 @@ def _flag(v: Column) -> Column:
 # crimes
 
 
+# Why a crime record is rejected, in order of precedence.
+SLOT_REASONS = [
+    "slot is not an object",
+    "slot success_chance is null or not a number",
+    "slot checkpoint_pass_rate is null or not a number",
+    "slot user progress is null or not a number",
+]
+
+
+def _slot_problem(s: Column) -> Column:
+    """1-based index into SLOT_REASONS of a slot's first problem, 0 when the slot is fine."""
+    return (
+        F.when(~V.is_object(s), 1)
+        .when(_bad_number(V.vget(s, "$.success_chance")), 2)
+        .when(_bad_number(V.vget(s, "$.checkpoint_pass_rate")), 3)
+        .when(_bad_number(V.vget(s, "$.user.progress"), double=True), 4)
+        .otherwise(0)
+    )
+
+
 def _crime_reason(rec: Column) -> Column:
+    # one pass over the slots: each slot's problem code, then the most important one
     slots = F.try_variant_get(rec, "$.slots", "array<variant>")
-    slot_not_object = F.exists(slots, lambda s: ~V.is_object(s))
-    bad_chance = F.exists(slots, lambda s: _bad_number(V.vget(s, "$.success_chance")))
-    bad_rate = F.exists(slots, lambda s: _bad_number(V.vget(s, "$.checkpoint_pass_rate")))
-    bad_progress = F.exists(slots, lambda s: _bad_number(V.vget(s, "$.user.progress"), double=True))
+    worst = F.array_min(F.filter(F.transform(slots, _slot_problem), lambda c: c > 0))
+    slot_reason = F.element_at(F.array(*[F.lit(r) for r in SLOT_REASONS]), worst)
     return (
         F.when(~V.is_object(rec), "record is not an object")
         .when(_bad_number(V.vget(rec, "$.id")), "id is null or not a number")
         .when(_bad_number(V.vget(rec, "$.difficulty")), "difficulty is null or not a number")
-        .when(F.coalesce(slot_not_object, F.lit(False)), "slot is not an object")
-        .when(F.coalesce(bad_chance, F.lit(False)), "slot success_chance is null or not a number")
-        .when(F.coalesce(bad_rate, F.lit(False)), "slot checkpoint_pass_rate is null or not a number")
-        .when(F.coalesce(bad_progress, F.lit(False)), "slot user progress is null or not a number")
+        .when(worst.isNotNull(), slot_reason)
     )
 
 
@@ -140,7 +156,7 @@ def crime_rows(records: DataFrame) -> DataFrame:
 
 def current_crimes(good: DataFrame) -> DataFrame:
     """Good responses of the current crimes endpoints (v2_faction_<team>_crimes)."""
-    return good.filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_crimes$"))
+    return good.filter(endpoint_is("v2_faction_", "_crimes"))
 
 
 def flatten_crimes(good: DataFrame) -> DataFrame:
@@ -183,7 +199,7 @@ def _member_reason(rec: Column) -> Column:
 
 def member_records(good: DataFrame) -> DataFrame:
     """Member records of good members responses, each with `reason` (NULL when accepted)."""
-    members = good.filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_members$"))
+    members = good.filter(endpoint_is("v2_faction_", "_members"))
     return explode_records(members, "members").withColumn("reason", _member_reason(F.col("rec")))
 
 
@@ -255,7 +271,7 @@ def flatten_members(good: DataFrame) -> DataFrame:
 
 
 def item_records(good: DataFrame) -> DataFrame:
-    items = good.filter(F.col("endpoint").rlike(r"^v2_world_items$"))
+    items = good.filter(F.col("endpoint") == "v2_world_items")
     return explode_records(items, "items")
 
 
@@ -320,7 +336,7 @@ def flatten_items(good: DataFrame) -> DataFrame:
 
 def flatten_faction_basic(good: DataFrame) -> DataFrame:
     """One row per team profile response that has a 'basic' object."""
-    basic = good.filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_basic$"))
+    basic = good.filter(endpoint_is("v2_faction_", "_basic"))
     b = V.vget("payload", "$.basic")
     rows = basic.filter(V.is_object(b)).withColumn("b", b)
 
@@ -355,7 +371,7 @@ def flatten_faction_basic(good: DataFrame) -> DataFrame:
 
 def basic_rejects(good: DataFrame) -> DataFrame:
     """Team profile responses without a 'basic' object."""
-    basic = good.filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_basic$"))
+    basic = good.filter(endpoint_is("v2_faction_", "_basic"))
     return basic.filter(~V.is_object(V.vget("payload", "$.basic"))).select(
         "response_id", F.lit("basic").alias("kind"), F.lit(None).cast("int").alias("record_pos"),
         F.lit(None).cast("bigint").alias("record_id"), F.lit("payload has no basic object").alias("reason"),
@@ -370,7 +386,7 @@ def _currency_value(v: Column) -> tuple[Column, Column]:
 
 def flatten_faction_currency(good: DataFrame) -> DataFrame:
     """One row of points and money per team treasury response; team id from the endpoint."""
-    cur = good.filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_currency$"))
+    cur = good.filter(endpoint_is("v2_faction_", "_currency"))
     points, p_ok = _currency_value(V.vget("payload", "$.points"))
     money, m_ok = _currency_value(V.vget("payload", "$.money"))
     return cur.filter(p_ok & m_ok).select(
@@ -469,7 +485,7 @@ USER_PATHS = {
 
 def user_profiles(good: DataFrame) -> DataFrame:
     """Good member profile responses with their raw fields and `reason` (NULL when valid)."""
-    users = good.filter(F.col("endpoint").rlike(r"^v1_user_[0-9]+$"))
+    users = good.filter(endpoint_is("v1_user_"))
     raw = {f"u_{k}": V.vget("payload", p) for k, p in USER_PATHS.items()}
     raw["u_is_object"] = V.is_object("payload")
     x = extract(users, ["response_id", "endpoint", "fetched_at", "payload"], raw)
@@ -580,7 +596,7 @@ def passthrough_fields(profiles: DataFrame) -> DataFrame:
 
 def legacy_crime_entries(good: DataFrame) -> DataFrame:
     """Members of id-keyed old-format crimes payloads with `ok` (whether the member survives)."""
-    legacy = good.filter(F.col("endpoint").rlike(r"^v1_faction_[0-9]+_crimes$"))
+    legacy = good.filter(endpoint_is("v1_faction_", "_crimes"))
     crimes = F.try_variant_get(F.col("payload"), "$.crimes", "map<string,variant>")
     entries = legacy.select(
         "response_id", "endpoint", "fetched_at", team_id(F.col("endpoint")).alias("faction_id"),
@@ -622,7 +638,7 @@ def upgrade_legacy_crimes(good: DataFrame) -> DataFrame:
 
 def legacy_failed_responses(good: DataFrame) -> DataFrame:
     """Old-format crimes responses none of whose records survive."""
-    legacy = good.filter(F.col("endpoint").rlike(r"^v1_faction_[0-9]+_crimes$")).select("response_id", "endpoint")
+    legacy = good.filter(endpoint_is("v1_faction_", "_crimes")).select("response_id", "endpoint")
     survivors = legacy_crime_entries(good).filter("ok").select("response_id").distinct()
     return legacy.join(survivors, "response_id", "left_anti")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.text import endpoint_is
 from feedmart.operators import ingest as I
 from feedmart.operators import sinks as S
 from feedmart.session import scratch_dir
@@ -112,7 +113,7 @@ def ingest_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     load = I.user_profiles(landing)
     out = _append_job(spark, "ingest_user_profiles", load, USER_COLUMNS)
-    extra = N.passthrough_fields(N.user_profiles(L.good(landing.filter(F.col("endpoint").rlike(r"^v1_user_[0-9]+$")))))
+    extra = N.passthrough_fields(N.user_profiles(L.good(landing.filter(endpoint_is("v1_user_")))))
     S.write_append(extra, f"{scratch_dir(spark, 'ingest_user_profiles')}/profile_extra_fields")
     return out
 

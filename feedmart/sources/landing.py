@@ -18,13 +18,19 @@ from feedmart.functions.text import redact_secrets, route_kind, team_id
 META_COLUMNS = ["response_id", "endpoint", "poll_id", "fetched_at", "page_no", "window_no"]
 
 
+# Copies of a response are identical rows, so grouping on the metadata columns as well as the id
+# keeps exactly one row per response_id, and lets filters on those columns (endpoint, poll,
+# page, window, fetch time) move below the de-duplication, down to the scan.
+COPY_KEY = ["response_id", "endpoint", "poll_id", "fetched_at", "page_no", "window_no"]
+
+
 def distinct_responses(landing: DataFrame) -> DataFrame:
     """One row per response_id (copies of a response are identical rows).
 
     The aggregate combines copies map-side first, so only one copy per map task crosses the
-    shuffle, and the result is hash-partitioned by response_id for later joins on that key.
+    shuffle.
     """
-    return landing.dropDuplicates(["response_id"])
+    return landing.dropDuplicates([c for c in COPY_KEY if c in landing.columns])
 
 
 def for_endpoints(landing: DataFrame, prefix: str | None = None, suffix: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import variant as V
 from feedmart.functions.text import route_kind
-from feedmart.sources.landing import responses
+from feedmart.sources.landing import classify, parse
 
 # Array key holding the records of each paged kind.
 PAGED_KEYS = {"crimes": "crimes", "members": "members", "items": "items"}
@@ -29,10 +29,17 @@ def strict_integer_id(v) -> "F.Column":
     return F.when(V.is_integer(v), V.as_long(v, text=None))
 
 
-def _one_per_slot(df: DataFrame, slot: str) -> DataFrame:
-    """Keep one response per (poll, page or window): the smallest response_id."""
-    w = Window.partitionBy("poll_id", slot).orderBy("response_id")
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def one_per_slot(landing: DataFrame, slot: str) -> DataFrame:
+    """Classified responses, one per (poll, page or window): the one with the smallest response_id.
+
+    One aggregate both drops re-delivered copies and picks the response for each slot, so the
+    bodies cross a single shuffle; the partial aggregate keeps one row per slot per map task.
+    """
+    cols = landing.columns
+    picked = landing.filter(F.col(slot).isNotNull()).groupBy("poll_id", slot).agg(
+        F.min_by(F.struct(*cols), F.col("response_id")).alias("_r")
+    )
+    return classify(parse(picked.select([F.col(f"_r.{c}").alias(c) for c in cols])))
 
 
 def page_records(rows: DataFrame) -> DataFrame:
@@ -52,8 +59,7 @@ def page_walk(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
     Page k+1 is used only when pages 1..k are all present and good, each with a non-empty
     `_metadata.next` link (in the payload or the body), and k < max_pages.
     """
-    pages = responses(landing.filter(F.col("page_no").isNotNull()))
-    pages = _one_per_slot(pages, "page_no")
+    pages = one_per_slot(landing, "page_no")
     nxt = F.coalesce(
         V.as_string_only(V.vget("payload", "$._metadata.next")),
         V.as_string_only(V.vget("doc", "$._metadata.next")),
@@ -80,7 +86,7 @@ def page_walk(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
 def merge_pages(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
     """One row per record of the pages each paged poll's walk uses, in page order."""
     walk = page_walk(landing, max_pages).filter("used").select("response_id", "complete")
-    pages = responses(landing.filter(F.col("page_no").isNotNull()))
+    pages = one_per_slot(landing, "page_no")
     recs = page_records(pages.join(walk, "response_id"))
     return recs.select(
         "poll_id", "endpoint", "page_no", F.col("pos").cast("int").alias("pos"),
@@ -89,8 +95,8 @@ def merge_pages(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
 
 
 def _window_rows(landing: DataFrame) -> DataFrame:
-    crimes = landing.filter(F.col("window_no").isNotNull() & (route_kind(F.col("endpoint")) == "crimes"))
-    return _one_per_slot(responses(crimes), "window_no")
+    crimes = landing.filter(route_kind(F.col("endpoint")) == "crimes")
+    return one_per_slot(crimes, "window_no")
 
 
 def window_ids(rows: DataFrame) -> DataFrame:

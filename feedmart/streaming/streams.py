@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.text import team_id
+from feedmart.functions.text import endpoint_is, team_id
 from feedmart.operators import ingest as I
 from feedmart.operators import normalize as N
 from feedmart.operators import sinks as S
@@ -78,7 +78,7 @@ def stream_crime_snapshot(spark: SparkSession, source: str, initial: DataFrame,
         S.write_replace(initial.select(*cols), target, ["faction_id"], refuse_empty=False)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        crimes = df.filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_crimes$"))
+        crimes = df.filter(endpoint_is("v2_faction_", "_crimes"))
         S.append_once(crimes, staging, "response_id")
         if not S._exists(spark, staging):
             return
@@ -111,7 +111,7 @@ def stream_crime_snapshot(spark: SparkSession, source: str, initial: DataFrame,
 
 def finished_crimes(stream: DataFrame) -> DataFrame:
     """Finished crime records of good current crimes responses, one row per (team, crime id)."""
-    crimes = stream.filter(F.col("endpoint").rlike(r"^v2_faction_[0-9]+_crimes$"))
+    crimes = stream.filter(endpoint_is("v2_faction_", "_crimes"))
     good = L.classify(L.parse(crimes)).filter(F.col("outcome") == "ok")
     recs = N.crime_records(good).filter(F.col("reason").isNull())
     rows = N.crime_rows(recs)
