@@ -46,7 +46,6 @@ def _flag(v: Column) -> Column:
 
 # Why a crime record is rejected, in order of precedence.
 SLOT_REASONS = [
-    "slot is not an object",
     "slot success_chance is null or not a number",
     "slot checkpoint_pass_rate is null or not a number",
     "slot user progress is null or not a number",
@@ -54,16 +53,33 @@ SLOT_REASONS = [
 
 
 def _slot_problem(s: Column) -> Column:
-    """1-based index into SLOT_REASONS of a slot's first problem, 0 when the slot is fine."""
+    """1-based index into SLOT_REASONS of a slot's first problem, 0 when the slot is fine.
+
+    Entries of the slots list that are not objects are skipped, not checked.
+    """
     return (
-        F.when(~V.is_object(s), 1)
-        .when(_bad_number(V.vget(s, "$.success_chance")), 2)
-        .when(_bad_number(V.vget(s, "$.checkpoint_pass_rate")), 3)
-        .when(_bad_number(V.vget(s, "$.user.progress"), double=True), 4)
+        F.when(~V.is_object(s), 0)
+        .when(_bad_number(V.vget(s, "$.success_chance")), 1)
+        .when(_bad_number(V.vget(s, "$.checkpoint_pass_rate")), 2)
+        .when(_bad_number(V.vget(s, "$.user.progress"), double=True), 3)
         .otherwise(0)
     )
 
 
+def _objects_or_none(arr: Column) -> Column:
+    """What to explode for a list of slots or reward items.
+
+    Its objects when it has any; an empty list when it holds only non-objects (so the entry
+    yields no rows); a single NULL when the list is absent or empty (one row without it).
+    """
+    objs = F.filter(arr, lambda x: V.is_object(x))
+    return (
+        F.when(F.size(objs) > 0, objs)
+        .when(F.size(arr) > 0, F.array().cast("array<variant>"))
+        .otherwise(F.array(F.lit(None).cast("variant")))
+    )
+
+
 def _crime_reason(rec: Column) -> Column:
     # one pass over the slots: each slot's problem code, then the most important one
     slots = F.try_variant_get(rec, "$.slots", "array<variant>")
@@ -97,8 +113,11 @@ def crime_rows(records: DataFrame) -> DataFrame:
     acc = records.filter(F.col("reason").isNull())
     slots = F.try_variant_get(F.col("rec"), "$.slots", "array<variant>")
     items = F.try_variant_get(F.col("rec"), "$.rewards.items", "array<variant>")
-    rows = acc.select("response_id", "faction_id", "fetched_at", "rec", F.posexplode_outer(slots).alias("slot_pos", "slot"))
-    rows = rows.select("*", F.posexplode_outer(F.when(F.col("slot").isNotNull(), items)).alias("item_pos", "item"))
+    rows = acc.select("response_id", "faction_id", "fetched_at", "rec", F.explode(_objects_or_none(slots)).alias("slot"))
+    rows = rows.select(
+        "*",
+        F.explode(F.when(F.col("slot").isNotNull(), _objects_or_none(items)).otherwise(F.array(F.lit(None).cast("variant")))).alias("item"),
+    )
     rec, slot, item = F.col("rec"), F.col("slot"), F.col("item")
     raw = {"has_slot": slot.isNotNull()}
     for c in ["id", "name", "difficulty", "status", "created_at", "planning_at", "executed_at", "ready_at", "expired_at"]:

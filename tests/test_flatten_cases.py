@@ -90,3 +90,16 @@ def test_error_and_empty_outcomes(spark):
     assert [(r.outcome, r.error_code) for r in got] == [("error", 14), ("empty", None), ("malformed", None), ("empty", None), ("ok", None)]
     unwrapped = L.unwrap_envelope(landing(spark, rows)).first()
     assert unwrapped.wrapped is True and unwrapped.payload_keys == ["crimes"]
+
+
+def test_non_object_slots_and_items_are_skipped(spark):
+    mixed = crime(6, 2, 1)
+    mixed["slots"].append("junk")
+    mixed["rewards"]["items"].append(5)
+    only_junk = crime(7, 0, 0)
+    only_junk["slots"] = [None, "x"]
+    body = {"crimes": [mixed, only_junk]}
+    good = L.good(landing(spark, [(1, "v2_faction_5_crimes", 10, body)]))
+    rows = N.flatten_crimes(good)
+    assert rows.filter("id = 6").count() == 2 and rows.filter("id = 7").count() == 0
+    assert N.quarantine(good).count() == 0
