@@ -1,21 +1,24 @@
 """Writing tables: append, safe replace, write-if-empty, checked append, and table management.
 
 Parquet has no transactions, and a failed `overwrite` leaves a folder empty.  A replaced table is
-therefore written to a new version folder and becomes current only when a small pointer file is
-swapped by a filesystem rename; readers always see a complete version, old or new.  Files are
-handled through Hadoop's FileSystem API so the same code works on HDFS or object stores.
+therefore written to a new version folder and becomes current only when a new pointer file naming
+it is created.  Pointer names sort by creation time and readers take the newest, so making a
+version current is one atomic file creation (no rename, which object stores cannot do
+atomically); readers always see a complete version, old or new.  Files are handled through
+Hadoop's FileSystem API so the same code works on HDFS or object stores.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
+POINTER = "_version-"
 IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 MAX_DESCRIPTION = 1024
 
@@ -36,16 +39,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a temporary file renamed over the target."""
-    jvm = spark.sparkContext._jvm
+    """Create a small text file (fails if it already exists)."""
     fs, p = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -60,9 +58,21 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def _new_pointer_name() -> str:
+    """A pointer file name that sorts after every earlier one."""
+    return f"{POINTER}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the table's current version, or None when the table was never written."""
-    name = _read_text(spark, f"{root}/{POINTER}")
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    pointers = [str(st.getPath().getName()) for st in fs.listStatus(p)]
+    pointers = sorted(n for n in pointers if n.startswith(POINTER))
+    if not pointers:
+        return None
+    name = _read_text(spark, f"{root}/{pointers[-1]}")
     return f"{root}/{name}" if name else None
 
 
@@ -91,7 +101,7 @@ def write_replace(df: DataFrame, root: str, partition_by: list[str] | None = Non
     writer.parquet(f"{root}/{version}")
     if refuse_empty and spark.read.parquet(f"{root}/{version}").isEmpty():
         return False
-    _write_text(spark, f"{root}/{POINTER}", version)
+    _write_text(spark, f"{root}/{_new_pointer_name()}", version)
     return True
 
 

@@ -51,3 +51,24 @@ def test_finished_crimes_stream_emits_each_crime_once(spark, sf001):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == out.select("faction_id", "id").distinct().count() > 0
     assert out.filter(~F.col("status").isin("Successful", "Failure", "Expired")).count() == 0
+
+
+def test_crime_snapshot_stream_equals_batch(spark, sf001):
+    src = _split_landing(spark, sf001, parts=3)
+    work = tempfile.mkdtemp(prefix="snapshot-")
+    initial = read_table(spark, sf001, "crime_slots")
+    T.stream_crime_snapshot(spark, src, initial, f"{work}/t", f"{work}/cp", max_files_per_trigger=1)
+    got = S.read_current(spark, f"{work}/t", schema_of("crime_slots")).select(*column_names("crime_slots"))
+    want = I.crime_snapshot(read_table(spark, sf001, "api_responses"), initial).table
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_funds_stream_equals_batch(spark, sf001):
+    src = _split_landing(spark, sf001, parts=3)
+    work = tempfile.mkdtemp(prefix="funds-")
+    T.stream_history(spark, src, f"{work}/f", f"{work}/cp", "currency", max_files_per_trigger=1)
+    got = spark.read.parquet(f"{work}/f").select(*column_names("faction_funds"))
+    empty = spark.createDataFrame([], schema_of("faction_funds"))
+    want = I.faction_funds_history(read_table(spark, sf001, "api_responses"), empty).table
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
