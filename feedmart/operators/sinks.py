@@ -95,7 +95,7 @@ def write_replace(df: DataFrame, root: str, partition_by: list[str] | None = Non
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{version}")
@@ -106,8 +106,12 @@ def write_replace(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 
 def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append a batch (no de-duplication); partitioned output adds files only to its partitions."""
-    writer = df.write.mode("append")
+    """Append a batch (no de-duplication); partitioned output adds files only to its partitions.
+
+    A partitioned write is clustered with the REBALANCE hint first, so each partition value is
+    written by few tasks (few files) while adaptive execution still splits an oversized one.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -120,8 +124,12 @@ def append_once(df: DataFrame, path: str, key: str = "response_id", partition_by
     """
     spark = df.sparkSession
     if _exists(spark, path):
-        loaded = spark.read.parquet(path).select(key).distinct()
-        df = df.join(loaded, key, "left_anti")
+        loaded = spark.read.parquet(path)
+        if partition_by:
+            # copies of a row share its partition values, so only the batch's partitions can
+            # hold its keys; the semi-join lets dynamic partition pruning skip the others
+            loaded = loaded.join(df.select(*partition_by).distinct(), partition_by, "left_semi")
+        df = df.join(loaded.select(key).distinct(), key, "left_anti")
     staged = df.cache()
     try:
         n = staged.count()
