@@ -120,17 +120,22 @@ def crime_rows(records: DataFrame) -> DataFrame:
     )
     rec, slot, item = F.col("rec"), F.col("slot"), F.col("item")
     raw = {"has_slot": slot.isNotNull()}
-    for c in ["id", "name", "difficulty", "status", "created_at", "planning_at", "executed_at", "ready_at", "expired_at"]:
+    for c in ["id", "difficulty", "created_at", "planning_at", "executed_at", "ready_at", "expired_at"]:
         raw[f"r_{c}"] = V.vget(rec, f"$.{c}")
+    # text fields are read as text directly; absent keys and JSON nulls both give NULL
+    raw["t_name"] = F.try_variant_get(rec, "$.name", "string")
+    raw["t_status"] = F.try_variant_get(rec, "$.status", "string")
+    raw["t_position"] = F.try_variant_get(slot, "$.position", "string")
+    raw["t_ptype"] = F.try_variant_get(rec, "$.rewards.payout.type", "string")
     for c, path in [
-        ("position", "$.position"), ("item_id", "$.item_requirement.id"),
+        ("item_id", "$.item_requirement.id"),
         ("reusable", "$.item_requirement.is_reusable"), ("available", "$.item_requirement.is_available"),
         ("user_id", "$.user.id"), ("joined", "$.user.joined_at"), ("progress", "$.user.progress"),
         ("chance", "$.success_chance"), ("rate", "$.checkpoint_pass_rate"),
     ]:
         raw[f"s_{c}"] = V.vget(slot, path)
     for c, path in [
-        ("money", "$.rewards.money"), ("respect", "$.rewards.respect"), ("ptype", "$.rewards.payout.type"),
+        ("money", "$.rewards.money"), ("respect", "$.rewards.respect"),
         ("pct", "$.rewards.payout.percentage"), ("paid_by", "$.rewards.payout.paid_by"),
         ("paid_at", "$.rewards.payout.paid_at"),
     ]:
@@ -145,15 +150,15 @@ def crime_rows(records: DataFrame) -> DataFrame:
         "faction_id",
         c("fetched_at").alias("server_timestamp"),
         F.coalesce(V.as_long("r_id"), F.lit(0)).alias("id"),
-        _text(c("r_name"), "Unknown").alias("name"),
+        F.coalesce(c("t_name"), F.lit("Unknown")).alias("name"),
         F.coalesce(V.as_long("r_difficulty"), F.lit(0)).alias("difficulty"),
-        _text(c("r_status"), "Unknown").alias("status"),
+        F.coalesce(c("t_status"), F.lit("Unknown")).alias("status"),
         F.coalesce(V.as_epoch("r_created_at"), c("fetched_at")).alias("created_at"),
         V.as_epoch("r_planning_at").alias("planning_at"),
         V.as_epoch("r_executed_at").alias("executed_at"),
         V.as_epoch("r_ready_at").alias("ready_at"),
         V.as_epoch("r_expired_at").alias("expired_at"),
-        F.when(has_slot, _text(c("s_position"), "")).alias("slots_position"),
+        F.when(has_slot, F.coalesce(c("t_position"), F.lit(""))).alias("slots_position"),
         V.as_long("s_item_id").alias("slots_item_requirement_id"),
         _flag(c("s_reusable")).alias("slots_item_requirement_is_reusable"),
         _flag(c("s_available")).alias("slots_item_requirement_is_available"),
@@ -166,7 +171,7 @@ def crime_rows(records: DataFrame) -> DataFrame:
         V.as_long("i_id").alias("rewards_items_id"),
         V.as_long("i_qty").alias("rewards_items_quantity"),
         V.as_long("r_respect").alias("rewards_respect"),
-        _text(c("r_ptype"), "").alias("rewards_payout_type"),
+        F.coalesce(c("t_ptype"), F.lit("")).alias("rewards_payout_type"),
         V.as_long("r_pct").alias("rewards_payout_percentage"),
         V.as_long("r_paid_by").alias("rewards_payout_paid_by"),
         V.as_epoch("r_paid_at").alias("rewards_payout_paid_at"),
