@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import round_half_away
-from feedmart.operators.reports import _shares, elapsed_hours, left_join_nonnull
+from feedmart.operators.reports import _shares, elapsed_hours, left_join_nonnull, paid_successful
 
 FINISHED = ["Successful", "Failure"]
 OPEN = ["Recruiting", "Planning"]
@@ -293,3 +293,27 @@ def freshness_check(crimes: DataFrame, as_of=None, limit: int = 5) -> DataFrame:
         (F.col("server_timestamp") > bound - F.expr("INTERVAL 1 HOUR")) & (F.col("server_timestamp") <= bound)
     )
     return x.orderBy(F.desc("server_timestamp")).limit(limit).select("faction_id", "server_timestamp", "id", "name", "status")
+
+
+def team_payout_shares(crimes: DataFrame) -> DataFrame:
+    """Per team, member and payout month: paid crimes joined and the member's estimated income.
+
+    A paid successful crime's participant share (the 'balance' rule of the earnings report, each
+    crime counted once) is split evenly over the distinct members who filled its slots.
+    """
+    paid = paid_successful(crimes)
+    per_crime = paid.select(
+        "faction_id", "id", "rewards_money", "rewards_payout_type", "rewards_payout_percentage",
+        F.trunc(F.to_date("rewards_payout_paid_at"), "month").alias("month"),
+    ).distinct()
+    _, participants = _shares(F.col("rewards_money"), F.col("rewards_payout_type"), F.col("rewards_payout_percentage"))
+    shares = per_crime.groupBy("faction_id", "id", "month").agg(F.sum(participants).alias("share"))
+    members = paid.filter(F.col("slots_user_id").isNotNull()).select(
+        "faction_id", "id", F.col("slots_user_id").alias("member_id")
+    ).distinct()
+    crew = members.groupBy("faction_id", "id").agg(F.count(F.lit(1)).alias("crew"))
+    per_member = members.join(crew, ["faction_id", "id"]).join(shares, ["faction_id", "id"])
+    return per_member.groupBy("faction_id", "member_id", "month").agg(
+        F.count_distinct("id").alias("crimes"),
+        F.sum(F.col("share") / F.col("crew")).alias("est_income"),
+    )

@@ -126,3 +126,8 @@ def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def freshness_check(spark: SparkSession, folder: str) -> DataFrame:
     return A.freshness_check(_crimes(spark, folder))
+
+
+def team_payout_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team member and month: estimated income from paid crimes they took part in."""
+    return A.team_payout_shares(_crimes(spark, folder))
