@@ -21,8 +21,17 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
+_TYPES = {"bigint": T.LongType, "int": T.IntegerType, "string": T.StringType, "boolean": T.BooleanType,
+          "double": T.DoubleType, "timestamp": T.TimestampType, "date": T.DateType}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec) if hasattr(T.StructType, "fromDDL") else T._parse_datatype_string(spec)
+    """A flat schema from 'name type, ...' text, built without a running session."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name](), True))
+    return T.StructType(fields)
 
 
 CRIMES_DDL = (
