@@ -428,7 +428,7 @@ def flatten_faction_currency(good: DataFrame) -> DataFrame:
 
 def flatten_market_currency(good: DataFrame) -> DataFrame:
     """Price rows of market currency responses: one for points, one per named item."""
-    cur = good.filter(F.col("endpoint") == "v2_world_currency")
+    cur = _as_records(good.filter(F.col("endpoint") == "v2_world_currency"))
     pts = V.vget("payload", "$.points")
     its = V.vget("payload", "$.items")
     usable = (pts.isNull() | V.is_object(pts)) & (its.isNull() | V.is_object(its))
@@ -486,6 +486,17 @@ USER_KEYS = [
     "inventory_items",
 ]
 
+def _as_records(responses: DataFrame) -> DataFrame:
+    """Each response's payload as the single record of that response.
+
+    Reading the payload back out of a one-element `explode` keeps later filters on the record's
+    fields above the explode, so they do not repeat the response classification once per field
+    reference (which would overflow generated code).
+    """
+    cols = [c for c in responses.columns if c != "payload"]
+    return responses.select(*cols, F.explode(F.array(F.col("payload"))).alias("payload"))
+
+
 USER_NUMBERS = ["energy", "max_energy", "nerve", "max_nerve", "happy", "max_happy", "life", "max_life", "money", "points"]
 
 INVENTORY_TYPE = "map<string,struct<name:string,quantity:bigint,equipped:boolean>>"
@@ -509,7 +520,7 @@ USER_PATHS = {
 
 def user_profiles(good: DataFrame) -> DataFrame:
     """Good member profile responses with their raw fields and `reason` (NULL when valid)."""
-    users = good.filter(endpoint_is("v1_user_"))
+    users = _as_records(good.filter(endpoint_is("v1_user_")))
     raw = {f"u_{k}": V.vget("payload", p) for k, p in USER_PATHS.items()}
     raw["u_is_object"] = V.is_object("payload")
     x = extract(users, ["response_id", "endpoint", "fetched_at", "payload"], raw)
