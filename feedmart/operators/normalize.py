@@ -410,7 +410,7 @@ def _currency_value(v: Column) -> tuple[Column, Column]:
 
 def flatten_faction_currency(good: DataFrame) -> DataFrame:
     """One row of points and money per team treasury response; team id from the endpoint."""
-    cur = good.filter(endpoint_is("v2_faction_", "_currency"))
+    cur = _as_records(good.filter(endpoint_is("v2_faction_", "_currency")))
     points, p_ok = _currency_value(V.vget("payload", "$.points"))
     money, m_ok = _currency_value(V.vget("payload", "$.money"))
     return cur.filter(p_ok & m_ok).select(
