@@ -75,11 +75,7 @@ def item_shortages(crimes: DataFrame, items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("slots"), F.count_distinct("id").alias("crimes")
     )
     # one catalog row per id: the one with the largest known price (a row with no price still names the item)
-    order = F.struct(F.col("value_market_price").isNotNull(), F.col("value_market_price"), F.col("name"))
-    catalog = items.groupBy(F.col("id").alias("c_id")).agg(
-        F.max_by(F.struct("name", "value_market_price"), order).alias("c")
-    )
-    catalog = catalog.select("c_id", F.col("c.name").alias("item_name"), F.col("c.value_market_price").alias("market_price"))
+    catalog = catalog_prices(items).select(F.col("id").alias("c_id"), F.col("name").alias("item_name"), "market_price")
     x = g.join(catalog, g["item_id"] == catalog["c_id"], "left").drop("c_id")
     return x.select(
         "faction_id", "item_id", "item_name", "slots", "crimes", "market_price",
@@ -317,3 +313,33 @@ def team_payout_shares(crimes: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("crimes"),
         F.sum(F.col("share") / F.col("crew")).alias("est_income"),
     )
+
+
+def catalog_prices(items: DataFrame) -> DataFrame:
+    """One (id, name, market price) per catalog id: the row with the largest known price."""
+    order = F.struct(F.col("value_market_price").isNotNull(), F.col("value_market_price"), F.col("name"))
+    best = items.groupBy("id").agg(F.max_by(F.struct("name", "value_market_price"), order).alias("c"))
+    return best.select("id", F.col("c.name").alias("name"), F.col("c.value_market_price").alias("market_price"))
+
+
+def item_reward_value(crimes: DataFrame, items: DataFrame) -> DataFrame:
+    """Per team and month of execution: reward items received by successful crimes and their value.
+
+    Reward items repeat on every slot row of a crime, so each crime's (item, quantity) pairs are
+    taken once.  Value uses the catalog's market price; items without a price are counted apart.
+    """
+    rewards = crimes.filter(
+        (F.col("status") == "Successful") & F.col("executed_at").isNotNull() & F.col("rewards_items_id").isNotNull()
+    ).select(
+        "faction_id", "id", F.trunc(F.to_date("executed_at"), "month").alias("month"),
+        F.col("rewards_items_id").alias("item_id"), F.col("rewards_items_quantity").alias("quantity"),
+    ).distinct()
+    prices = catalog_prices(items).select(F.col("id").alias("item_id"), "market_price")
+    x = rewards.join(prices, "item_id", "left")
+    priced = F.col("market_price").isNotNull()
+    return x.groupBy("faction_id", "month").agg(
+        F.count_distinct("id").alias("crimes"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("items"),
+        F.sum(F.when(priced, F.col("quantity") * F.col("market_price"))).cast("long").alias("value"),
+        F.coalesce(F.sum(F.when(~priced, F.col("quantity"))), F.lit(0)).cast("long").alias("unpriced_items"),
+    )

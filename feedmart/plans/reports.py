@@ -131,3 +131,8 @@ def freshness_check(spark: SparkSession, folder: str) -> DataFrame:
 def team_payout_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Per team member and month: estimated income from paid crimes they took part in."""
     return A.team_payout_shares(_crimes(spark, folder))
+
+
+def item_reward_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and month: reward items received by successful crimes and their market value."""
+    return A.item_reward_value(_crimes(spark, folder), _items(spark, folder))
