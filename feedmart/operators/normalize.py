@@ -688,3 +688,31 @@ def quarantine(good: DataFrame) -> DataFrame:
     members = record_rejects(member_records(good), "members")
     users = user_rejects(user_profiles(good))
     return crimes.unionByName(members).unionByName(users)
+
+
+def member_status_changes(good: DataFrame) -> DataFrame:
+    """Changes of a member's roster position or status state between consecutive roster polls.
+
+    Every accepted roster record of every poll is an observation.  Per team, member and field the
+    poll's value (the smallest if a poll lists the member twice) is compared with the value at
+    the team's previous poll of that member; a row is emitted where they differ (NULLs equal).
+    The window holds one member's polls of one field, a bounded group.
+    """
+    from pyspark.sql import Window
+
+    rows = member_rows(member_records(good))
+    pairs = F.array(
+        F.struct(F.lit("position").alias("field"), F.col("position").alias("value")),
+        F.struct(F.lit("status_state").alias("field"), F.col("status_state").alias("value")),
+    )
+    obs = (
+        rows.select("faction_id", F.col("id").alias("member_id"), "server_timestamp", F.inline(pairs))
+        .groupBy("faction_id", "member_id", "field", "server_timestamp")
+        .agg(F.min("value").alias("value"))
+    )
+    w = Window.partitionBy("faction_id", "member_id", "field").orderBy("server_timestamp")
+    prev = obs.withColumn("old_value", F.lag("value").over(w)).withColumn("seen_before", F.lag(F.lit(True)).over(w))
+    return prev.filter(F.col("seen_before").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("value"))).select(
+        "faction_id", "member_id", F.col("server_timestamp").alias("changed_at"), "field", "old_value",
+        F.col("value").alias("new_value"),
+    )

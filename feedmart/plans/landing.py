@@ -92,3 +92,8 @@ def upgrade_legacy_crimes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     return N.quarantine(_good(spark, folder))
+
+
+def member_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Position and status changes of each member between consecutive landed roster polls."""
+    return N.member_status_changes(L.good(_landing(spark, folder)))

@@ -103,3 +103,26 @@ def test_non_object_slots_and_items_are_skipped(spark):
     rows = N.flatten_crimes(good)
     assert rows.filter("id = 6").count() == 2 and rows.filter("id = 7").count() == 0
     assert N.quarantine(good).count() == 0
+
+
+def test_member_status_changes_compares_consecutive_polls(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    polls = [
+        ("Recruit", "Okay"), ("Recruit", "Okay"), ("Member", "Hospital"), ("Member", "Hospital"), ("Recruit", "Okay"),
+    ]
+    rows = []
+    for i, (position, state) in enumerate(polls):
+        body = {"members": [{**{"id": 1, "name": "A", "level": 1, "days_in_faction": 1},
+                             "position": position, "status": {"state": state}}]}
+        rows.append((i + 1, "v2_faction_5_members", 100 + i, body, 1, None, t0 + dt.timedelta(hours=i)))
+    # a copy of the last response and a second team that never changes
+    rows.append((5, "v2_faction_5_members", 104, rows[-1][3], 1, None, t0 + dt.timedelta(hours=4)))
+    got = N.member_status_changes(L.good(landing(spark, rows))).orderBy("changed_at", "field").collect()
+    assert [(r.field, r.old_value, r.new_value, r.changed_at - t0.replace(tzinfo=None)) for r in got] == [
+        ("position", "Recruit", "Member", dt.timedelta(hours=2)),
+        ("status_state", "Okay", "Hospital", dt.timedelta(hours=2)),
+        ("position", "Member", "Recruit", dt.timedelta(hours=4)),
+        ("status_state", "Hospital", "Okay", dt.timedelta(hours=4)),
+    ]
