@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,17 +34,38 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private temporary one only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    Only a session on one machine may lack the setting; it then gets a temporary folder of its own.
+    On a cluster every executor would see another folder, so a missing setting is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL.get(spark.sparkContext.applicationId)
     if not root:
-        root = tempfile.mkdtemp(prefix="feedmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that the driver and all executors of {master} share")
+        root = _LOCAL[spark.sparkContext.applicationId] = tempfile.mkdtemp(prefix="feedmart-")
     return root.rstrip("/")
 
 
+_LOCAL: dict[str, str] = {}
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = _SHIPPED[context.applicationId] = tempfile.TemporaryDirectory()  # executors that start later fetch it too
+    archive = Path(folder.name) / "feedmart.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    context.addPyFile(str(archive))
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
