@@ -60,9 +60,8 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text); null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // STEP_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(texts)]
-        parts = [self._step(texts.slice(a, b - a)) for a, b in zip(edges, edges[1:], strict=False) if b > a]
+        # Arrow's string functions can misread slices, so each step gets an array of its own.
+        parts = [self._step(pa.concat_arrays([texts.slice(a, n)])) for a, n in byte_steps(texts, STEP_BYTES)]
         if not parts:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
@@ -123,6 +122,13 @@ class BatchEncoder:
         self.used += len(ids)
 
 
+def byte_steps(texts: pa.Array, size: int) -> list[tuple[int, int]]:
+    """(start, length) of slices of about `size` bytes; a longer text is alone in its slice."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
+    edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+    return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a]
+
+
 def grown(array: np.ndarray, size: int) -> np.ndarray:
     """The array, doubled until it holds `size` values."""
     if size <= len(array):

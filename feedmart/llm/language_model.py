@@ -1,8 +1,10 @@
 """Log-likelihood of texts under a probabilistic suffix tree, beside their likelihood by word frequency.
 
-Words are spelled byte by byte.  The tree keeps the contexts within a word, of up to DEPTH bytes, after
-which the next byte is distributed otherwise than after the shorter context.  Each byte is predicted by
-the longest context kept, smoothed by the shorter ones.
+The tree predicts each token from the ones before it.  Frequent words are symbols of their own; all
+other words share symbols by their first letters, and within a symbol go by their frequency.  The tree
+keeps the contexts, of up to DEPTH symbols, after which the next symbol is distributed otherwise than
+after the shorter context.  Each token is predicted by the longest context kept, smoothed by the
+shorter ones, and finally by word frequency.
 """
 
 from __future__ import annotations
@@ -16,19 +18,28 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.encoding import byte_steps
 from feedmart.llm.stored import stored
 
 END = "\n"  # the token after a text's last word; no word contains white space
-DEPTH = 6
-RARE = 2e-6  # byte sequences below this share of all bytes are not kept, which bounds the tree
-DIVERGENCE = 0.01  # nats by which a context must change the next byte's distribution
+DEPTH = 2
+NAMED, CLASSES = 1024, 1021  # symbols for single words, and for words by their first two bytes
+BITS = 11  # of a symbol
+RARE, SELDOM = 2e-4, 1e-6  # least shares of all tokens that a context, and a symbol after it, must have
+DIVERGENCE = 0.01  # nats by which a context must change the next symbol's distribution
 FREQUENT = 1 << 18  # words whose counts every task gets; the counts of all others are joined
-AT = 56  # bits below a key's length mark
+STEP = 6 << 20  # bytes of text taken apart at once
+
+
+def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that bound the memory for their words."""
+    return (batch.slice(start, n) for batch in batches for start, n in byte_steps(batch.column("text"), STEP))
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(text index of each word, index of the word, distinct words) of lower-cased texts."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    whole = pa.concat_arrays([texts])  # Arrow's string functions can misread slices
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(whole, "").cast(pa.large_string())))
     coded = lists.flatten().dictionary_encode()
     owner, codes, words = pc.list_parent_indices(lists).to_numpy(), coded.indices.to_numpy(), coded.dictionary
     empty = pc.index(words, pa.scalar("", words.type)).as_py()
@@ -39,7 +50,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, the end token included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in steps(batches):
             _, codes, words = split_words(batch.column("text"))
             n = np.bincount(codes, minlength=len(words))
             used = pa.array(n > 0)
@@ -49,51 +60,60 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word index, bytes before it in the word, key of the DEPTH bytes before and itself) of each byte; a space ends every word."""
-    data = b" ".join([b"", *words.cast(pa.large_binary()).to_pylist(), b""])
-    text = np.frombuffer(data, np.uint8).astype(np.uint64)
-    word = np.cumsum(text[:-1] == 32) - 1
-    first = np.flatnonzero(text[:-1] == 32)
-    age = np.arange(len(word)) - first[word] + 1
-    key = np.zeros(len(word), np.uint64)
+def symbols_of(words: pa.Array, named: pa.Array) -> np.ndarray:
+    """The symbol of each word: its place in `named`, else one of the classes by its first two bytes."""
+    place = pc.fill_null(pc.index_in(words, value_set=named), -1).to_numpy()
+    data = b"".join(w[:2].ljust(2) for w in words.cast(pa.binary()).to_pylist())
+    first = np.frombuffer(data, ">u2").astype(np.int64)
+    return np.where(place >= 0, place, NAMED + first % CLASSES)
+
+
+def contexts_of(symbols: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(key of each token and the DEPTH before it, number of those in the same text), for tokens in text order.
+
+    Every text follows an end, so the first token has one symbol before it.
+    """
+    key, end = np.zeros(len(symbols), np.uint64), np.uint64(0)
+    padded = np.concatenate([np.full(DEPTH, end), symbols.astype(np.uint64)])
     for back in range(DEPTH + 1):
-        start = max(0, back - 1)
-        key[start:] |= text[start + 1 - back:len(key) + 1 - back] << np.uint64(8 * back)
-    return word, np.minimum(age, DEPTH), key
+        key |= padded[DEPTH - back:len(padded) - back] << np.uint64(BITS * back)
+    starts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=size))])[owner]
+    return key, np.minimum(np.arange(len(symbols)) - starts + 1, DEPTH)
 
 
 def _cut(key: np.ndarray, depth: int) -> np.ndarray:
-    """Keys of the last `depth` bytes and the next one."""
-    return key & np.uint64((1 << 8 * (depth + 1)) - 1) | np.uint64(depth << AT)
+    """Keys of the last `depth` symbols and the next one."""
+    return key & np.uint64((1 << BITS * (depth + 1)) - 1)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(where, np.concatenate(counts), len(distinct))
+def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(text index, word index) of all tokens in text order, with an end after each text, and the distinct words."""
+    owner, codes, words = split_words(batch.column("text"))
+    words = pa.concat_arrays([words.cast(pa.string()), pa.array([END])])
+    owner, codes = np.concatenate([owner, np.arange(len(batch))]), np.concatenate([codes, np.full(len(batch), len(words) - 1)])
+    order = np.argsort(owner, kind="stable")
+    return owner[order], codes[order], words
 
 
-def count_sequences(words: DataFrame) -> DataFrame:
-    """(key, n): how often each byte follows each context of up to DEPTH bytes."""
+def count_sequences(docs: DataFrame, named: pa.Array, depth: int, contexts: np.ndarray | None) -> DataFrame:
+    """(key, n): how often each symbol follows each context of `depth` symbols; only the given contexts, if any."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
-        for batch in batches:
-            word, age, key = spelled(batch.column("word"))
-            n = batch.column("n").to_numpy()[word]
-            for depth in range(DEPTH + 1):
-                some = age >= depth
-                k, c = _summed([_cut(key[some], depth)], [n[some]])
-                keys.append(k)
-                counts.append(c)
-            if sum(map(len, keys)) > 4_000_000:
-                keys, counts = ([x] for x in _summed(keys, counts))
-                if len(keys[0]) > 2_000_000:
-                    yield _batch(keys[0], counts[0])
-                    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
-        yield _batch(*_summed(keys, counts))
-
-    return words.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0)
+        for batch in steps(batches):
+            owner, codes, words = tokens_of(batch)
+            key, age = contexts_of(symbols_of(words, named)[codes], owner, len(batch))
+            key = _cut(key[age >= depth], depth)
+            if contexts is not None:
+                key = key[_find(contexts, key >> np.uint64(BITS))[0]]
+            keys, where = np.unique(np.concatenate([keys, key]), return_inverse=True)
+            counts = np.bincount(where, np.concatenate([counts, np.ones(len(key))]), len(keys))
+            if len(keys) > 1_000_000:
+                yield _batch(keys, counts)
+                keys, counts = keys[:0], counts[:0]
+        yield _batch(keys, counts)
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -106,54 +126,63 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class SuffixTree:
-    """Log-probabilities of bytes by context; `states` holds, for each depth, the contexts kept."""
+    """Log-probabilities of symbols by context; `states` holds, for each depth, the contexts kept."""
 
     def __init__(self, first: np.ndarray):
-        self.first = first  # of each byte without context
-        self.states = [(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, np.uint64), np.zeros(0))] * (DEPTH + 1)
+        self.first = first  # of each symbol without context
+        self.states: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.uint64),) * 4]
 
     def score(self, key: np.ndarray, age: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each key's last byte after the bytes before it."""
+        """Natural log-probability of each key's last symbol after the ones before it."""
         out, left = np.zeros(len(key)), np.arange(len(key))
-        for depth in range(DEPTH, 0, -1):
+        for depth in range(len(self.states) - 1, 0, -1):
             contexts, shares, pairs, logs = self.states[depth]
-            if not len(contexts):
-                continue
             deep = left[age[left] >= depth]
-            known, at = _find(contexts, _cut(key[deep], depth) >> np.uint64(8))
+            known, at = _find(contexts, _cut(key[deep], depth) >> np.uint64(BITS))
             deep, at = deep[known], at[known]
-            seen, pair = _find(pairs, _cut(key[deep], depth))
-            out[deep] += np.where(seen, logs[pair] if len(logs) else 0, shares[at])
-            done = np.zeros(len(key), bool)
-            done[deep[seen]] = True
-            left = left[~done[left]]
-        out[left] += self.first[(key[left] & np.uint64(255)).astype(np.int64)]
+            if len(deep):
+                seen, pair = _find(pairs, _cut(key[deep], depth))
+                out[deep] += np.where(seen, logs[pair] if len(logs) else 0.0, shares[at])
+                done = np.zeros(len(key), bool)
+                done[deep[seen]] = True
+                left = left[~done[left]]
+        out[left] += self.first[_cut(key[left], 0).astype(np.int64)]
         return out
 
-
-def grow_tree(keys: np.ndarray, counts: np.ndarray) -> SuffixTree:
-    """The tree of the contexts that change the next byte's distribution, from sorted keys and their counts."""
-    depths, total = (keys >> np.uint64(AT)).astype(int), counts[keys >> np.uint64(AT) == 0].sum()
-    first = np.ones(256)
-    first[(keys[depths == 0] & np.uint64(255)).astype(int)] += counts[depths == 0]
-    tree = SuffixTree(np.log(first / (total + 256)))
+    def grow(self, contexts: np.ndarray, totals: np.ndarray, pairs: np.ndarray, n: np.ndarray) -> None:
+        """Add the next depth: of the sorted contexts, those that change the next symbol's distribution.
+
+        Symbols missing from `pairs` share what is left of a context's total as after the shorter context.
+        """
+        depth = len(self.states)
+        group = np.searchsorted(contexts, pairs >> np.uint64(BITS))
+        kept, kinds = np.bincount(group, n, len(contexts)), np.bincount(group, minlength=len(contexts)) + 1
+        shorter = np.exp(self.score(pairs, np.full(len(pairs), depth - 1)))
+        spare = totals - kept + kinds
+        p = (n + spare[group] * shorter) / (totals + kinds)[group]
+        rest, before = (np.maximum(1 - np.bincount(group, x, len(contexts)), 1e-12) for x in (p, shorter))
+        keep = np.bincount(group, p * np.log(p / shorter), len(contexts)) + rest * np.log(rest / before) >= DIVERGENCE
+        self.states.append((contexts[keep], np.log(spare / (totals + kinds))[keep], pairs[keep[group]], np.log(p)[keep[group]]))
+
+
+def learn_tree(docs: DataFrame, named: pa.Array) -> SuffixTree:
+    """Grow the tree by one symbol of context in each pass over the texts."""
+    tree, contexts, total = None, None, 0
     for depth in range(1, DEPTH + 1):
-        pairs, n = keys[depths == depth], counts[depths == depth].astype(float)
-        if not len(pairs):
-            break
-        contexts, group = np.unique(pairs >> np.uint64(8), return_inverse=True)
-        # A context's own count is that of its last byte after the others.
-        own = contexts & np.uint64((1 << 8 * depth) - 1) | np.uint64(depth - 1 << AT)
-        known, at = _find(keys, own)
-        kept, kinds = np.bincount(group, n), np.bincount(group)
-        all_ = np.maximum(np.where(known, counts[at], 0), kept)
-        shorter = np.exp(tree.score(pairs, np.full(len(pairs), depth - 1)))
-        spare = all_ - kept + kinds
-        p = (n + spare[group] * shorter) / (all_ + kinds)[group]
-        rest = np.maximum(1 - np.bincount(group, p), 1e-12)
-        rest_before = np.maximum(1 - np.bincount(group, shorter), 1e-12)
-        keep = np.bincount(group, p * np.log(p / shorter)) + rest * np.log(rest / rest_before) >= DIVERGENCE
-        tree.states[depth] = contexts[keep], np.log(spare / (all_ + kinds))[keep], pairs[keep[group]], np.log(p)[keep[group]]
+        counts = stored(count_sequences(docs, named, depth, contexts), "sequences")
+        if tree is None:
+            first = counts.groupBy(F.col("key").bitwiseAND((1 << BITS) - 1).alias("s")).agg(F.sum("n").alias("n")).toPandas()
+            total, seen = int(first["n"].sum()), np.full(1 << BITS, 0.5)
+            seen[first["s"].to_numpy(int)] += first["n"].to_numpy(float)
+            tree = SuffixTree(np.log(seen / seen.sum()))
+        # Shares of all tokens bound both tables: there are at most 1 / RARE contexts and 1 / SELDOM pairs.
+        known = counts.groupBy(F.shiftright("key", BITS).alias("context")).agg(F.sum("n").alias("n")).where(F.col("n") > RARE * total)
+        often = counts.where(F.col("n") > SELDOM * total).join(F.broadcast(known.select("context")), F.shiftright("key", BITS) == F.col("context"), "left_semi")
+        known, often = known.toPandas().sort_values("context"), often.toPandas().sort_values("key")
+        contexts = known["context"].to_numpy(np.int64).astype(np.uint64)
+        tree.grow(contexts, known["n"].to_numpy(float), often["key"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(float))
+        # A longer context is a frequent pair.
+        contexts = often["key"][often["n"] > RARE * total].to_numpy(np.int64).astype(np.uint64)
     return tree
 
 
@@ -163,7 +192,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     Tokens are lower-cased words and one end.  n_known counts those seen in training, train_tokens all
     training tokens.  base_score adds up log10((c + 0.5) / (N + 0.5 (V + 1))) with each token's training
     count c, of N tokens and V distinct ones; score is the tree's log10-probability of the text.  Null
-    texts count as empty; without training rows every byte is equally likely.
+    texts count as empty; without training rows no token is known.
     """
     counts = stored(count_words(docs.where(is_training)), "words")
     sizes = counts.groupBy(F.floor(4 * F.log2("n")).alias("size")).agg(F.count("*").alias("v"), F.sum("n").alias("n"), F.min("n").alias("least")).collect()
@@ -174,25 +203,23 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         least = r.least if room >= 0 else least
     frequent = counts.where(F.col("n") >= F.lit(least)).toArrow()
     bottom = np.log10(n_all + 0.5 * (v_all + 1))
-    sequences = stored(count_sequences(counts), "sequences")
-    bytes_all = sequences.where(f"key < {1 << AT}").agg(F.sum("n")).first()[0] or 0
-    kept = sequences.where(F.col("n") >= F.lit(RARE * bytes_all)).orderBy("key").toArrow()
-    tree = grow_tree(kept["key"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, tree))
+    # The end comes first, as symbol 0; the other symbols of their own are the most frequent words.
+    by_count = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
+    named = pa.array([END, *(w for w in by_count if w != END)][:NAMED])
+    tree = learn_tree(docs.where(is_training), named)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, named, tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, tree = shared.value
+        known, logs, named, tree = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in steps(batches):
             size = len(batch)
-            owner, codes, words = split_words(batch.column("text"))
-            words = pa.concat_arrays([words.cast(pa.string()), pa.array([END])])
-            owner, codes = np.concatenate([owner, np.arange(size)]), np.concatenate([codes, np.full(size, len(words) - 1)])
-            word, age, key = spelled(words)
-            spelling = np.bincount(word, tree.score(key, age), len(words)) / np.log(10)
+            owner, codes, words = tokens_of(batch)
+            symbols = symbols_of(words, named)[codes]
+            gain = (tree.score(*contexts_of(symbols, owner, size)) - tree.first[symbols]) / np.log(10)
             place = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
             common = place[codes] >= 0
-            sums = [np.bincount(owner, minlength=size), np.bincount(owner[common], minlength=size), np.bincount(owner[common], logs[place[codes[common]]], size), np.bincount(owner, spelling[codes], size)]
+            sums = [np.bincount(owner, minlength=size), np.bincount(owner[common], minlength=size), np.bincount(owner[common], logs[place[codes[common]]], size), np.bincount(owner, gain, size)]
             # Rare words leave as rows of their own, to meet their counts.
             rare, times = np.unique(owner[~common] * len(words) + codes[~common], return_counts=True)
             n = len(rare)
@@ -212,4 +239,4 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         "row", "doc_id", "n_tokens", "score", (F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
         (F.col("base") + F.when(F.col("times") > 0, F.col("times") * (F.log10(seen + 0.5) - F.lit(float(bottom)))).otherwise(0.0)).alias("base"))
     whole = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
-    return whole.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
+    return whole.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (F.col("base") + F.col("score")).alias("score"))

@@ -11,6 +11,7 @@ import bisect
 import functools
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -34,7 +35,13 @@ def token_starts(path: str) -> Callable[[str], list[int]]:
     """A function that gives the code point at which each token of a text starts."""
     if path.endswith(".json"):
         return lambda text: [a for a, _ in encoder(path).tokenizer.encode(text, add_special_tokens=False).offsets]
-    return lambda text: [p.begin for p in piece_model(path).encode(text, out_type="immutable_proto").pieces]
+
+    def starts(text: str) -> list[int]:  # the library counts bytes
+        begins = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
+        points = np.append(np.cumsum(begins) - 1, len(text))
+        return points[[p.begin for p in piece_model(path).encode(text, return_type="proto").pieces]].tolist()
+
+    return starts
 
 
 def huge_count(text: str, starts_of: Callable[[str], list[int]], space: int, size: int = HUGE, overlap: int = OVERLAP) -> int:
