@@ -24,7 +24,7 @@ from feedmart.llm.words import plain_words
 STARTS = (3, 4, 5, 6)  # lengths of word starts, in bytes
 LONGEST = 40  # longer words count by their starts only
 LEAST_TEXTS = 10  # texts that must hold a term
-LEAST_SHARE = 0.5  # of which labelled toxic, as the lower end of a 99.9 % interval
+LEAST_SHARE = 0.75  # of which labelled toxic, as the lower end of a 99.9 % interval
 BLOCK = 64  # examples
 VOTES = 15  # neighbours
 DOUBT = 0.5  # weight of the examples' average beside the neighbours' votes
