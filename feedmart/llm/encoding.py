@@ -21,7 +21,7 @@ CUT = "\x01"
 # Runs of white space may form one token, and a cut character in the text would be ambiguous.
 UNCERTAIN = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}][\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|\x{01}"
 WORD_END = r"([\p{L}\p{N}])([^\s\p{L}\p{N}\p{M}\x{01}])"
-MAX_PIECES = 1_000_000
+MAX_PIECES = 300_000
 STEP_BYTES = 4 << 20
 
 
