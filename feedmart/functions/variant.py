@@ -102,6 +102,15 @@ def as_string_only(v: str | Column) -> Column:
     return F.when(is_string(v), F.try_variant_get(col(v), "$", "string"))
 
 
+# Text that counts as a number; casts alone would also take "7d", "NaN" or "Infinity".
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number_like(v: Column) -> Column:
+    """False only for JSON text that is not written as a number."""
+    return ~is_string(v) | F.try_variant_get(v, "$", "string").rlike(NUMBER_TEXT)
+
+
 def as_long(v: str | Column, text: str = "numeric") -> Column:
     """A value as a long, truncating fractions toward zero; NULL when it is not a number.
 
@@ -114,7 +123,7 @@ def as_long(v: str | Column, text: str = "numeric") -> Column:
     as_bigint = F.try_variant_get(v, "$", "bigint")
     if text == "numeric":
         value = F.coalesce(as_bigint, F.try_variant_get(v, "$", "double").try_cast("bigint"))
-        return F.when(t != "BOOLEAN", value)
+        return F.when((t != "BOOLEAN") & _number_like(v), value)
     if text == "integer":
         return F.when(t != "BOOLEAN", as_bigint)
     return F.when(t.rlike(NUMERIC_TYPES), as_bigint)
@@ -126,7 +135,7 @@ def as_double(v: str | Column, text: bool = True) -> Column:
     t = vtype(v)
     value = F.try_variant_get(v, "$", "double")
     if text:
-        return F.when(t != "BOOLEAN", value)
+        return F.when((t != "BOOLEAN") & _number_like(v), value)
     return F.when(t.rlike(NUMERIC_TYPES), value)
 
 
@@ -137,7 +146,7 @@ def is_whole_number(v: str | Column) -> Column:
 
 
 def is_numeric_text(v: str | Column) -> Column:
-    return is_string(v) & F.try_variant_get(col(v), "$", "double").isNotNull()
+    return is_string(v) & _number_like(col(v)) & F.try_variant_get(col(v), "$", "double").isNotNull()
 
 
 def truthy(v: str | Column) -> Column:

@@ -8,16 +8,35 @@ that repeats its parent's key columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A field's name, which may hold anything but these marks, or a type's name before one of them.
+_NAME = re.compile(r"(?<=[<,])\s*(`(?:[^`]|``)*`|[^<>:,`]+):\s*")
+
+
+def _as_ddl(schema: str) -> str:
+    """The schema text of a Variant as column types: field names quoted, objects as structs, nulls as text."""
+    parts, last = [], 0
+    for m in _NAME.finditer(schema):
+        name = m[1] if m[1].startswith("`") else f"`{m[1]}`"
+        parts += [_types(schema[last:m.start()]), f"{name}: "]
+        last = m.end()
+    return "".join([*parts, _types(schema[last:])])
+
+
+def _types(text: str) -> str:
+    return text.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+
+
 def record_struct_type(records: DataFrame, col: str = "rec") -> T.DataType:
     """The merged type of all records, as a Spark struct (mixed types stay Variant)."""
     ddl = records.agg(F.schema_of_variant_agg(col).alias("s")).first()["s"]
-    ddl = ddl.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
-    return T._parse_datatype_string(ddl)
+    return T._parse_datatype_string(_as_ddl(ddl))
 
 
 def _leaves(dtype: T.DataType, prefix: list[str]):
@@ -46,7 +65,7 @@ def _get(base: str, path: list[str]):
 def normalize_children(records: DataFrame, name: str, keys: list[str], col: str = "rec") -> dict[str, DataFrame]:
     """{table name: DataFrame} for a parent table and one child table per (nested) array."""
     dtype = record_struct_type(records, col)
-    typed = records.select(*keys, F.try_variant_get(F.col(col), "$", dtype.simpleString()).alias("_r"))
+    typed = records.select(*keys, F.try_variant_get(F.col(col), "$", _as_ddl(dtype.simpleString())).alias("_r"))
     return _walk(typed, name, keys, "_r", dtype)
 
 

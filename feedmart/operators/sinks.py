@@ -99,7 +99,7 @@ def write_replace(df: DataFrame, root: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{version}")
-    if refuse_empty and spark.read.parquet(f"{root}/{version}").isEmpty():
+    if refuse_empty and spark.read.schema(df.schema).parquet(f"{root}/{version}").isEmpty():
         return False
     _write_text(spark, f"{root}/{_new_pointer_name()}", version)
     return True

@@ -195,8 +195,9 @@ def publish_team_reports(spark: SparkSession, folder: str, out: str | None = Non
     result = None
     for name, build in REPORTS.items():
         root = f"{out}/{name}"
-        S.write_replace(build(crimes, members, items), root, ["faction_id"], refuse_empty=False)
-        counts = S.read_current(spark, root).groupBy("faction_id").agg(F.count(F.lit(1)).alias("row_count")).select(
+        report = build(crimes, members, items)
+        S.write_replace(report, root, ["faction_id"], refuse_empty=False)
+        counts = S.read_current(spark, root, report.schema).groupBy("faction_id").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), F.col("faction_id").cast("bigint").alias("faction_id"), "row_count"
         )
         result = counts if result is None else result.unionByName(counts)
