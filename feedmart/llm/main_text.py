@@ -151,8 +151,9 @@ def learn_weights(pages: DataFrame, most: int = 2000) -> dict[str, float]:
         tags = [t for t in total if t.lstrip("/") in BLOCKS | {"a", "b", "i", "em", "strong", "span", "br", ""}]
         yield pa.RecordBatch.from_arrays([pa.array(tags, pa.string()), pa.array([inside[t] for t in tags], pa.int64()), pa.array([total[t] for t in tags], pa.int64())], names=["tag", "inside", "total"])
 
-    marked = pages.where(F.col("html").rlike("(?i)<article[ >]")).select("html", F.xxhash64("html").alias("h")).orderBy("h").limit(most)
-    rows = marked.select("html").mapInArrow(count, "tag string, inside long, total long").groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("total").alias("total")).collect()
+    marked = pages.where(F.col("html").rlike("(?i)<article[ >]")).select("html", F.xxhash64("html").alias("h"))
+    chosen = marked.select("h").distinct().orderBy("h").limit(most)
+    rows = marked.join(F.broadcast(chosen), "h").select("html").mapInArrow(count, "tag string, inside long, total long").groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("total").alias("total")).collect()
     weights = {tag: p - 0.5 for tag, p in GUESS.items()} | {"": OTHER - 0.5}
     return weights | {r.tag: (r.inside + WORTH * GUESS.get(r.tag, OTHER)) / (r.total + WORTH) - 0.5 for r in rows if r.tag}
 
