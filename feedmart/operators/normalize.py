@@ -108,57 +108,73 @@ def extract(df: DataFrame, keep: list, fields: dict[str, Column]) -> DataFrame:
     return df.select(*keep, *[c.alias(n) for n, c in fields.items()])
 
 
+CRIME_PATHS = {
+    "id": "$.id", "name": "$.name", "difficulty": "$.difficulty", "status": "$.status",
+    "created_at": "$.created_at", "planning_at": "$.planning_at", "executed_at": "$.executed_at",
+    "ready_at": "$.ready_at", "expired_at": "$.expired_at", "money": "$.rewards.money",
+    "respect": "$.rewards.respect", "payout_type": "$.rewards.payout.type",
+    "percentage": "$.rewards.payout.percentage", "paid_by": "$.rewards.payout.paid_by",
+    "paid_at": "$.rewards.payout.paid_at",
+}
+SLOT_PATHS = {
+    "position": "$.position", "item_id": "$.item_requirement.id",
+    "reusable": "$.item_requirement.is_reusable", "available": "$.item_requirement.is_available",
+    "user_id": "$.user.id", "joined": "$.user.joined_at", "progress": "$.user.progress",
+    "chance": "$.success_chance", "rate": "$.checkpoint_pass_rate",
+}
+# Fields read as text directly; absent keys and JSON nulls both give NULL.
+CRIME_TEXTS = ["name", "status", "payout_type", "position"]
+
+
+def _raw_fields(v: str, paths: dict[str, str], prefix: str) -> dict[str, Column]:
+    return {
+        f"{prefix}{c}": F.try_variant_get(F.col(v), path, "string") if c in CRIME_TEXTS else V.vget(v, path)
+        for c, path in paths.items()
+    }
+
+
 def crime_rows(records: DataFrame) -> DataFrame:
-    """Accepted crime records to one row per slot x reward item (see module docs)."""
-    acc = records.filter(F.col("reason").isNull())
-    slots = F.try_variant_get(F.col("rec"), "$.slots", "array<variant>")
-    items = F.try_variant_get(F.col("rec"), "$.rewards.items", "array<variant>")
-    rows = acc.select("response_id", "faction_id", "fetched_at", "rec", F.explode(_objects_or_none(slots)).alias("slot"))
-    rows = rows.select(
-        "*",
-        F.explode(F.when(F.col("slot").isNotNull(), _objects_or_none(items)).otherwise(F.array(F.lit(None).cast("variant")))).alias("item"),
-    )
-    rec, slot, item = F.col("rec"), F.col("slot"), F.col("item")
-    raw = {"has_slot": slot.isNotNull()}
-    for c in ["id", "difficulty", "created_at", "planning_at", "executed_at", "ready_at", "expired_at"]:
-        raw[f"r_{c}"] = V.vget(rec, f"$.{c}")
-    # text fields are read as text directly; absent keys and JSON nulls both give NULL
-    raw["t_name"] = F.try_variant_get(rec, "$.name", "string")
-    raw["t_status"] = F.try_variant_get(rec, "$.status", "string")
-    raw["t_position"] = F.try_variant_get(slot, "$.position", "string")
-    raw["t_ptype"] = F.try_variant_get(rec, "$.rewards.payout.type", "string")
-    for c, path in [
-        ("item_id", "$.item_requirement.id"),
-        ("reusable", "$.item_requirement.is_reusable"), ("available", "$.item_requirement.is_available"),
-        ("user_id", "$.user.id"), ("joined", "$.user.joined_at"), ("progress", "$.user.progress"),
-        ("chance", "$.success_chance"), ("rate", "$.checkpoint_pass_rate"),
-    ]:
-        raw[f"s_{c}"] = V.vget(slot, path)
-    for c, path in [
-        ("money", "$.rewards.money"), ("respect", "$.rewards.respect"),
-        ("pct", "$.rewards.payout.percentage"), ("paid_by", "$.rewards.payout.paid_by"),
-        ("paid_at", "$.rewards.payout.paid_at"),
-    ]:
-        raw[f"r_{c}"] = V.vget(rec, path)
-    raw["i_id"] = V.vget(item, "$.id")
-    raw["i_qty"] = V.vget(item, "$.quantity")
-    x = extract(rows, ["response_id", "faction_id", "fetched_at"], raw)
+    """Accepted crime records to one row per slot x reward item (see module docs).
+
+    Each value is converted once: the crime's own fields and its short list of reward items before
+    the slots are exploded, a slot's fields before the items are.
+    """
     c = F.col
-    has_slot = c("has_slot")
-    return x.select(
+    acc = records.filter(c("reason").isNull())
+    meta = ["response_id", "faction_id", "fetched_at"]
+    slots = _objects_or_none(F.try_variant_get(c("rec"), "$.slots", "array<variant>"))
+    items = _objects_or_none(F.try_variant_get(c("rec"), "$.rewards.items", "array<variant>"))
+    crimes = extract(acc, meta, {"slots": slots, "items": items} | _raw_fields("rec", CRIME_PATHS, "r_")).select(
         "response_id",
         "faction_id",
         c("fetched_at").alias("server_timestamp"),
         F.coalesce(V.as_long("r_id"), F.lit(0)).alias("id"),
-        F.coalesce(c("t_name"), F.lit("Unknown")).alias("name"),
+        F.coalesce(c("r_name"), F.lit("Unknown")).alias("name"),
         F.coalesce(V.as_long("r_difficulty"), F.lit(0)).alias("difficulty"),
-        F.coalesce(c("t_status"), F.lit("Unknown")).alias("status"),
+        F.coalesce(c("r_status"), F.lit("Unknown")).alias("status"),
         F.coalesce(V.as_epoch("r_created_at"), c("fetched_at")).alias("created_at"),
-        V.as_epoch("r_planning_at").alias("planning_at"),
-        V.as_epoch("r_executed_at").alias("executed_at"),
-        V.as_epoch("r_ready_at").alias("ready_at"),
-        V.as_epoch("r_expired_at").alias("expired_at"),
-        F.when(has_slot, F.coalesce(c("t_position"), F.lit(""))).alias("slots_position"),
+        *[V.as_epoch(f"r_{t}").alias(t) for t in ["planning_at", "executed_at", "ready_at", "expired_at"]],
+        V.as_long("r_money").alias("rewards_money"),
+        V.as_long("r_respect").alias("rewards_respect"),
+        F.coalesce(c("r_payout_type"), F.lit("")).alias("rewards_payout_type"),
+        V.as_long("r_percentage").alias("rewards_payout_percentage"),
+        V.as_long("r_paid_by").alias("rewards_payout_paid_by"),
+        V.as_epoch("r_paid_at").alias("rewards_payout_paid_at"),
+        "slots",
+        F.transform("items", lambda i: F.struct(
+            V.as_long(V.vget(i, "$.id")).alias("rewards_items_id"),
+            V.as_long(V.vget(i, "$.quantity")).alias("rewards_items_quantity"),
+        )).alias("items"),
+    )
+    crime_columns = [n for n in crimes.columns if n not in ("slots", "items")]
+    per_slot = crimes.select(*crime_columns, "items", F.explode("slots").alias("slot"))
+    has_slot = c("has_slot")
+    no_item = F.slice("items", 1, 0)  # a crime without slots gives one row, whatever its items
+    per_slot = extract(per_slot, [*crime_columns, "items", c("slot").isNotNull().alias("has_slot")], _raw_fields("slot", SLOT_PATHS, "s_")).select(
+        *crime_columns,
+        F.when(has_slot, c("items")).otherwise(no_item).alias("items"),
+        has_slot,
+        F.when(has_slot, F.coalesce(c("s_position"), F.lit(""))).alias("slots_position"),
         V.as_long("s_item_id").alias("slots_item_requirement_id"),
         _flag(c("s_reusable")).alias("slots_item_requirement_is_reusable"),
         _flag(c("s_available")).alias("slots_item_requirement_is_available"),
@@ -167,15 +183,10 @@ def crime_rows(records: DataFrame) -> DataFrame:
         F.when(has_slot, F.coalesce(V.as_double("s_progress"), F.lit(0.0))).alias("slots_user_progress"),
         F.when(has_slot, F.coalesce(V.as_long("s_chance"), F.lit(0))).alias("slots_success_chance"),
         F.when(has_slot, F.coalesce(V.as_long("s_rate"), F.lit(0))).alias("slots_crime_pass_rate"),
-        V.as_long("r_money").alias("rewards_money"),
-        V.as_long("i_id").alias("rewards_items_id"),
-        V.as_long("i_qty").alias("rewards_items_quantity"),
-        V.as_long("r_respect").alias("rewards_respect"),
-        F.coalesce(c("t_ptype"), F.lit("")).alias("rewards_payout_type"),
-        V.as_long("r_pct").alias("rewards_payout_percentage"),
-        V.as_long("r_paid_by").alias("rewards_payout_paid_by"),
-        V.as_epoch("r_paid_at").alias("rewards_payout_paid_at"),
     )
+    return per_slot.select("*", F.inline_outer("items")).filter(
+        ~has_slot | (F.size("items") > 0)
+    ).select("response_id", *column_names("crime_slots"))
 
 
 def current_crimes(good: DataFrame) -> DataFrame:

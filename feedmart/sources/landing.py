@@ -44,8 +44,12 @@ def for_endpoints(landing: DataFrame, prefix: str | None = None, suffix: str | N
 
 
 def parse(responses: DataFrame) -> DataFrame:
-    """Add `doc`, the parsed body (NULL when the body is not valid JSON)."""
-    return responses.withColumn("doc", F.try_parse_json("body"))
+    """Add `doc`, the parsed body (NULL when the body is not valid JSON).
+
+    The parse sits in a one-element explode: filters that read `doc` stay above it, where a plain
+    projection would be copied into them and parse the body once for every mention.
+    """
+    return responses.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("doc"))
 
 
 def body_kind(body: Column, doc: Column) -> Column:
