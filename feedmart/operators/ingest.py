@@ -247,9 +247,6 @@ def market_price_daily(landing: DataFrame) -> DataFrame:
     )
 
 
-MODES = {"crimes": "replace", "members": "replace", "items": "replace"}
-
-
 def run_report(landing: DataFrame, loads: list[Load]) -> DataFrame:
     """One row per landed endpoint: kind, mode, responses, bad responses, rows loaded and rejected."""
     per = L.responses(landing).groupBy("endpoint").agg(

@@ -689,10 +689,6 @@ def legacy_failed_responses(good: DataFrame) -> DataFrame:
     return legacy.join(survivors, "response_id", "left_anti")
 
 
-def crimes_columns() -> list[str]:
-    return column_names("crime_slots")
-
-
 def quarantine(good: DataFrame) -> DataFrame:
     """Every record the crimes, members and profile flattens reject, with its reason."""
     crimes = record_rejects(crime_records(current_crimes(good)), "crimes")

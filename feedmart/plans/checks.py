@@ -13,7 +13,7 @@ from feedmart.operators import quality as Q
 from feedmart.operators import reports as R
 from feedmart.operators import sinks as S
 from feedmart.functions import variant as V
-from feedmart.session import scratch_dir
+from feedmart.session import checkpointed, scratch_dir
 from feedmart.sources import landing as L
 from feedmart.tables import WAREHOUSE_SCHEMAS, column_names, read_table, schema_of
 
@@ -26,6 +26,10 @@ def _good(spark: SparkSession, folder: str) -> DataFrame:
     return L.good(_landing(spark, folder))
 
 
+def _log(spark: SparkSession, path: str, message: str) -> None:
+    S.write_append(spark.createDataFrame([(message,)], "message string").withColumn("at", F.current_timestamp()), path)
+
+
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     return K.conform_to_schema(_good(spark, folder))
 
@@ -55,8 +59,20 @@ def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evolve_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema changes that landed members would make to the roster table, applied when all are allowed.
+
+    A set with any change that is not allowed leaves the table in the work folder as it was.
+    """
+    root = f"{scratch_dir(spark, 'evolve_table')}/faction_members"
     members = read_table(spark, folder, "faction_members")
-    return K.evolve_table(members.schema, K.infer_schema(_good(spark, folder)))
+    inferred = checkpointed(K.infer_schema(_good(spark, folder)))
+    changes = checkpointed(K.evolve_table(members.schema, inferred))
+    S.write_replace(members, root, refuse_empty=False)
+    try:
+        S.write_replace(K.apply_evolution(members, changes, inferred), root, refuse_empty=False)
+    except K.ChangeRefused as refusal:
+        _log(spark, f"{root}_refusals", str(refusal))
+    return changes
 
 
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,17 +85,24 @@ def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_if_empty(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the treasury batch into a copy of the funds table only when that table is empty."""
+    """Write the treasury batch into a copy of the funds table only when that table is empty.
+
+    Whether it was written is logged beside the table, in `<target>_writes`.
+    """
     batch = N.flatten_faction_currency(_good(spark, folder)).select(*column_names("faction_funds"))
     if target is None:
         target = f"{scratch_dir(spark, 'write_if_empty')}/faction_funds"
         S.write_append(read_table(spark, folder, "faction_funds"), target)
-    S.write_if_empty(batch, target)
+    _log(spark, f"{target}_writes", "batch written" if S.write_if_empty(batch, target) else "nothing written")
     return spark.read.schema(schema_of("faction_funds")).parquet(target)
 
 
 def write_checked(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Append the roster batch to a copy of the roster table only when the type audit is clean."""
+    """Append the roster batch to a copy of the roster table only when the type audit is clean.
+
+    Otherwise the table stays as it was, the refusal is logged in `<target>_refusals`, and the job
+    fails with the number of violations.
+    """
     good = _good(spark, folder)
     batch = N.flatten_members(good).select(*column_names("faction_members"))
     if target is None:
@@ -88,9 +111,8 @@ def write_checked(spark: SparkSession, folder: str, target: str | None = None) -
     try:
         S.write_checked(batch, K.check_types(good), target)
     except S.CheckFailed as failure:
-        # the refusal is logged beside the table, which stays exactly as it was
-        log = spark.createDataFrame([(str(failure),)], "message string").withColumn("at", F.current_timestamp())
-        S.write_append(log, f"{target}_refusals")
+        _log(spark, f"{target}_refusals", str(failure))
+        raise
     return spark.read.schema(schema_of("faction_members")).parquet(target)
 
 

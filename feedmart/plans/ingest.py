@@ -7,13 +7,17 @@ fresh folder under the session's checkpoint folder, and returns the target as re
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import endpoint_is
+from feedmart.operators import contracts as K
 from feedmart.operators import ingest as I
 from feedmart.operators import sinks as S
-from feedmart.session import scratch_dir
+from feedmart.session import checkpoint_root, checkpointed, scratch_dir
 from feedmart.sources import landing as L
 from feedmart.tables import column_names, read_table, schema_of
 
@@ -22,16 +26,21 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_responses")
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate in the shared checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def _side_tables(load: I.Load, work: str) -> None:
     S.write_append(load.errors, f"{work}/error_log")
     S.write_append(load.rejected, f"{work}/quarantine")
 
 
+def _audit(spark: SparkSession, job: str, report: DataFrame) -> DataFrame:
+    """Append one row per endpoint to the audit table that all runs share; returns this run's rows.
+
+    Each run owns one partition, so runs at the same time don't disturb each other.
+    """
+    run = f"{checkpoint_root(spark)}/load_audit/job={job}/run_id={uuid.uuid4().hex}"
+    report.withColumn("run_at", F.current_timestamp()).write.parquet(run)
+    return spark.read.parquet(run).drop("run_at")
+
+
 def _replace(spark: SparkSession, load: I.Load, work: str, table: str, partition_by=None) -> DataFrame:
     _side_tables(load, work)
     root = f"{work}/{table}"
@@ -40,20 +49,25 @@ def _replace(spark: SparkSession, load: I.Load, work: str, table: str, partition
 
 
 def ingest_crime_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    scratch_dir(spark, "checkpoint")
-    load = I.crime_snapshot(_landing(spark, folder), read_table(spark, folder, "crime_slots"), _stage)
-    return _replace(spark, load, scratch_dir(spark, "ingest_crime_snapshot"), "crime_slots", ["faction_id"])
+    landing = _landing(spark, folder).filter(endpoint_is("v2_faction_", "_crimes"))
+    responses = checkpointed(L.responses(landing).drop("body", "doc"))
+    load = I.crime_snapshot(responses, read_table(spark, folder, "crime_slots"), checkpointed)
+    table = _replace(spark, load, scratch_dir(spark, "ingest_crime_snapshot"), "crime_slots", ["faction_id"])
+    _audit(spark, "ingest_crime_snapshot", I.run_report(responses, [load]))
+    return table
 
 
 def ingest_member_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    scratch_dir(spark, "checkpoint")
-    load = I.member_snapshot(_landing(spark, folder), read_table(spark, folder, "faction_members"), _stage)
+    load = I.member_snapshot(_landing(spark, folder), read_table(spark, folder, "faction_members"), checkpointed)
     return _replace(spark, load, scratch_dir(spark, "ingest_member_snapshot"), "faction_members", ["faction_id"])
 
 
 def ingest_item_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    load = I.item_catalog(_landing(spark, folder), read_table(spark, folder, "item_catalog"))
-    return _replace(spark, load, scratch_dir(spark, "ingest_item_catalog"), "item_catalog")
+    """Load the catalog; records without id or name are quarantined, malformed lists are reported."""
+    work = scratch_dir(spark, "ingest_item_catalog")
+    responses = checkpointed(L.responses(_landing(spark, folder).filter(F.col("endpoint") == "v2_world_items")).drop("body", "doc"))
+    S.write_append(K.check_modes(L.good(responses)), f"{work}/field_violations")
+    return _replace(spark, I.item_catalog(responses, read_table(spark, folder, "item_catalog")), work, "item_catalog")
 
 
 def _history_job(spark: SparkSession, folder: str, name: str, table: str, loader) -> DataFrame:
@@ -112,10 +126,10 @@ def ingest_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
     landing = _landing(spark, folder)
     load = I.user_profiles(landing)
-    out = _append_job(spark, "ingest_user_profiles", load, USER_COLUMNS)
     extra = N.passthrough_fields(N.user_profiles(L.good(landing.filter(endpoint_is("v1_user_")))))
-    S.write_append(extra, f"{scratch_dir(spark, 'ingest_user_profiles')}/profile_extra_fields")
-    return out
+    extra = extra.groupBy("response_id").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("extra_fields"))
+    load = replace(load, table=load.table.join(extra, "response_id", "left"))
+    return _append_job(spark, "ingest_user_profiles", load, [*USER_COLUMNS, "extra_fields"]).select(*USER_COLUMNS)
 
 
 def ingest_legacy_crimes(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,10 +155,10 @@ def ingest_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run: every kind loaded from the same landing, plus a per-endpoint audit."""
     work = scratch_dir(spark, "ingest_all_endpoints")
     # classify the landing once; every loader and the audit reuse the staged copy
-    landing = _stage(L.responses(_landing(spark, folder)).drop("body", "doc"))
+    landing = checkpointed(L.responses(_landing(spark, folder)).drop("body", "doc"))
     loads = {
-        "crime_slots": I.crime_snapshot(landing, read_table(spark, folder, "crime_slots"), _stage),
-        "faction_members": I.member_snapshot(landing, read_table(spark, folder, "faction_members"), _stage),
+        "crime_slots": I.crime_snapshot(landing, read_table(spark, folder, "crime_slots"), checkpointed),
+        "faction_members": I.member_snapshot(landing, read_table(spark, folder, "faction_members"), checkpointed),
         "item_catalog": I.item_catalog(landing, read_table(spark, folder, "item_catalog")),
         "faction_profiles": I.faction_profile_history(landing, read_table(spark, folder, "faction_profiles")),
         "faction_funds": I.faction_funds_history(landing, read_table(spark, folder, "faction_funds")),
@@ -155,6 +169,4 @@ def ingest_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     for name, load in loads.items():
         _side_tables(load, work)
         S.write_replace(load.table, f"{work}/{name}", refuse_empty=True)
-    report = I.run_report(landing, list(loads.values())).withColumn("run_at", F.current_timestamp())
-    S.write_append(report, f"{work}/load_audit")
-    return spark.read.parquet(f"{work}/load_audit").drop("run_at")
+    return _audit(spark, "ingest_all_endpoints", I.run_report(landing, list(loads.values())))

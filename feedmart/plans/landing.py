@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.operators import normalize as N
+from feedmart.operators import sinks as S
+from feedmart.session import scratch_dir
 from feedmart.sources import landing as L
 from feedmart.sources import paging as P
 from feedmart.tables import read_table
@@ -23,7 +26,12 @@ def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_errors(spark: SparkSession, folder: str) -> DataFrame:
-    return L.split_errors(_landing(spark, folder))
+    """Outcome of every response; those that are not usable also go to an error log in the work folder."""
+    work = scratch_dir(spark, "split_errors")
+    S.write_append(L.response_log(_landing(spark, folder)), f"{work}/responses")
+    log = spark.read.parquet(f"{work}/responses")
+    S.write_append(log.filter(F.col("outcome") != "ok"), f"{work}/error_log")
+    return log.select("response_id", "endpoint", "outcome", "error_code", "error_message")
 
 
 def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +39,17 @@ def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_by_endpoint(spark: SparkSession, folder: str) -> DataFrame:
-    return L.route_by_endpoint(_landing(spark, folder))
+    """The route of every endpoint; responses go to one partition for each kind in the work folder.
+
+    Endpoints without a kind are listed in the `unroutable` table beside it.
+    """
+    work = scratch_dir(spark, "route_by_endpoint")
+    landing = _landing(spark, folder)
+    L.with_kind(landing).write.partitionBy("kind").parquet(f"{work}/responses")
+    S.write_append(L.route_by_endpoint(landing), f"{work}/routes")
+    routes = spark.read.parquet(f"{work}/routes")
+    S.write_append(routes.filter(F.col("kind").isNull()), f"{work}/unroutable")
+    return routes
 
 
 def poll_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.operators import analytics as A
 from feedmart.operators import reports as R
+from feedmart.operators import sinks as S
+from feedmart.session import scratch_dir
 from feedmart.tables import read_table
 
 
@@ -109,7 +112,12 @@ def approx_crimes_per_item(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return A.history_dedup(_profiles(spark, folder))
+    """The cleaned profile history, rewritten by poll date in the work folder and read back in order."""
+    root = f"{scratch_dir(spark, 'history_dedup')}/faction_profiles"
+    profiles = _profiles(spark, folder)
+    dated = profiles.distinct().withColumn("poll_date", F.to_date("server_timestamp"))
+    S.write_replace(dated, root, ["poll_date"], refuse_empty=False)
+    return A.history_dedup(S.read_current(spark, root, dated.schema).select(*profiles.columns))
 
 
 def latest_faction_profile(spark: SparkSession, folder: str) -> DataFrame:

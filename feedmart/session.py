@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC for calendar days, last-wins for repeated JSON keys (as the
 # API client's JSON decoder does), and adaptive execution for join strategy and skew.
@@ -66,6 +66,14 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(str(archive))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder, so that later steps reuse them."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -143,15 +143,11 @@ def split_errors(landing: DataFrame) -> DataFrame:
     return responses(landing).select("response_id", "endpoint", "outcome", "error_code", "error_message")
 
 
-def error_log(landing: DataFrame) -> DataFrame:
-    """Responses that are not usable, with their masked URL, for an error log table."""
-    return (
-        responses(landing)
-        .filter(F.col("outcome") != "ok")
-        .select(
-            "response_id", "endpoint", "poll_id", "fetched_at", "outcome", "error_code", "error_message",
-            redact_secrets(F.col("url")).alias("url_masked"),
-        )
+def response_log(landing: DataFrame) -> DataFrame:
+    """`split_errors` with each response's poll, fetch time and masked URL, for a log table."""
+    return responses(landing).select(
+        "response_id", "endpoint", "poll_id", "fetched_at", "outcome", "error_code", "error_message",
+        redact_secrets(F.col("url")).alias("url_masked"),
     )
 
 
@@ -175,6 +171,7 @@ def route_by_endpoint(landing: DataFrame) -> DataFrame:
 
 
 def with_kind(landing: DataFrame) -> DataFrame:
+    """The landing with each response's transform kind (NULL when its endpoint has none)."""
     return landing.withColumn("kind", route_kind(F.col("endpoint")))
 
 

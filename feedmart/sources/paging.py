@@ -43,14 +43,16 @@ def one_per_slot(landing: DataFrame, slot: str) -> DataFrame:
 
 
 def page_records(rows: DataFrame) -> DataFrame:
-    """Explode array records of each response's payload into (response_id, pos, rec)."""
+    """Explode the records of each response's payload into (pos, key, rec).
+
+    Records come as an array, or as an object keyed by id, whose members count in key order.
+    """
     kind = route_kind(F.col("endpoint"))
     out = []
     for k, key in PAGED_KEYS.items():
-        arr = F.try_variant_get(F.col("payload"), f"$.{key}", "array<variant>")
-        out.append(F.when(kind == k, arr))
-    arr = F.coalesce(*out)
-    return rows.select("*", F.posexplode(arr).alias("pos", "rec"))
+        out.append(F.when(kind == k, V.records("payload", key)))
+    exploded = rows.select("*", F.posexplode(F.coalesce(*out)).alias("pos", "_r"))
+    return exploded.select(*rows.columns, "pos", F.col("_r.key").alias("key"), F.col("_r.rec").alias("rec"))
 
 
 def page_walk(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -84,14 +86,19 @@ def page_walk(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
 
 
 def merge_pages(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """One row per record of the pages each paged poll's walk uses, in page order."""
+    """One row per record of the pages each paged poll's walk uses, in page order.
+
+    Array records all count, repeats included; of records keyed by id, the latest page's is kept.
+    """
     walk = page_walk(landing, max_pages).filter("used").select("response_id", "complete")
     pages = one_per_slot(landing, "page_no")
-    recs = page_records(pages.join(walk, "response_id"))
-    return recs.select(
+    recs = page_records(pages.join(walk, "response_id")).select(
         "poll_id", "endpoint", "page_no", F.col("pos").cast("int").alias("pos"),
-        strict_integer_id(V.vget("rec", "$.id")).alias("record_id"), "complete",
+        strict_integer_id(V.vget("rec", "$.id")).alias("record_id"), "complete", "key",
     )
+    # array records have no key: each is a group of its own, so none is replaced or piled up
+    same_key = Window.partitionBy("poll_id", "key", *[F.when(F.col("key").isNull(), F.col(c)) for c in ("page_no", "pos")])
+    return recs.withColumn("_last", F.max("page_no").over(same_key)).filter("page_no = _last").drop("_last", "key")
 
 
 def _window_rows(landing: DataFrame) -> DataFrame:

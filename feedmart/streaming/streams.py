@@ -5,8 +5,8 @@ keeps its progress in a checkpoint folder and is safe to stop and restart:
 
 * history streams use `foreachBatch` and append only response ids the target table does not hold
   yet (the table is its own ledger), so a replayed micro-batch adds nothing;
-* the crimes snapshot stages crimes responses once per response id, then recomputes the snapshot
-  from polls at least as new as the ones shown, so pages of a poll may straddle batches;
+* the crimes snapshot stages crimes responses once per response id, then decides the teams of the
+  batch anew from their staged responses, so pages of a poll may straddle batches;
 * finished crimes are de-duplicated on (team, crime id) in the streaming state store and written
   by the file sink, whose own log makes the output exactly-once.
 """
@@ -20,6 +20,7 @@ from feedmart.functions.text import endpoint_is, team_id
 from feedmart.operators import ingest as I
 from feedmart.operators import normalize as N
 from feedmart.operators import sinks as S
+from feedmart.session import checkpointed
 from feedmart.sources import landing as L
 from feedmart.tables import LANDING_SCHEMA, column_names, schema_of
 
@@ -70,41 +71,32 @@ def stream_history(spark: SparkSession, source: str, target: str, checkpoint: st
 def stream_crime_snapshot(spark: SparkSession, source: str, initial: DataFrame, target: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, once: bool = True, interval: str | None = None,
                    file_glob: str | None = None):
-    """Keep the crimes table at each team's newest complete poll as responses stream in."""
-    staging = f"{target}_staging"
-    shown_path = f"{target}_shown"
+    """Keep the crimes table at each team's newest complete poll as responses stream in.
+
+    A team is decided anew from all its staged responses whenever a batch brings one of them, so a
+    poll that proves bad with a late page gives way to the poll before it, or to the team's rows in
+    `initial`.  Rejected records and bad responses are logged once per response.
+    """
+    staging, seed = f"{target}_staging", f"{target}_seed"
     cols = column_names("crime_slots")
+    if S.current_version(spark, seed) is None:
+        S.write_replace(initial.select(*cols), seed, refuse_empty=False)
     if S.current_version(spark, target) is None:
-        S.write_replace(initial.select(*cols), target, ["faction_id"], refuse_empty=False)
+        S.write_replace(S.read_current(spark, seed, schema_of("crime_slots")), target, ["faction_id"], refuse_empty=False)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        crimes = df.filter(endpoint_is("v2_faction_", "_crimes"))
-        S.append_once(crimes, staging, "response_id")
-        if not S._exists(spark, staging):
-            return
-        staged = spark.read.schema(LANDING_SCHEMA).parquet(staging)
-        polls = staged.groupBy("poll_id").agg(
-            F.min("fetched_at").alias("poll_ts"), F.min(team_id(F.col("endpoint"))).alias("faction_id")
-        )
-        if S.current_version(spark, shown_path) is not None:
-            shown = S.read_current(spark, shown_path)
-            newer = polls.join(shown.withColumnRenamed("poll_id", "s_poll").withColumnRenamed("poll_ts", "s_ts"), "faction_id", "left")
-            newer = newer.filter(
-                F.col("s_ts").isNull() | (F.struct("poll_ts", "poll_id") >= F.struct("s_ts", "s_poll"))
-            ).select("poll_id")
-            staged = staged.join(newer, "poll_id", "left_semi")
-        current = S.read_current(spark, target, schema_of("crime_slots"))
-        load = I.crime_snapshot(staged, current)
-        chosen = load.added.select("faction_id", "response_id").join(
-            staged.select("response_id", "poll_id"), "response_id"
-        ).join(polls.select("poll_id", "poll_ts"), "poll_id").select("faction_id", "poll_id", "poll_ts").distinct()
-        if chosen.isEmpty():
+        crimes = df.filter(endpoint_is("v2_faction_", "_crimes")).withColumn("faction_id", team_id(F.col("endpoint")))
+        teams = crimes.select("faction_id").distinct()
+        if teams.isEmpty():
             return
+        S.append_once(crimes, staging, "response_id", ["faction_id"])
+        staged = spark.read.schema(crimes.schema).parquet(staging).join(teams, "faction_id", "left_semi")
+        shown = S.read_current(spark, target, schema_of("crime_slots")).join(teams, "faction_id", "left_anti")
+        start = S.read_current(spark, seed, schema_of("crime_slots")).join(teams, "faction_id", "left_semi")
+        load = I.crime_snapshot(staged.drop("faction_id"), shown.select(*cols).unionByName(start.select(*cols)), checkpointed)
         S.write_replace(load.table, target, ["faction_id"], refuse_empty=False)
-        prev = S.read_current(spark, shown_path) if S.current_version(spark, shown_path) else chosen.filter(F.lit(False))
-        merged = prev.join(chosen.select("faction_id"), "faction_id", "left_anti").unionByName(chosen)
-        S.write_replace(merged, shown_path, refuse_empty=False)
-        S.write_append(load.rejected, f"{target}_quarantine")
+        S.append_once(load.rejected, f"{target}_quarantine", "response_id")
+        S.append_once(load.errors, f"{target}_error_log", "response_id")
 
     return _run(landing_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(batch), checkpoint, once, interval)
 
