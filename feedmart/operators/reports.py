@@ -25,26 +25,19 @@ DIFFICULTIES = list(range(1, 11))
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], right_cols: list[str]) -> DataFrame:
-    """`left LEFT JOIN right` on pairs of (left key, right key), keeping NULL-keyed rows out of the shuffle.
+    """`left LEFT JOIN right` on pairs of (left key, right key), spreading rows with a NULL key.
 
-    Rows with a NULL key cannot match, so they are unioned back with NULL right columns instead
-    of hashing into a single partition.  `right_cols` are the right-side columns to add (their
-    names must not clash with the left side).
+    Rows with a NULL key match nothing, yet would all hash into one partition.  They join by a
+    number made from the whole row instead, and the second condition keeps that number from
+    matching.  `right_cols` are the right-side columns to add (their names must not clash with the
+    left side).
     """
-    null_key = F.lit(False)
-    for lk, _ in on:
-        null_key = null_key | F.col(lk).isNull()
+    spread = F.xxhash64(*left.columns)
     r = right.select(*[F.col(rk).alias(f"_rk{i}") for i, (_, rk) in enumerate(on)], *right_cols)
-    cond = None
-    keyed = left.filter(~null_key)
+    cond = F.lit(True)
     for i, (lk, _) in enumerate(on):
-        c = keyed[lk] == r[f"_rk{i}"]
-        cond = c if cond is None else cond & c
-    joined = keyed.join(r, cond, "left").drop(*[f"_rk{i}" for i in range(len(on))])
-    rest = left.filter(null_key)
-    for c in right_cols:
-        rest = rest.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return joined.unionByName(rest)
+        cond = cond & (F.coalesce(left[lk], spread) == r[f"_rk{i}"]) & left[lk].isNotNull()
+    return left.join(r, cond, "left").drop(*[f"_rk{i}" for i in range(len(on))])
 
 
 # ----------------------------------------------------------------------------------------------

@@ -24,6 +24,10 @@ META_COLUMNS = ["response_id", "endpoint", "poll_id", "fetched_at", "page_no", "
 COPY_KEY = ["response_id", "endpoint", "poll_id", "fetched_at", "page_no", "window_no"]
 
 
+# Bodies up to this size always fit the JSON parser's limits.
+PARSED_BYTES = 64 * 1024 * 1024
+
+
 def distinct_responses(landing: DataFrame) -> DataFrame:
     """One row per response_id (copies of a response are identical rows).
 
@@ -66,8 +70,10 @@ def body_kind(body: Column, doc: Column) -> Column:
 
 
 def outcome(body: Column, doc: Column) -> Column:
-    """'malformed', 'empty', 'error' or 'ok' for one response.
+    """'malformed', 'empty', 'error' or 'ok' for one response, or 'too_large'.
 
+    The parser gives nothing for bodies past its size limit, valid or not; a long body without a
+    document is therefore called 'too_large', which loads treat as a failed response.
     Empty means blank, or JSON null, false, 0, '', {} or [].  The whole-body tests read the body
     text (its first character, or an empty-container pattern) rather than the parsed document.
     """
@@ -83,6 +89,7 @@ def outcome(body: Column, doc: Column) -> Column:
     )
     return (
         F.when(blank, "empty")
+        .when(doc.isNull() & (F.octet_length(body) > PARSED_BYTES), "too_large")
         .when(doc.isNull(), "malformed")
         .when(F.coalesce(falsy, F.lit(False)), "empty")
         .when((kind == "object") & V.vget(doc, "$.error").isNotNull(), "error")
@@ -123,6 +130,17 @@ def responses(landing: DataFrame) -> DataFrame:
     return classify(parse(distinct_responses(landing)))
 
 
+def response_facts(landing: DataFrame, *facts) -> DataFrame:
+    """The id of each distinct response with some short facts about it.
+
+    Copies of a response give the same facts, so they are dropped after the bodies have been read:
+    only the facts are shuffled, never the bodies.
+    """
+    if {"outcome", "payload"} <= set(landing.columns):
+        return landing.select("response_id", *facts)
+    return classify(parse(landing)).select("response_id", *facts).distinct()
+
+
 def good(landing: DataFrame) -> DataFrame:
     """Usable responses only, with their payload."""
     return responses(landing).filter(F.col("outcome") == "ok")
@@ -130,9 +148,9 @@ def good(landing: DataFrame) -> DataFrame:
 
 def scan_responses(landing: DataFrame) -> DataFrame:
     """Metadata of each distinct response, the JSON type of its body and its length in characters."""
-    parsed = parse(distinct_responses(landing))
-    return parsed.select(
-        *META_COLUMNS,
+    return response_facts(
+        landing,
+        *META_COLUMNS[1:],
         body_kind(F.col("body"), F.col("doc")).alias("json_kind"),
         F.char_length("body").cast("bigint").alias("body_chars"),
     )
@@ -140,20 +158,21 @@ def scan_responses(landing: DataFrame) -> DataFrame:
 
 def split_errors(landing: DataFrame) -> DataFrame:
     """Outcome of each distinct response, with the API's error code and message for errors."""
-    return responses(landing).select("response_id", "endpoint", "outcome", "error_code", "error_message")
+    return response_facts(landing, "endpoint", "outcome", "error_code", "error_message")
 
 
 def response_log(landing: DataFrame) -> DataFrame:
     """`split_errors` with each response's poll, fetch time and masked URL, for a log table."""
-    return responses(landing).select(
-        "response_id", "endpoint", "poll_id", "fetched_at", "outcome", "error_code", "error_message",
+    return response_facts(
+        landing, "endpoint", "poll_id", "fetched_at", "outcome", "error_code", "error_message",
         redact_secrets(F.col("url")).alias("url_masked"),
     )
 
 
 def unwrap_envelope(landing: DataFrame) -> DataFrame:
     """For each usable response: whether a 'data' wrapper was used and the payload's keys."""
-    return good(landing).select("response_id", "wrapped", V.object_keys("payload").alias("payload_keys"))
+    facts = response_facts(landing, "outcome", "wrapped", V.object_keys("payload").alias("payload_keys"))
+    return facts.filter(F.col("outcome") == "ok").drop("outcome")
 
 
 def route_by_endpoint(landing: DataFrame) -> DataFrame:
@@ -177,7 +196,7 @@ def with_kind(landing: DataFrame) -> DataFrame:
 
 def poll_times(landing: DataFrame) -> DataFrame:
     """One row per poll: its smallest endpoint, earliest fetch time, responses and good responses."""
-    classified = responses(landing)
+    classified = response_facts(landing, "endpoint", "poll_id", "fetched_at", "outcome")
     return classified.groupBy("poll_id").agg(
         F.min("endpoint").alias("endpoint"),
         F.min("fetched_at").alias("server_timestamp"),

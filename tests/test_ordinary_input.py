@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import variant as V
 from feedmart.operators import sinks
+from feedmart.operators import reports
 from feedmart.operators.children import normalize_children
 from feedmart.plans import streams
+from feedmart.sources import landing as L
 from feedmart.tables import read_table
 
 
@@ -37,3 +39,17 @@ def test_unusual_field_names(spark):
     row = tables["t"].first().asDict()
     assert (row["co-leader_id"], row["VOIDED"], row["nothing"], row["in_a b"]) == (5, "x", None, 1)
     assert tables["t_list"].first()["OBJECT"] == 2
+
+
+def test_a_body_past_the_parsers_limit_is_not_called_malformed(spark):
+    text = F.concat(F.lit('"'), F.repeat(F.lit("x"), F.col("n").cast("int")), F.lit('"'))
+    bodies = spark.createDataFrame([(9,), (130 * 1024 * 1024,)], "n long").select(text.alias("body"))
+    got = L.parse(bodies).select(L.outcome(F.col("body"), F.col("doc")).alias("outcome")).collect()
+    assert sorted(r.outcome for r in got) == ["ok", "too_large"]
+
+
+def test_rows_without_a_key_keep_their_place_in_a_lookup(spark):
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (None, "b"), (3, "c")], "k long, v string")
+    right = spark.createDataFrame([(1, "one"), (None, "none")], "id long, name string")
+    got = reports.left_join_nonnull(left, right, [("k", "id")], ["name"]).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "a", "one"), (3, "c", None), (None, "b", None), (None, "b", None)]

@@ -3,6 +3,8 @@
 import pytest
 
 from feedmart.plans import landing, reports
+from feedmart.sources import landing as sources
+from feedmart.tables import read_table
 
 JOBS = [reports.crime_earnings, reports.crime_roster, reports.member_readiness, reports.item_requirements,
         reports.crime_overview, reports.open_slots, landing.flatten_crimes, landing.backfill_windows]
@@ -30,3 +32,11 @@ def test_earnings_filter_pushed_and_columns_pruned(spark, sf001):
     assert "ReadSchema: struct<faction_id:bigint,id:bigint,name:string,status:string,rewards_money:bigint," in text
     # the per-team top 100 is cut map-side, before the shuffle, as well as after it
     assert text.count("WindowGroupLimit (") >= 2
+
+
+@pytest.mark.parametrize("view", [sources.split_errors, sources.scan_responses, sources.unwrap_envelope, sources.poll_times],
+                         ids=lambda v: v.__name__)
+def test_copies_are_dropped_without_shuffling_bodies(spark, sf001, view):
+    text = formatted(spark, view(read_table(spark, sf001, "api_responses")))
+    shuffles = [part for part in text.split("\n\n") if ") Exchange" in part]
+    assert shuffles and not any("body#" in part or "doc#" in part for part in shuffles)
