@@ -127,3 +127,60 @@ def quality_alerts(tables: dict[str, DataFrame], landing: DataFrame) -> DataFram
     for name, df in tables.items():
         out = out.unionByName(null_alerts(name, df)).unionByName(duplicate_alerts(name, df))
     return out
+
+
+# (table, column, table referred to); a member must be on the roster of the same team
+REFERENCES = [
+    ("crime_slots", "faction_id", "faction_profiles"),
+    ("faction_members", "faction_id", "faction_profiles"),
+    ("faction_funds", "faction_id", "faction_profiles"),
+    ("crime_slots", "slots_user_id", "faction_members"),
+    ("crime_slots", "rewards_payout_paid_by", "faction_members"),
+    ("faction_profiles", "leader_id", "faction_members"),
+    ("faction_profiles", "co_leader_id", "faction_members"),
+    ("crime_slots", "slots_item_requirement_id", "item_catalog"),
+    ("crime_slots", "rewards_items_id", "item_catalog"),
+]
+
+
+def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per reference between the tables: rows and distinct ids that point to something missing.
+
+    References are counted per id before they meet the targets, so a busy team or item joins as
+    one row.  NULL and 0 refer to nothing.
+    """
+    c = F.col
+    names = ["source_table", "source_column", "target_table"]
+
+    def team_of(table: str, target: str):
+        # ids of teams and items are the same for everyone, so team 0 stands for all
+        return F.lit(0).cast("bigint") if target != "faction_members" else c("id" if table == "faction_profiles" else "faction_id")
+
+    counted = None
+    for table in dict.fromkeys(t for t, _, _ in REFERENCES):
+        refs = F.array(*[
+            F.struct(F.lit(table).alias(names[0]), F.lit(column).alias(names[1]), F.lit(target).alias(names[2]),
+                     team_of(table, target).alias("team"), c(column).alias("ref"))
+            for t, column, target in REFERENCES if t == table
+        ])
+        some = tables[table].select(F.inline(refs)).filter(c("ref") != 0).groupBy(*names, "team", "ref").agg(F.count("ref").alias("n"))
+        counted = some if counted is None else counted.unionByName(some)
+    targets = None
+    for target in dict.fromkeys(t for _, _, t in REFERENCES):
+        team = c("faction_id") if target == "faction_members" else F.lit(0).cast("bigint")
+        ids = tables[target].select(F.lit(target).alias("target_table"), team.alias("team"), c("id").alias("ref")).distinct()
+        targets = ids if targets is None else targets.unionByName(ids)
+    found = counted.join(targets.withColumn("found", F.lit(True)), ["target_table", "team", "ref"], "left")
+    orphan = c("found").isNull()
+    sums = found.groupBy(*names).agg(
+        F.sum("n").alias("checked"), F.sum(F.when(orphan, c("n"))).alias("orphans"),
+        F.count_distinct(F.when(orphan, c("ref"))).alias("ids"),
+    )
+    every = counted.sparkSession.createDataFrame(REFERENCES, ", ".join(f"{n} string" for n in names))
+    return every.join(sums, names, "left").select(
+        *names,
+        F.coalesce("checked", F.lit(0)).alias("rows_checked"),
+        F.coalesce("orphans", F.lit(0)).alias("orphan_rows"),
+        F.coalesce("ids", F.lit(0)).alias("orphan_ids"),
+        (F.lit(100.0) * F.coalesce("orphans", F.lit(0)) / c("checked")).alias("orphan_pct"),
+    )

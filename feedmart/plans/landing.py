@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.operators import archive
 from feedmart.operators import normalize as N
 from feedmart.operators import sinks as S
-from feedmart.session import scratch_dir
+from feedmart.operators import timelines
+from feedmart.session import checkpointed, scratch_dir
 from feedmart.sources import landing as L
 from feedmart.sources import paging as P
 from feedmart.tables import read_table
@@ -115,3 +117,26 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
 def member_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Position and status changes of each member between consecutive landed roster polls."""
     return N.member_status_changes(L.good(_landing(spark, folder)))
+
+
+def membership_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stay of a member in a team, rebuilt from all landed rosters."""
+    return timelines.membership_periods(checkpointed(timelines.roster_sightings(_landing(spark, folder))))
+
+
+def crime_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """When each crime appeared, filled up and finished over all landed polls, and who dropped out."""
+    return timelines.crime_lifecycle(_landing(spark, folder))
+
+
+def archive_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the polls worth keeping to an archive, check that it reads back whole, and list them."""
+    work = scratch_dir(spark, "archive_landing")
+    landing = _landing(spark, folder)
+    S.write_append(archive.polls_to_keep(landing), f"{work}/polls")
+    kept = spark.read.parquet(f"{work}/polls")
+    S.write_append(archive.archived_responses(landing, kept), f"{work}/responses")
+    short = archive.missing_responses(spark.read.schema(landing.schema).parquet(f"{work}/responses"), kept).count()
+    if short:
+        raise S.CheckFailed(f"the archive at {work} lacks responses of {short} polls")
+    return kept

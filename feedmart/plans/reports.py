@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import analytics as A
+from feedmart.operators import finance, forecast, quality, staffing
 from feedmart.operators import reports as R
 from feedmart.operators import sinks as S
 from feedmart.session import scratch_dir
@@ -144,3 +145,29 @@ def team_payout_shares(spark: SparkSession, folder: str) -> DataFrame:
 def item_reward_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per team and month: reward items received by successful crimes and their market value."""
     return A.item_reward_value(_crimes(spark, folder), _items(spark, folder))
+
+
+def treasury_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Money change between consecutive treasury polls against the crime income paid in between."""
+    return finance.treasury_reconciliation(_funds(spark, folder), _crimes(spark, folder))
+
+
+def crime_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Average income of executed crimes less the items they used up."""
+    return finance.crime_profitability(_crimes(spark, folder), _items(spark, folder))
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """References between the warehouse tables whose team, member or item is missing."""
+    tables = {t for reference in quality.REFERENCES for t in (reference[0], reference[2])}
+    return quality.check_relationships({t: read_table(spark, folder, t) for t in tables})
+
+
+def staff_open_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """A free member for each vacant crime slot, as far as they go."""
+    return staffing.staff_open_slots(_crimes(spark, folder), _members(spark, folder))
+
+
+def predict_crime_success(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each open crime, and each of the latest finished ones, is to succeed."""
+    return forecast.predict_crime_success(_crimes(spark, folder))
