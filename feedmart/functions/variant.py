@@ -150,7 +150,7 @@ def is_numeric_text(v: str | Column) -> Column:
 
 
 def truthy(v: str | Column) -> Column:
-    """JSON truthiness as the loader's `bool(value)`: null, false, 0, '', {} and [] are false.
+    """JSON truthiness as of Python's `bool(value)`: null, false, 0, '', {} and [] are false.
 
     So the text 'false' is true.  NULL when the value is absent.
     """

@@ -3,7 +3,7 @@
 Every function takes *good* responses (see `sources.landing.good`: one row per response with a
 Variant `payload`) and returns typed rows.  A record is exploded with `inline`/`posexplode`, its
 fields are read with `try_variant_get` and coerced by `functions.variant`; nested paths become
-`_`-joined column names.  Records the loader would reject are not dropped silently: the
+`_`-joined column names.  Records that a load rejects are not dropped silently: the
 `*_rejects` functions return them with a reason, so accepted plus rejected equals the input.
 """
 
@@ -254,7 +254,7 @@ MEMBER_PATHS = {
 def member_rows(records: DataFrame, null_as_text: bool = False) -> DataFrame:
     """Accepted member records to one flat row each.
 
-    With `null_as_text`, an explicit null text reads 'None' as the original loader stored it.
+    With `null_as_text`, an explicit null text reads 'None', as in tables of older loads.
     """
     acc = records.filter(F.col("reason").isNull())
     raw = {f"m_{k}": V.vget("rec", p) for k, p in MEMBER_PATHS.items()}

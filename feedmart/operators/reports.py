@@ -63,8 +63,8 @@ def paid_successful(crimes: DataFrame) -> DataFrame:
 def crime_earnings(crimes: DataFrame, per_crime: bool = False, limit: int = 100) -> DataFrame:
     """Per team, payout date and crime: money, team share and participant share, as digit text.
 
-    By default money counts once per flattened (slot x reward item) row, as the original report
-    does; `per_crime=True` counts each crime once.  Keeps the first `limit` groups per team by
+    By default money counts once per flattened (slot x reward item) row;
+    `per_crime=True` counts each crime once.  Keeps the first `limit` groups per team by
     payout date, then crime id.
     """
     rows = paid_successful(crimes).select(
@@ -251,7 +251,7 @@ def item_requirements(crimes: DataFrame, items: DataFrame) -> DataFrame:
 def crime_overview(crimes: DataFrame) -> DataFrame:
     """Per team and crime name: weighted typical rewards, planning days and pay per position.
 
-    The original report joins each crime's rows to its un-deduplicated reward rows, which weights
+    The figures are those of joining each crime's rows to its un-deduplicated reward rows, which weights
     crime i by n_i * max(r_i, 1) (n_i rows, r_i rows with a reward).  The weights reproduce that
     join's figures without materialising it.
     """

@@ -1,4 +1,4 @@
--- Brute-force model of the original report: each crime's rows joined to its own reward rows.
+-- Each crime's rows joined to its own reward rows, as plainly as it can be said.
 WITH r AS (
   SELECT faction_id, name, id, difficulty, rewards_respect, rewards_money, planning_at, ready_at FROM crime_slots
 ), mx AS (

@@ -61,7 +61,7 @@ def test_readiness_recommendation(spark):
     assert out[7].ocs_7d == 2 and out[7].d5 == 70
 
 
-def test_overview_weights_match_the_original_join(spark):
+def test_overview_weights_match_the_plain_join(spark):
     rows = [crime_row(id=1, rewards_money=100) for _ in range(2)] + [crime_row(id=2, rewards_money=200) for _ in range(3)]
     r = R.crime_overview(frame(spark, rows)).first()
     assert (r.avg_reward, r.positions, r.pay_per_position) == (169.0, 3, 56.0)
