@@ -1,9 +1,8 @@
 """Multi-response polls: following next-page links and walking 7-day backfill windows.
 
 The API client walks pages and windows one request at a time.  Here the responses are already
-landed, so each walk is decided in set form: a small per-page (or per-window) metadata frame is
-ranked with window functions over its poll, and the decision is joined back to the records on
-`response_id`.  Bodies never move to one task; only page metadata is grouped by poll.
+landed, so each walk is decided in set form: every body is reduced to short facts where it is read,
+and these facts are ranked with window functions over their poll.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import variant as V
 from feedmart.functions.text import route_kind
+from feedmart.session import checkpointed
 from feedmart.sources.landing import classify, parse
 
 # Array key holding the records of each paged kind.
@@ -29,50 +29,52 @@ def strict_integer_id(v) -> "F.Column":
     return F.when(V.is_integer(v), V.as_long(v, text=None))
 
 
-def one_per_slot(landing: DataFrame, slot: str) -> DataFrame:
-    """Classified responses, one per (poll, page or window): the one with the smallest response_id.
+def one_per_slot(responses: DataFrame, slot: str) -> DataFrame:
+    """One row per (poll, page or window): the response with the smallest response_id.
 
-    One aggregate both drops re-delivered copies and picks the response for each slot, so the
-    bodies cross a single shuffle; the partial aggregate keeps one row per slot per map task.
+    One aggregate both drops re-delivered copies and picks the response for each slot; the partial
+    aggregate keeps one row per slot per map task.
     """
-    cols = landing.columns
-    picked = landing.filter(F.col(slot).isNotNull()).groupBy("poll_id", slot).agg(
+    cols = responses.columns
+    picked = responses.filter(F.col(slot).isNotNull()).groupBy("poll_id", slot).agg(
         F.min_by(F.struct(*cols), F.col("response_id")).alias("_r")
     )
-    return classify(parse(picked.select([F.col(f"_r.{c}").alias(c) for c in cols])))
+    return picked.select([F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def page_records(rows: DataFrame) -> DataFrame:
-    """Explode the records of each response's payload into (pos, key, rec).
+def page_facts(landing: DataFrame) -> DataFrame:
+    """What a walk needs to know of each page: whether it is good, its next link, and its records' ids.
 
-    Records come as an array, or as an object keyed by id, whose members count in key order.
+    Bodies are parsed where they are read; only these short facts are shuffled.  `records` holds
+    (pos, key, record_id) of each record.  Records come as an array, or as an object keyed by id,
+    whose members count in key order.
     """
+    link = F.coalesce(
+        V.as_string_only(V.vget("payload", "$._metadata.next")),
+        V.as_string_only(V.vget("doc", "$._metadata.next")),
+    )
     kind = route_kind(F.col("endpoint"))
-    out = []
-    for k, key in PAGED_KEYS.items():
-        out.append(F.when(kind == k, V.records("payload", key)))
-    exploded = rows.select("*", F.posexplode(F.coalesce(*out)).alias("pos", "_r"))
-    return exploded.select(*rows.columns, "pos", F.col("_r.key").alias("key"), F.col("_r.rec").alias("rec"))
+    listed = F.coalesce(*[F.when(kind == k, V.records("payload", key)) for k, key in PAGED_KEYS.items()])
+    brief = F.transform(listed, lambda r, i: F.struct(
+        i.cast("int").alias("pos"), r["key"].alias("key"), strict_integer_id(V.vget(r["rec"], "$.id")).alias("record_id"),
+    ))
+    good = F.col("outcome") == "ok"
+    facts = classify(parse(landing.filter(F.col("page_no").isNotNull()))).select(
+        "response_id", "poll_id", "endpoint", "page_no", good.alias("good"),
+        (good & F.coalesce(F.length(link) > 0, F.lit(False))).alias("leads_on"), brief.alias("records"),
+    )
+    return one_per_slot(facts, "page_no")
 
 
-def page_walk(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """Per page of each paged poll: whether the walk uses it, and whether that walk completed.
+def page_walk(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """`page_facts` with whether the walk uses each page, and whether that walk completed.
 
     Page k+1 is used only when pages 1..k are all present and good, each with a non-empty
     `_metadata.next` link (in the payload or the body), and k < max_pages.
     """
-    pages = one_per_slot(landing, "page_no")
-    nxt = F.coalesce(
-        V.as_string_only(V.vget("payload", "$._metadata.next")),
-        V.as_string_only(V.vget("doc", "$._metadata.next")),
-    )
-    good_page = F.col("outcome") == "ok"
-    link = good_page & F.coalesce(F.length(nxt) > 0, F.lit(False))
+    meta = pages.filter(F.col("page_no") >= 1)
     if max_pages is not None:
-        link = link & (F.col("page_no") < F.lit(max_pages))
-    meta = pages.select(
-        "response_id", "poll_id", "endpoint", "page_no", good_page.alias("good"), link.alias("leads_on"),
-    ).filter(F.col("page_no") >= 1)
+        meta = meta.withColumn("leads_on", F.col("leads_on") & (F.col("page_no") < F.lit(max_pages)))
     w = Window.partitionBy("poll_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     meta = meta.withColumn("_lead_before", F.coalesce(F.sum(F.col("leads_on").cast("int")).over(w), F.lit(0)))
     meta = meta.withColumn("used", F.col("good") & (F.col("_lead_before") == F.col("page_no") - 1))
@@ -90,30 +92,28 @@ def merge_pages(landing: DataFrame, max_pages: int | None = None) -> DataFrame:
 
     Array records all count, repeats included; of records keyed by id, the latest page's is kept.
     """
-    walk = page_walk(landing, max_pages).filter("used").select("response_id", "complete")
-    pages = one_per_slot(landing, "page_no")
-    recs = page_records(pages.join(walk, "response_id")).select(
-        "poll_id", "endpoint", "page_no", F.col("pos").cast("int").alias("pos"),
-        strict_integer_id(V.vget("rec", "$.id")).alias("record_id"), "complete", "key",
+    recs = page_walk(page_facts(landing), max_pages).filter("used").select(
+        "poll_id", "endpoint", "page_no", "complete", F.inline("records")
     )
     # array records have no key: each is a group of its own, so none is replaced or piled up
     same_key = Window.partitionBy("poll_id", "key", *[F.when(F.col("key").isNull(), F.col(c)) for c in ("page_no", "pos")])
-    return recs.withColumn("_last", F.max("page_no").over(same_key)).filter("page_no = _last").drop("_last", "key")
+    last = recs.withColumn("_last", F.max("page_no").over(same_key)).filter("page_no = _last")
+    return last.select("poll_id", "endpoint", "page_no", "pos", "record_id", "complete")
 
 
-def _window_rows(landing: DataFrame) -> DataFrame:
-    crimes = landing.filter(route_kind(F.col("endpoint")) == "crimes")
-    return one_per_slot(crimes, "window_no")
+def _in_windows(landing: DataFrame) -> DataFrame:
+    return landing.filter((route_kind(F.col("endpoint")) == "crimes") & F.col("window_no").isNotNull())
 
 
-def window_ids(rows: DataFrame) -> DataFrame:
-    """(poll_id, window_no, response_id, pos, id) for each crime record with an integer id."""
-    recs = rows.filter(F.col("outcome") == "ok").select(
-        "poll_id", "window_no", "response_id", F.inline(V.records("payload", "crimes"))
-    )
-    return recs.select(
-        "poll_id", "window_no", "response_id", "pos", integer_id(V.vget("rec", "$.id")).alias("id")
+def window_facts(landing: DataFrame) -> DataFrame:
+    """One short row per (poll, window): its outcome and the (pos, id) of its crime records."""
+    ids = F.transform(V.records("payload", "crimes"), lambda r: F.struct(
+        r["pos"].alias("pos"), integer_id(V.vget(r["rec"], "$.id")).alias("id"),
+    ))
+    facts = classify(parse(_in_windows(landing))).select(
+        "response_id", "poll_id", "endpoint", "window_no", "outcome", ids.alias("ids")
     )
+    return one_per_slot(facts, "window_no")
 
 
 def backfill_windows(landing: DataFrame) -> DataFrame:
@@ -122,20 +122,22 @@ def backfill_windows(landing: DataFrame) -> DataFrame:
 
 
 def _walks(landing: DataFrame):
-    rows = _window_rows(landing)
-    ids = window_ids(rows)
-    n_records = ids.groupBy("poll_id", "window_no").agg(F.count(F.lit(1)).alias("n_records"))
+    """The walks, and the (poll_id, window_no, pos, id) of every record in their windows.
+
+    Bodies are read once: the short facts are checkpointed, and all else is built from them.
+    """
+    rows = checkpointed(window_facts(landing))
+    ids = rows.select("poll_id", "window_no", F.inline("ids"))
     first = ids.filter(F.col("id").isNotNull()).groupBy("poll_id", "id").agg(F.min("window_no").alias("window_no"))
     n_new = first.groupBy("poll_id", "window_no").agg(F.count(F.lit(1)).alias("n_new"))
     meta = (
-        rows.select("poll_id", "endpoint", "window_no", "outcome")
+        rows.select("poll_id", "endpoint", "window_no", "outcome", F.size("ids").alias("n_records"))
         .filter(F.col("window_no") >= 1)
-        .join(n_records, ["poll_id", "window_no"], "left")
         .join(n_new, ["poll_id", "window_no"], "left")
     )
     reason = (
         F.when(F.col("outcome") != "ok", "error")
-        .when(F.coalesce(F.col("n_records"), F.lit(0)) == 0, "empty")
+        .when(F.coalesce(F.col("n_records"), F.lit(0)) <= 0, "empty")
         .when(F.coalesce(F.col("n_new"), F.lit(0)) == 0, "no_new_id")
     )
     w = Window.partitionBy("poll_id").orderBy("window_no")
@@ -157,12 +159,10 @@ def _walks(landing: DataFrame):
         F.col("s.reason").alias("stop_reason"),
         (~F.col("s.reason").isin("error", "missing")).alias("complete"),
     )
-    return walks, rows, ids
+    return walks, ids
 
 
-def dedup_by_id(landing: DataFrame) -> DataFrame:
-    """Each crime id once per walk: its newest (smallest) used window and last position there."""
-    walks, _, ids = _walks(landing)
+def _newest(walks: DataFrame, ids: DataFrame) -> DataFrame:
     used = ids.join(walks.select("poll_id", "windows_used"), "poll_id").filter(
         (F.col("window_no") <= F.col("windows_used")) & F.col("id").isNotNull()
     )
@@ -171,18 +171,21 @@ def dedup_by_id(landing: DataFrame) -> DataFrame:
     ).select("poll_id", "id", F.col("c.window_no").cast("int").alias("window_no"), F.col("c.pos").cast("int").alias("pos"))
 
 
+def dedup_by_id(landing: DataFrame) -> DataFrame:
+    """Each crime id once per walk: its newest (smallest) used window and last position there."""
+    return _newest(*_walks(landing))
+
+
 def used_window_records(landing: DataFrame):
     """Crime records chosen by each backfill walk, one per id, and the walks themselves.
 
     Returns (records, walks): records has poll_id, endpoint, fetched_at, response_id, window_no,
     pos and rec for the copy dedup_by_id keeps.
     """
-    walks, rows, ids = _walks(landing)
-    chosen = dedup_by_id(landing).withColumnRenamed("pos", "chosen_pos")
-    recs = rows.filter(F.col("outcome") == "ok").select(
-        "poll_id", "window_no", "response_id", "endpoint", "fetched_at", "payload",
-    )
-    exploded = recs.select(
+    walks, ids = _walks(landing)
+    chosen = _newest(walks, ids).withColumnRenamed("pos", "chosen_pos")
+    rows = classify(parse(one_per_slot(_in_windows(landing), "window_no")))
+    exploded = rows.filter(F.col("outcome") == "ok").select(
         "poll_id", "window_no", "response_id", "endpoint", "fetched_at",
         F.inline(V.records("payload", "crimes")),
     ).withColumn("id", integer_id(V.vget("rec", "$.id")))
