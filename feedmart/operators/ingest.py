@@ -219,9 +219,12 @@ def backfill_history(landing: DataFrame, current: DataFrame) -> tuple[Load, Data
     return Load(table, added, rejected, _errors(landing_walks)), walks
 
 
-def snapshot_changes(landing: DataFrame, current: DataFrame) -> DataFrame:
-    """What loading the newest crimes polls would change: crimes added, removed or changing status."""
-    load = crime_snapshot(landing, current)
+def snapshot_changes(landing: DataFrame, current: DataFrame, stage=_no_stage) -> DataFrame:
+    """What loading the newest crimes polls would change: crimes added, removed or changing status.
+
+    `stage` is that of `crime_snapshot`.
+    """
+    load = crime_snapshot(landing, current, stage)
     new = load.added.select("faction_id", "id", "status").distinct()
     teams = new.select("faction_id").distinct()
     old = current.join(teams, "faction_id", "left_semi").select("faction_id", "id", "status").distinct()

@@ -147,7 +147,7 @@ def backfill_crime_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return I.snapshot_changes(_landing(spark, folder), read_table(spark, folder, "crime_slots"))
+    return I.snapshot_changes(_landing(spark, folder), read_table(spark, folder, "crime_slots"), checkpointed)
 
 
 def market_price_daily(spark: SparkSession, folder: str) -> DataFrame:
