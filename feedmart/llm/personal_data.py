@@ -22,6 +22,11 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Characters of an account number by its country code.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 "
+    "HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 # Words near a span that make its kind more likely.
 CONTEXT = {
@@ -55,6 +60,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", last)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that their checksum confirms.
+
+    Capital words and numbers after an account look like more groups of it, so every group's end may be
+    the account's; the one that fits the country comes first, then the longest.
+    """
+    m = IBAN.search(text)
+    while m:
+        ends = [i for i, c in enumerate(m[0]) if c == " "] + [len(m[0])]
+        accounts = {m[0][:end].replace(" ", ""): end for end in ends}
+        usual = IBAN_LENGTHS.get(m[0][:2])
+        found = next((end for a, end in sorted(accounts.items(), key=lambda x: (len(x[0]) != usual, -len(x[0]))) if 15 <= len(a) <= 34 and mod97(a)), 0)
+        if found:
+            yield m.start(), m.start() + found
+        m = IBAN.search(text, m.start() + (found or 1))
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
     """(kind, start, end, whether a checksum confirmed it)."""
     for start, end in _emails(text):
@@ -70,9 +92,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
     for m in PHONE.finditer(text):
         if 9 <= sum(map(str.isdigit, m[0])) <= 15:
             yield "phone", m.start(), m.end(), False
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", m.start(), m.end(), True
+    for start, end in _accounts(text):
+        yield "iban", start, end, True
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end(), False
 

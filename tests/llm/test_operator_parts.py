@@ -78,6 +78,14 @@ def test_more_personal_data():
     assert personal_data.mask("mail a.b@c.org!", personal_data.find_spans("mail a.b@c.org!")) == "mail [EMAIL]!"
 
 
+@pytest.mark.parametrize("account", ["ES9121000418450200051332", "AT61 1904 3002 3457 3201", "PL61109010140000071219812874", "DE89 3704 0044 0532 0130 00"])
+@pytest.mark.parametrize("after", [" BIC CAIXESBB", " 2024", " EUR 100", " GB29 NWBK 6016 1331 9268 19", ", thanks"])
+def test_accounts_end_before_capital_words_and_numbers(account, after):
+    text = f"IBAN {account}{after}"  # published example numbers
+    found = [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"]
+    assert found == [account, *([after[1:]] if after.startswith(" GB") else [])]
+
+
 PAGE = """<html><head><title>t</title><script>var a = "<p>no</p>";</script></head><body><header><h1>Site</h1><p>Welcome to a site of many words</p></header>
 <div class="cookie-notice"><p>We use cookies for a great many things you know</p></div><nav><a href="/">Home</a></nav>
 <div class="content"><h2>Title</h2><p>A first paragraph with enough words to be the text of an article.</p><div class="ad">Buy this great thing now</div>
