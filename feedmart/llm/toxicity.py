@@ -1,33 +1,34 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Terms are words and the starts of words, so that inflected and compounded insults are seen too.  The
-examples' terms that go with the label in most texts make up the vector space.  A text's neighbours
-are the examples with the highest TF-IDF cosine, found exactly: an inverted index in blocks knows
-each term's largest weight in a block, and blocks whose bound falls below the k-th best are skipped.
+Terms are words and the starts of words, so that inflected and compounded insults are seen too.  Every
+term of the labelled texts is weighted by how much likelier than not a text that holds it is toxic; the
+others weigh nothing.  A text's neighbours are the examples with the highest TF-IDF cosine, found
+exactly: an inverted index in blocks knows each term's largest weight in a block, and blocks whose
+bound does not exceed the k-th best are skipped.
 """
 
 from __future__ import annotations
 
 import functools
-import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.stored import stored
 from feedmart.llm.words import plain_words
 
 STARTS = (3, 4, 5, 6)  # lengths of word starts, in bytes
 LONGEST = 40  # longer words count by their starts only
-LEAST_TEXTS = 10  # texts that must hold a term
-LEAST_SHARE = 0.75  # of which labelled toxic, as the lower end of a 99.9 % interval
-BLOCK = 64  # examples
+PRIOR = 2  # texts of average toxicity that each term's share starts from
+BLOCK = 256  # examples
 VOTES = 15  # neighbours
-DOUBT = 0.5  # weight of the examples' average beside the neighbours' votes
+DOUBT = 1.0  # weight of the examples' average beside the neighbours' votes
+HELD = 300_000  # distinct terms that a task counts before it passes them on, and words it remembers
 
 
 def terms_of(words: list[bytes]) -> set[bytes]:
@@ -36,99 +37,156 @@ def terms_of(words: list[bytes]) -> set[bytes]:
     return out.union(*({w[:n] for w in words if len(w) > n} for n in STARTS))
 
 
-def low_share(toxic: int, texts: int, z: float = 3.3) -> float:
-    """The lower end of the Wilson interval of a share."""
-    p = toxic / texts
-    return (p + z * z / (2 * texts) - z * math.sqrt((p * (1 - p) + z * z / (4 * texts)) / texts)) / (1 + z * z / texts)
+class WordTerms(dict):
+    """The known terms of each word, remembered for HELD words."""
+
+    def __init__(self, terms: dict[bytes, int]):
+        self.terms = terms
+
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        own = tuple(self.terms[t] for t in (word + b" ", *(word[:n] for n in STARTS if len(word) > n)) if t in self.terms)
+        if len(self) < HELD:
+            self[word] = own
+        return own
 
 
 class Examples:
-    """Labelled vectors in blocks; rows of `weights` are terms, columns are examples."""
+    """Labelled texts as sparse vectors in an inverted index.
+
+    `strength` says how much likelier than not texts with a term are toxic, from 0 to 1.  `postings` are
+    the rows (term, example, weight) sorted by term and example.
+    """
 
-    def __init__(self, terms: dict[bytes, int], idf: np.ndarray, weights: np.ndarray, labels: np.ndarray, ids: list, average: float):
-        self.terms, self.idf, self.weights, self.labels, self.ids, self.average = terms, idf, weights, labels, ids, average
-        self.heads = {t[:STARTS[0]] for t in terms}
-        edges = np.arange(0, weights.shape[1], BLOCK)
-        self.most = np.maximum.reduceat(weights, edges, axis=1) if len(edges) else weights
+    def __init__(self, terms: dict[bytes, int], strength: np.ndarray, idf: np.ndarray, postings: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray, ids: np.ndarray, average: float):
+        self.terms, self.strength, self.idf, self.postings, self.labels, self.ids, self.average = terms, strength, idf, postings, labels, ids, average
+        self.of_word = WordTerms(terms)
+        term, example, weight = postings
+        self.blocks = -(-len(labels) // BLOCK)
+        # Where each term's postings in each block start, and the largest weight there.
+        place = term * self.blocks + example // BLOCK
+        self.places, self.starts = np.unique(place, return_index=True)
+        self.most = np.maximum.reduceat(weight, self.starts) if len(place) else weight
+        self.ends = np.append(self.starts[1:], len(place))
+        self.edges = np.searchsorted(self.places, np.arange(len(terms) + 1) * self.blocks)
         self.known = functools.lru_cache(maxsize=1 << 16)(self._vote)
 
     def __reduce__(self):
-        return Examples, (self.terms, self.idf, self.weights, self.labels, self.ids, self.average)
+        return Examples, (self.terms, self.strength, self.idf, self.postings, self.labels, self.ids, self.average)
 
     def counts(self, words: list[bytes]) -> tuple[tuple[int, int], ...]:
         """(term, times it occurs) of a text, known terms only."""
-        found, terms, heads = Counter(), self.terms, self.heads
-        for w in [w for w in words if w[:3] in heads or len(w) < 3 and w + b" " in heads]:
-            found.update(terms[t] for t in (w + b" ", *(w[:n] for n in STARTS if len(w) > n)) if t in terms)
+        found, of_word = Counter(), self.of_word
+        for w in words:
+            if own := of_word[w]:
+                found.update(own)
         return tuple(sorted(found.items()))
 
     def vector(self, counts: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
         rows, times = np.array(counts, np.int64).reshape(-1, 2).T
-        weights = (1 + np.log(times)) * self.idf[rows]
+        weights = (1 + np.log(times)) * self.idf[rows] * self.strength[rows]
         return rows, weights / (np.linalg.norm(weights) or 1)
 
-    def _vote(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
-        """The score and the neighbours' ids; texts without known terms get the average."""
-        if not counts or not len(self.labels):
-            return self.average, []
-        rows, weights = self.vector(counts)
-        bounds = weights @ self.most[rows]
+    def nearest(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The VOTES examples with the highest cosines above zero, and these."""
+        parts = [np.arange(self.edges[r], self.edges[r + 1]) for r in rows]
+        part, weight = np.concatenate(parts), np.repeat(weights, [len(p) for p in parts])
+        block = self.places[part] % self.blocks
+        bounds = np.bincount(block, weight * self.most[part], self.blocks)
+        order = np.argsort(block, kind="stable")
+        part, weight, edges = part[order], weight[order], np.searchsorted(block[order], np.arange(self.blocks + 1))
         near, scores = np.zeros(0, np.int64), np.zeros(0)
         for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(near) == VOTES and bounds[b] < scores[-1]:
+            if bounds[b] <= 0 or len(near) == VOTES and bounds[b] <= scores[-1]:
                 break
-            part = slice(b * BLOCK, (b + 1) * BLOCK)
-            near = np.concatenate([near, np.arange(len(self.labels))[part]])
-            scores = np.concatenate([scores, weights @ self.weights[rows, part]])
+            own = np.zeros(BLOCK)
+            for i in range(edges[b], edges[b + 1]):
+                held = slice(self.starts[part[i]], self.ends[part[i]])
+                own[self.postings[1][held] - b * BLOCK] += weight[i] * self.postings[2][held]
+            found = np.flatnonzero(own)
+            near, scores = np.concatenate([near, found + b * BLOCK]), np.concatenate([scores, own[found]])
             best = np.lexsort((near, -scores))[:VOTES]
             near, scores = near[best], scores[best]
-        near, scores = near[scores > 0], scores[scores > 0]
-        score = (scores @ self.labels[near] + DOUBT * self.average) / (scores.sum() + DOUBT)
-        return float(score), [self.ids[i] for i in near]
+        return near, scores
+
+    def _vote(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
+        """The score and the neighbours' ids; texts without known terms get the average.
+
+        Votes count by cosine and by how strongly the text's own terms go with the label.
+        """
+        if not counts or not len(self.labels):
+            return self.average, []
+        rows, weights = self.vector(counts)
+        near, scores = self.nearest(rows, weights)
+        votes = scores * min(1.0, float(np.linalg.norm(self.strength[rows])))
+        return float((votes @ self.labels[near] + DOUBT * self.average) / (votes.sum() + DOUBT)), self.ids[near].tolist()
 
     def score(self, text: str | None) -> tuple[float, list]:
         return self.known(self.counts(plain_words(text)))
 
 
-def learn_examples(docs: DataFrame, labels: DataFrame, most: int = 8000) -> Examples:
-    """Examples from the `most` labelled documents with the smallest hashes of their ids.
+def build_examples(terms: list[bytes], texts_with: np.ndarray, toxic_with: np.ndarray, texts: int, toxic: int) -> Examples:
+    """Examples that know their terms but hold no texts yet."""
+    average = toxic / texts if texts else 0.0
+    strength = np.maximum(0.0, 2 * (toxic_with + PRIOR * average) / (texts_with + PRIOR) - 1)
+    none = np.zeros(0, np.int64)
+    return Examples({t: i for i, t in enumerate(terms)}, strength, np.log((texts + 1) / texts_with), (none, none, np.zeros(0)), np.zeros(0), none, average)
+
+
+def add_texts(known: Examples, ids: list[int], labels: list[int], counts: list[tuple[tuple[int, int], ...]]) -> Examples:
+    """The same terms with these texts as the examples."""
+    vectors = [known.vector(c) for c in counts]
+    if not vectors:
+        return known
+    term, weight = (np.concatenate(v) for v in zip(*vectors, strict=True))
+    example = np.repeat(np.arange(len(vectors)), [len(r) for r, _ in vectors])
+    order = np.lexsort((example, term))
+    return Examples(known.terms, known.strength, known.idf, (term[order], example[order], weight[order]), np.array(labels, float), np.array(ids, np.int64), known.average)
+
 
-    `labels` has doc_id and toxic (0 or 1; null rows are left out).  Repeated ids count as toxic if
-    any of their rows is, and texts that occur several times count once.
+def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
+    """Examples from all labelled documents.
+
+    `labels` has doc_id and toxic (0 or 1; null rows are left out).  Repeated ids and texts count once,
+    as toxic if any of their rows is.  Only texts with terms that weigh something can be neighbours, so
+    only these, mostly toxic ones, are kept in memory.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    texts = stored(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "examples")
+    total = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, toxic = Counter(), Counter()
         for batch in batches:
-            terms = [sorted(terms_of(plain_words(t.as_py()))) for t in batch.column("text")]
-            sums = [zlib.crc32(b"".join(t)) for t in terms]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sums, pa.int64()), pa.array(terms, pa.list_(pa.binary()))], names=["toxic", "same", "terms"])
-
-    split_texts = texts.select("toxic", "text").mapInArrow(split, "toxic int, same long, terms array<binary>").dropDuplicates(["same"])
-    split_texts = split_texts.select("toxic", F.explode("terms").alias("term"))
-    stats = split_texts.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where(f"n >= {LEAST_TEXTS} and t > {LEAST_SHARE} * n").collect()
-    # At most one in LEAST_TEXTS of the examples' terms can be left, and the examples are bounded.
-    kept = sorted((bytes(r.term), r.n) for r in stats if low_share(r.t, r.n) >= LEAST_SHARE)
-    terms = {t: i for i, (t, _) in enumerate(kept)}
-    idf = np.log([(most + 1) / n for _, n in kept] or [1.0])
-    empty = Examples(terms, idf, np.zeros((len(terms), 0), np.float32), np.zeros(0), [], 0.0)
+            for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+                terms = terms_of(plain_words(text.as_py()))
+                held.update(terms)
+                if label:
+                    toxic.update(terms)
+                if len(held) > HELD:
+                    yield _counted(held, toxic)
+                    held, toxic = Counter(), Counter()
+        yield _counted(held, toxic)
+
+    stats = texts.select("text", "toxic").mapInArrow(count_terms, "term binary, n long, t long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    # All other terms weigh nothing.
+    stats = stats.where(2 * (F.col("t") + PRIOR * total.t / max(1, total.n)) > F.col("n") + PRIOR).orderBy("term").toArrow()
+    empty = build_examples(stats["term"].to_pylist(), stats["n"].to_numpy(), stats["t"].to_numpy(), total.n, total.t)
+    shared = docs.sparkSession.sparkContext.broadcast(empty)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
-            found = [[[int(t), int(n)] for t, n in empty.counts(plain_words(text.as_py()))] for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.list_(pa.int64())))], names=["doc_id", "toxic", "counts"])
-
-    rows = sorted(texts.mapInArrow(count, "doc_id long, toxic int, counts array<array<long>>").collect()) if terms else []
-    labels = np.array([r.toxic for r in rows], float)
-    weights = np.zeros((len(terms), len(rows)), np.float32)
-    for i, r in enumerate(rows):
-        if r.counts:
-            own, values = empty.vector(tuple(map(tuple, r.counts)))
-            weights[own, i] = values
-    used = np.flatnonzero(weights.any(axis=0))
-    return Examples(terms, idf, weights[:, used], labels[used], [rows[i].doc_id for i in used], float(labels.mean()) if len(labels) else 0.0)
+            found = pa.array([[list(c) for c in known.counts(plain_words(text.as_py()))] for text in batch.column("text")], pa.list_(pa.list_(pa.int64())))
+            out = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), found], names=["doc_id", "toxic", "counts"])
+            yield out.filter(pc.greater(pc.list_value_length(found), 0))
+
+    rows = texts.mapInArrow(count, "doc_id long, toxic int, counts array<array<long>>").toArrow().sort_by("doc_id")
+    return add_texts(empty, rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), rows["counts"].to_pylist())
+
+
+def _counted(held: Counter, toxic: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), pa.array(held.values(), pa.int64()), pa.array([toxic[t] for t in held], pa.int64())], names=["term", "n", "t"])
 
 
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
 import plain
 import pytest
@@ -14,6 +16,15 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     scored = jobs.document_toxicity(spark, sf001).where("held_out").join(jobs.table(spark, sf001, "labels"), "doc_id")
     right = scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
     assert right >= 0.9
+    assert scored.where("toxic = 1").agg(F.avg("predicted")).first()[0] >= 0.6
+
+
+def test_toxic_documents_are_found_in_every_language(spark, sf001):
+    folder = f"{os.path.dirname(sf001)}/sf0.1"
+    scored = jobs.document_toxicity(spark, folder).where("held_out").join(jobs.table(spark, folder, "labels"), "doc_id").join(jobs.table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
+    shares = {(r.lang, r.toxic): r.share for r in scored.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert len(shares) == 8
+    assert all(share >= 0.8 if toxic else share <= 0.02 for (_, toxic), share in shares.items()), shares
 
 
 def test_suffix_tree_beats_word_frequencies_on_held_out_documents(spark, sf001):
