@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[^<>"']|"[^"<>]*"|'[^'<>]*')++>|<[a-zA-Z/!?][^<>]*>""", re.S)
 NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9:-]*)")
 HINT = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ID = re.compile(r"""\bid\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is no text.
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "math"}
 #: Elements that hold no text of an article.
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "label", "fieldset"}
-#: Words in an element's class, id or role that mark it as no part of an article.
+ASIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "label", "fieldset"}
+#: Words in an element's class, id or role that mark it as no part of an article, unless it holds the article.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comentarios kommentare commentaires complementary consent contentinfo "
     "cookie cookies disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice outbrain paywall popup promo promoted promotion "
     "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split())
 #: Elements that start and end a block of text.
 BLOCKS = set("address article blockquote body caption center dd details div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "td", "header"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 TAG_COST = 0.05
@@ -54,17 +56,53 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _is_aside(name: str, tag: str, in_article: bool) -> bool:
-    if name in ASIDE or name == "header" and not in_article:
-        return True
+def _is_aside(name: str, in_article: bool) -> bool:
+    return name in ASIDE or name == "header" and not in_article
+
+
+def _is_hinted(tag: str) -> bool:
     hints = " ".join(HINT.findall(tag)).lower()
-    return name not in ("html", "body", "article", "main") and bool(hints) and not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", hints))
+    return bool(hints) and not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", hints))
+
+
+def _title_id(tag: str) -> list[str]:
+    """The words of an id of several words, if nothing else marks the element."""
+    found = ID.search(tag)
+    words = re.findall(r"[a-z0-9]+", found[1].lower()) if found else []
+    return words if len(words) > 1 and not _is_hinted(ID.sub("", tag)) else []
+
+
+def _drop(blocks: list[Block], asides: set[int], doubtful: dict[int, list[str]], articles: set[int], title: tuple[int, ...] | None) -> None:
+    """Mark the blocks of asides, and of doubtful elements that do not hold the article.
+
+    The article is the longest element marked as one, else where the first main title stands, else where
+    most of the text is.  A section whose id repeats its title is no aside either.
+    """
+    words, first, paths = Counter(), {}, {}
+    for b in blocks:
+        b.dropped = not asides.isdisjoint(b.path)
+        n = 0 if b.dropped else b.words.total()
+        if n:
+            words[0] += n
+            for i, serial in enumerate(b.path):
+                words[serial] += n
+                first.setdefault(serial, b)
+                paths[serial] = b.path[:i + 1]
+    longest = max(articles & paths.keys(), key=lambda a: words[a], default=None)
+    holds = title if longest is None else paths[longest]
+    gone = {
+        serial for serial, named in doubtful.items()
+        if not (2 * words[serial] > words[0] if holds is None else serial in holds)
+        and not (named and serial in first and re.findall(r"[a-z0-9]+", first[serial].text().lower()) == named)}
+    for b in blocks:
+        b.dropped = b.dropped or not gone.isdisjoint(b.path)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order.  Unclosed elements end with the element around them."""
-    stack: list[tuple[str, bool]] = []  # open elements that matter: containers and dropped ones
-    path, serial, dropped, article, last, at = (), 0, 0, 0, "", 0
+    stack: list[tuple[str, bool]] = []  # open elements that matter: containers and those that may be dropped
+    path, serial, article, last, at = (), 0, 0, "", 0
+    asides, doubtful, articles, title = set(), {}, set(), None
     out = [Block(path, False, False)]
     while at < len(page):
         m = TOKEN.search(page, at)
@@ -87,20 +125,32 @@ def blocks_of(page: str) -> list[Block]:
             out[-1].parts.append(" ")
         out[-1].tags += 1
         last = name if not closes else "/" + name if name in BLOCKS else last
-        aside = not closes and name not in VOID and _is_aside(name, tag, article > 0)
+        opens = not closes and name not in VOID
+        sure = opens and _is_aside(name, article > 0)
+        hinted = opens and not sure and name not in ("html", "body") and _is_hinted(ID.sub("", tag) if name in HEADINGS else tag)
+        aside = sure or hinted and name not in ("article", "main") or opens and name == "form"
         if name in CONTAINERS or aside or closes and any(n == name for n, _ in stack):
             if not closes:
                 serial += 1
                 stack.append((name, aside))
-                path, dropped, article = (*path, serial), dropped + aside, article + (name == "article")
+                path, article = (*path, serial), article + (name == "article")
+                if sure:
+                    asides.add(serial)
+                elif aside:
+                    doubtful[serial] = _title_id(tag)
+                elif name in ("article", "main") and not hinted:
+                    articles.add(serial)
             elif any(n == name for n, _ in stack):
                 while True:
                     n, was = stack.pop()
-                    path, dropped, article = path[:-1], dropped - was, article - (n == "article")
+                    path, article, aside = path[:-1], article - (n == "article"), aside or was
                     if n == name:
                         break
-        if name in BLOCKS or aside or bool(dropped) != out[-1].dropped:
-            out.append(Block(path, dropped > 0, article > 0))
+        if name == "h1" and opens and title is None and asides.isdisjoint(path):
+            title = path
+        if name in BLOCKS or aside:
+            out.append(Block(path, False, article > 0))
+    _drop(out, asides, doubtful, articles, title)
     return out
 
 

@@ -97,3 +97,23 @@ def test_main_text_of_a_made_up_page():
     weights = {tag: p - 0.5 for tag, p in main_text.GUESS.items()} | {"": main_text.OTHER - 0.5}
     assert main_text.main_text(PAGE, weights) == "Title\nA first paragraph with enough words to be the text of an article.\nSecond & last one\nEnd."
     assert [main_text.main_text(p, weights) for p in (None, "", "<p>", "plain a < b", "<p>cut off <b")] == ["", "", "", "plain a < b", "cut off <b"]
+
+
+TEXT = "<h2>Title</h2><p>A first paragraph with enough words to be the text of an article.</p><p>And a second one that ends it.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar">{TEXT}<div class="sidebar"><p>Other things to read</p></div></div><footer>x</footer>',
+    f'<form action="/"><div>{TEXT}</div></form>',
+    f'<div class="no-sidebar"><article>{TEXT}</article><div id="comments"><p>{"What a wonderful post. " * 30}</p></div></div>',
+    f'<div class="social"><p>Follow us</p></div><article>{TEXT}</article>',
+])
+def test_wrappers_of_the_article_stay(page):
+    weights = {tag: p - 0.5 for tag, p in main_text.GUESS.items()} | {"": main_text.OTHER - 0.5}
+    assert main_text.main_text(f"<html><body>{page}</body></html>", weights) == "Title\nA first paragraph with enough words to be the text of an article.\nAnd a second one that ends it."
+
+
+def test_sections_named_by_their_titles_stay():
+    weights = {tag: p - 0.5 for tag, p in main_text.GUESS.items()} | {"": main_text.OTHER - 0.5}
+    page = f'<article>{TEXT}<h2 id="how-to-share-files">How to share files</h2><p>Put them in a folder.</p><section id="related-work"><h2>Related work</h2><p>Others did this before.</p></section></article>'
+    assert main_text.main_text(page, weights).split("\n")[3:] == ["How to share files", "Put them in a folder.", "Related work", "Others did this before."]
