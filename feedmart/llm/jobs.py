@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from feedmart.llm import (
     benchmark_leaks,
+    filter_audit,
     language_model,
     main_text,
     packing,
     personal_data,
+    secrets,
     simhash,
     token_counts,
     token_file,
     toxicity,
+    vector_codes,
     vector_search,
 )
 from feedmart.session import scratch_dir, ship_library
@@ -104,3 +107,23 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = (fold() == 1).alias("held_out")
     return language_model.score_documents(docs, fold() != 1).select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    counts = [_count_of(kind) for kind in secrets.BASE_KINDS]
+    base = personal_data.span_list("spans", secrets.BASE_KINDS)
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), personal_data.span_list("spans").alias("spans"))
+
+
+def vector_codes_of(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every vector, with the error that it makes and that of all vectors with its label."""
+    codes, books = vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(codes).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language in every order in which they could run."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
