@@ -102,18 +102,20 @@ def member_snapshot(landing: DataFrame, current: DataFrame, stage=_no_stage) ->
     return Load(table, added, rejected, _errors(resp))
 
 
-def item_catalog(landing: DataFrame, current: DataFrame) -> Load:
-    """The newest complete catalog poll replaces the catalog; records without id or name are quarantined."""
-    resp = L.responses(landing.filter(F.col("endpoint") == "v2_world_items"))
-    good = resp.filter(F.col("outcome") == "ok")
-    records = N.item_records(good)
-    id_v, name_v = V.vget("rec", "$.id"), V.vget("rec", "$.name")
-    records = records.withColumn(
+def catalog_records(good: DataFrame) -> DataFrame:
+    """Catalog records with `reason`: why a load rejects them, NULL when it does not."""
+    return N.item_records(good).withColumn(
         "reason",
         F.when(~V.is_object(F.col("rec")), F.lit("record is not an object"))
-        .when(~V.present(id_v), F.lit("id is missing or null"))
-        .when(~V.present(name_v), F.lit("name is missing or null")),
+        .when(~V.present(V.vget("rec", "$.id")), F.lit("id is missing or null"))
+        .when(~V.present(V.vget("rec", "$.name")), F.lit("name is missing or null")),
     )
+
+
+def item_catalog(landing: DataFrame, current: DataFrame) -> Load:
+    """The newest complete catalog poll replaces the catalog; records without id or name are quarantined."""
+    resp = L.responses(landing.filter(F.col("endpoint") == "v2_world_items"))
+    records = catalog_records(resp.filter(F.col("outcome") == "ok"))
     rows_per_response = records.groupBy("response_id").agg(F.count_if(V.is_object(F.col("rec"))).alias("accepted"))
     polls = resp.groupBy("poll_id").agg(F.min("fetched_at").alias("poll_ts"), F.bool_and(F.col("outcome") == "ok").alias("all_good"))
     acc = rows_per_response.join(resp.select("response_id", "poll_id"), "response_id").groupBy("poll_id").agg(F.sum("accepted").alias("n"))
@@ -190,11 +192,15 @@ def legacy_crimes(landing: DataFrame) -> Load:
     good = resp.filter(F.col("outcome") == "ok")
     rows = N.upgrade_legacy_crimes(good)
     added = rows.join(resp.select("response_id", "endpoint"), "response_id")
-    failed = N.legacy_failed_responses(good).select(
+    return Load(rows, added, legacy_rejects(good), _errors(resp))
+
+
+def legacy_rejects(good: DataFrame) -> DataFrame:
+    """Old-format crimes responses without a usable record, in the quarantine layout."""
+    return N.legacy_failed_responses(good).select(
         "response_id", F.lit("crimes").alias("kind"), F.lit(None).cast("int").alias("record_pos"),
         F.lit(None).cast("bigint").alias("record_id"), F.lit("no record survived").alias("reason"), "endpoint",
     )
-    return Load(rows, added, failed, _errors(resp))
 
 
 def backfill_history(landing: DataFrame, current: DataFrame) -> tuple[Load, DataFrame]:

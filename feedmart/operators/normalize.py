@@ -259,7 +259,7 @@ def member_rows(records: DataFrame, null_as_text: bool = False) -> DataFrame:
     acc = records.filter(F.col("reason").isNull())
     raw = {f"m_{k}": V.vget("rec", p) for k, p in MEMBER_PATHS.items()}
     raw["life_ok"] = F.coalesce(V.truthy(V.vget("rec", "$.life")), F.lit(False))
-    x = extract(acc, ["faction_id", "fetched_at", "key"], raw)
+    x = extract(acc, ["response_id", "faction_id", "fetched_at", "key"], raw)
 
     def text(name, default):
         v = F.col(f"m_{name}")
@@ -273,6 +273,7 @@ def member_rows(records: DataFrame, null_as_text: bool = False) -> DataFrame:
         return _flag(F.col(f"m_{name}")).alias(name)
 
     return x.select(
+        "response_id",
         "faction_id",
         F.col("fetched_at").alias("server_timestamp"),
         F.coalesce(V.as_long("m_id"), F.col("key").try_cast("bigint"), F.lit(0)).alias("id"),
@@ -298,7 +299,7 @@ def member_rows(records: DataFrame, null_as_text: bool = False) -> DataFrame:
 
 
 def flatten_members(good: DataFrame) -> DataFrame:
-    return member_rows(member_records(good))
+    return member_rows(member_records(good)).drop("response_id")
 
 
 # ----------------------------------------------------------------------------------------------
@@ -343,8 +344,8 @@ def item_rows(records: DataFrame) -> DataFrame:
         v = V.vget("rec", p)
         # a number field holding a list reads its first element
         raw[f"i_{k}"] = v if k in ITEM_TEXTS or k in ITEM_FLAGS else F.coalesce(V.vget(v, "$[0]"), v)
-    x = extract(acc, ["fetched_at"], raw)
-    out = [F.col("fetched_at").alias("server_timestamp")]
+    x = extract(acc, ["response_id", "fetched_at"], raw)
+    out = ["response_id", F.col("fetched_at").alias("server_timestamp")]
     for k in ITEM_PATHS:
         v = F.col(f"i_{k}")
         if k == "id":
@@ -362,7 +363,7 @@ def item_rows(records: DataFrame) -> DataFrame:
 
 
 def flatten_items(good: DataFrame) -> DataFrame:
-    return item_rows(item_records(good))
+    return item_rows(item_records(good)).drop("response_id")
 
 
 # ----------------------------------------------------------------------------------------------

@@ -11,15 +11,16 @@ import time
 import uuid
 from dataclasses import replace
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import endpoint_is
 from feedmart.operators import contracts as K
+from feedmart.operators import deliveries as D
 from feedmart.operators import ingest as I
 from feedmart.operators import sinks as S
 from feedmart.operators import table_changes as C
+from feedmart.operators.warehouse import Change, Warehouse
 from feedmart.session import checkpoint_root, checkpointed, scratch_dir
 from feedmart.sources import landing as L
 from feedmart.tables import WAREHOUSE_SCHEMAS, column_names, read_table, schema_of
@@ -154,77 +155,72 @@ def market_price_daily(spark: SparkSession, folder: str) -> DataFrame:
     return I.market_price_daily(_landing(spark, folder))
 
 
-# Every table of a scheduled load, and how it grows from the landing and what it held before.
-# The last three have no table to start from; their rows are added to those of earlier loads.
-LOADERS = {
-    "crime_slots": lambda landing, held: I.crime_snapshot(landing, held, checkpointed),
-    "faction_members": lambda landing, held: I.member_snapshot(landing, held, checkpointed),
-    "item_catalog": I.item_catalog,
-    "faction_profiles": I.faction_profile_history,
-    "faction_funds": I.faction_funds_history,
-    "market_prices": lambda landing, held: _added_to(held, I.market_prices(landing)),
-    "user_profiles": lambda landing, held: _added_to(held, I.user_profiles(landing)),
-    "legacy_crimes": lambda landing, held: _added_to(held, I.legacy_crimes(landing)),
-}
-
-
-def _added_to(held: DataFrame | None, load: I.Load) -> I.Load:
-    return load if held is None else replace(load, table=held.unionByName(load.table))
-
-
-def _given(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    return read_table(spark, folder, name) if name in WAREHOUSE_SCHEMAS else None
-
-
-def ingest_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
-    """One scheduled run: every kind loaded from the same landing, plus a per-endpoint audit."""
-    work = scratch_dir(spark, "ingest_all_endpoints")
-    # classify the landing once; every loader and the audit reuse the staged copy
-    landing = checkpointed(L.responses(_landing(spark, folder)).drop("body", "doc"))
-    loads = {name: loader(landing, _given(spark, folder, name)) for name, loader in LOADERS.items()}
-    for name, load in loads.items():
-        _side_tables(load, work)
-        S.write_replace(load.table, f"{work}/{name}", refuse_empty=True)
-    return _audit(spark, "ingest_all_endpoints", I.run_report(landing, list(loads.values())))
-
-
-def _loaded_into() -> Column:
-    """The table that an endpoint's responses are loaded into."""
-    e = F.col("endpoint")
-    return (
-        F.when(endpoint_is("v2_faction_", "_crimes"), "crime_slots")
-        .when(endpoint_is("v2_faction_", "_members"), "faction_members")
-        .when(e == "v2_world_items", "item_catalog")
-        .when(endpoint_is("v2_faction_", "_basic"), "faction_profiles")
-        .when(endpoint_is("v2_faction_", "_currency"), "faction_funds")
-        .when(e == "v2_world_currency", "market_prices")
-        .when(endpoint_is("v1_user_"), "user_profiles")
-        .when(endpoint_is("v1_faction_", "_crimes"), "legacy_crimes")
+def _given(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables that the folder holds, with which a warehouse starts."""
+    return {name: read_table(spark, folder, name) for name in WAREHOUSE_SCHEMAS}
+
+
+def _outcomes(report: DataFrame) -> DataFrame:
+    """A load's report with its mode and whether each endpoint succeeded."""
+    c = F.col
+    mode = F.when(c("kind").isin(I.REPLACE_KINDS), "replace").otherwise("append").alias("mode")
+    return report.select(
+        "endpoint", "kind", mode, "responses", "bad_responses", c("rows_in_table").alias("rows_loaded"), "rows_rejected",
+        ((c("bad_responses") == 0) & (c("rows_in_table") > 0)).alias("success"),
     )
 
 
-def _load_month(spark: SparkSession, landing: DataFrame, held, run: str) -> DataFrame:
-    """Load one month into the folder `run`; returns its audit rows.
+def ingest_all_endpoints(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One scheduled run: every kind loaded from the same landing, plus a per-endpoint audit.
 
-    `held(name)` gives a table as the month before left it.  A table whose load fails stays as it was.
+    Called again with the same `target`, it loads only what the last complete run did not.
     """
-    loads, seconds, failures = [], {}, {}
-    for name, loader in LOADERS.items():
-        start = time.monotonic()
-        before = held(name)
-        try:
-            load = loader(landing, before)
-            _side_tables(load, run)
-            S.write_append(load.table, f"{run}/{name}")
-            loads.append(load)
-        except PySparkException as problem:
-            failures[name] = type(problem).__name__
-            if before is not None:
-                before.write.mode("overwrite").parquet(f"{run}/{name}")
-        seconds[name] = time.monotonic() - start
-    if not loads:
-        raise RuntimeError(f"no table could be loaded: {failures}")
-    table = _loaded_into()
+    warehouse = Warehouse(spark, target or scratch_dir(spark, "ingest_all_endpoints"))
+    D.load(warehouse, _landing(spark, folder), _given(spark, folder))
+    return _audit(spark, "ingest_all_endpoints", _outcomes(D.load_report(warehouse)))
+
+
+AUDIT = "load_audit"
+
+
+def catch_up_loads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the scheduled load for each landed month, oldest first; returns the audit table of all runs.
+
+    A month's tables and its audit rows count together or not at all.  Called again with the same
+    `target`, the job loads what it has not loaded yet, also responses that landed late for a month that has
+    run: they get a run and audit rows of their own.  A table that fails keeps its rows, and the next call tries its responses again.
+    """
+    warehouse = Warehouse(spark, target or scratch_dir(spark, "catch_up_loads"))
+    month = F.trunc("fetched_at", "month")
+    loaded = warehouse.read(D.LOADED) if D.LOADED in warehouse.tables() else None
+    landing = checkpointed(L.responses(_landing(spark, folder), loaded).drop("body", "doc"))
+    months = sorted(r.run_month for r in landing.select(month.alias("run_month")).distinct().collect())
+    for run_month in months:
+        started, seconds, failures = time.monotonic(), {}, {}
+
+        def written(name: str, started: float = started, seconds: dict = seconds) -> None:
+            seconds[name] = time.monotonic() - started
+
+        def audit(change: Change, new: DataFrame, run_month=run_month, started: float = started, seconds: dict = seconds, failures: dict = failures) -> None:
+            now = landing.filter(month == F.lit(run_month)).withColumn("table_name", D.loaded_into())
+            rows = _month_audit(change, new, now, seconds, failures, time.monotonic() - started)
+            rows = rows.select(F.lit(run_month).alias("run_month"), "*")
+            change.create(AUDIT, rows.schema)
+            change.append(AUDIT, rows)
+
+        D.load(warehouse, landing.filter(month == F.lit(run_month)), _given(spark, folder), period=month, written=written, failures=failures, finish=audit)
+    return warehouse.read(AUDIT)
+
+
+def _month_audit(change: Change, new: DataFrame, landed: DataFrame, seconds: dict, failures: dict, total: float) -> DataFrame:
+    """One row per endpoint of a run: what its new responses added, how long that took, and why it failed."""
+    loaded = change.read(D.LOADED)
+    report = D.endpoint_report(new, D.chosen_polls(loaded))
+    if failures:  # endpoints of tables that could not be loaded
+        lost = landed.filter(F.col("table_name").isin(*failures)).withColumns({n: F.lit(0).cast("bigint") for n in ("accepted", "rows", "rejected")})
+        lost = lost.withColumns({"faction_id": F.lit(0).cast("bigint"), "period": F.lit(None).cast("date")}).select(new.columns)
+        report = report.join(lost.select("endpoint").distinct(), "endpoint", "left_anti").unionByName(D.endpoint_report(lost, D.chosen_polls(lost)).withColumn("rows_in_table", F.lit(0).cast("bigint")))
+    table = D.loaded_into()
 
     def noted(values: dict, type_name: str) -> Column:
         return F.coalesce(*[F.when(table == name, F.lit(v)) for name, v in values.items()], F.lit(None)).cast(type_name)
@@ -234,49 +230,11 @@ def _load_month(spark: SparkSession, landing: DataFrame, held, run: str) -> Data
         F.when(F.col("bad_responses") > 0, F.concat(F.col("bad_responses").cast("string"), F.lit(" responses are not usable"))),
         F.lit("no rows to load"),
     )
-    return I.run_report(landing, loads).select(
-        "*", F.coalesce(noted(seconds, "double"), F.lit(0.0)).alias("duration_seconds"), F.when(~F.col("success"), reason).alias("error")
+    return _outcomes(report).select(
+        "*", F.coalesce(noted(seconds, "double"), F.lit(total)).alias("duration_seconds"), F.when(~F.col("success"), reason).alias("error")
     )
 
 
-def catch_up_loads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the scheduled load for each landed month, oldest first; returns the audit table of all runs.
-
-    A month's tables and audit rows go to a folder of their own, which counts once a pointer names
-    it.  Called again with the same `target`, the job goes on after the last month that counts.
-    """
-    root = target or scratch_dir(spark, "catch_up_loads")
-    audit = f"{root}/load_audit"
-    month = F.trunc("fetched_at", "month").alias("run_month")
-    done = S.current_version(spark, root)
-    last = None
-    if done:
-        # the last run may have stopped before its rows reached the audit table
-        rows = spark.read.parquet(f"{done}/audit")
-        S.append_once(rows, audit, "run_month")
-        last = rows.first()["run_month"]
-    landing = _landing(spark, folder)
-    months = sorted(r.run_month for r in landing.select(month).distinct().collect())
-    months = [m for m in months if last is None or m > last]
-    if months:
-        landing = checkpointed(L.responses(landing.filter(month >= F.lit(months[0]))).drop("body", "doc").select("*", month))
-
-    for m in months:
-        def held(name: str) -> DataFrame | None:
-            if done is None:
-                return _given(spark, folder, name)
-            return spark.read.parquet(f"{done}/{name}") if S._exists(spark, f"{done}/{name}") else None
-
-        name = f"{m}-{uuid.uuid4().hex[:12]}"
-        run = f"{root}/{name}"
-        report = _load_month(spark, landing.filter(F.col("run_month") == m).drop("run_month"), held, run)
-        S.write_append(report.select(F.lit(m).alias("run_month"), "*"), f"{run}/audit")
-        S._write_text(spark, f"{root}/{S._new_pointer_name()}", name)
-        S.append_once(spark.read.parquet(f"{run}/audit"), audit, "run_month")
-        done = run
-    return spark.read.parquet(audit)
-
-
 def extend_crimes_table(spark: SparkSession, folder: str, changes=C.SCOPE_HINTS) -> DataFrame:
     """The crimes table with a checked set of changes, written as a new version; scope hints fill new columns."""
     crimes = read_table(spark, folder, "crime_slots")

@@ -9,11 +9,13 @@ failing the job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import variant as V
 from feedmart.functions.text import redact_secrets, route_kind, team_id
+from feedmart.session import checkpointed
 
 META_COLUMNS = ["response_id", "endpoint", "poll_id", "fetched_at", "page_no", "window_no"]
 
@@ -28,13 +30,43 @@ COPY_KEY = ["response_id", "endpoint", "poll_id", "fetched_at", "page_no", "wind
 PARSED_BYTES = 64 * 1024 * 1024
 
 
-def distinct_responses(landing: DataFrame) -> DataFrame:
-    """One row per response_id (copies of a response are identical rows).
+# Places of this many rows fit every executor's memory (24 bytes each).
+MOST_PLACES = 1_000_000
 
-    The aggregate combines copies map-side first, so only one copy per map task crosses the
-    shuffle.
+
+def distinct_responses(landing: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """One row per response_id (copies of a response are identical rows), without those in `loaded`.
+
+    Rows to leave out are found on a scan of the ids alone and then skipped by their place in the files, so
+    bodies are read where they lie and never shuffled.  A landing of fewer files than cores is dealt
+    out by a shuffle instead, which lets all cores parse it; so are rows without a place in a
+    file, and a landing with more than MOST_PLACES rows to leave out.
     """
-    return landing.dropDuplicates([c for c in COPY_KEY if c in landing.columns])
+    places = _places_to_skip(landing, loaded)
+    if places is None:
+        once = landing.dropDuplicates([c for c in COPY_KEY if c in landing.columns])
+        return once if loaded is None else once.join(loaded.select("response_id"), "response_id", "left_anti")
+    return landing.select("*", *_PLACE).join(F.broadcast(places), ["response_id", "_file", "_row"], "left_anti").select(landing.columns)
+
+
+_PLACE = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
+def _places_to_skip(landing: DataFrame, loaded: DataFrame | None) -> DataFrame | None:
+    """Places of further copies and of loaded responses; None if they cannot be told or are too many."""
+    if len(landing._jdf.inputFiles()) < landing.sparkSession.sparkContext.defaultParallelism:
+        return None
+    try:
+        rows = landing.select("response_id", *_PLACE)
+    except AnalysisException:
+        return None
+    place = F.struct("_file", "_row")
+    copied = rows.groupBy("response_id").agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    skipped = rows.join(copied, "response_id").filter(place != F.col("first")).select(rows.columns)
+    if loaded is not None:
+        skipped = skipped.unionByName(rows.join(loaded.select("response_id"), "response_id", "left_semi"))
+    skipped = checkpointed(skipped)
+    return skipped if skipped.count() <= MOST_PLACES else None
 
 
 def for_endpoints(landing: DataFrame, prefix: str | None = None, suffix: str | None = None) -> DataFrame:
@@ -119,15 +151,15 @@ def classify(parsed: DataFrame) -> DataFrame:
     )
 
 
-def responses(landing: DataFrame) -> DataFrame:
-    """Distinct, parsed and classified responses.
+def responses(landing: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Distinct, parsed and classified responses, without those whose id is in `loaded`.
 
     A frame that is already classified (it has `outcome` and `payload`) is returned as it is, so
     a job can classify the landing once, stage it, and hand it to several loaders.
     """
     if {"outcome", "payload"} <= set(landing.columns):
-        return landing
-    return classify(parse(distinct_responses(landing)))
+        return landing if loaded is None else landing.join(loaded.select("response_id"), "response_id", "left_anti")
+    return classify(parse(distinct_responses(landing, loaded)))
 
 
 def response_facts(landing: DataFrame, *facts) -> DataFrame:
