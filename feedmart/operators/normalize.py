@@ -355,7 +355,8 @@ def item_rows(records: DataFrame) -> DataFrame:
         elif k in ITEM_FLAGS:
             e = _flag(v)
         elif k in ITEM_DOUBLES:
-            e = V.as_double(v)
+            # a text counts only if it is a whole number
+            e = F.when(V.is_string(v), V.as_long(v, text="integer").cast("double")).otherwise(V.as_double(v))
         else:
             e = V.as_long(v, text="integer")
         out.append(e.alias(k))

@@ -21,9 +21,19 @@ DUPLICATE_PCT_LIMIT = 5.0
 ERROR_PCT_LIMIT = 5.0
 
 
+def _copies(df: DataFrame) -> DataFrame:
+    """How many rows share each 128-bit fingerprint, that is, are identical (NULLs compare equal).
+
+    Hashes skip NULLs, so which columns are NULL is hashed as well.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    halves = [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"half{seed}") for seed in (1, 2)]
+    return df.select(*halves).groupBy("half1", "half2").count()
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: rows beyond the first copy of each identical row (NULLs compare equal)."""
-    return df.groupBy(*df.columns).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("duplicate_rows"))
+    return _copies(df).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("duplicate_rows"))
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def null_alerts(name: str, df: DataFrame, limit: float = NULL_PCT_LIMIT) -> Data
 
 
 def duplicate_alerts(name: str, df: DataFrame, limit: float = DUPLICATE_PCT_LIMIT) -> DataFrame:
-    counts = df.groupBy(*df.columns).count().agg(
+    counts = _copies(df).agg(
         F.sum("count").alias("_rows"), F.sum(F.col("count") - 1).alias("_dups")
     )
     pct = F.lit(100.0) * F.col("_dups") / F.col("_rows")

@@ -29,24 +29,27 @@ SCOPE_HINTS = (Change("add", "scope_hint_cost", "bigint"), Change("add", "scope_
 
 def refusals(table: DataFrame, changes, required=REQUIRED_CRIME_FIELDS) -> list[str]:
     """Why each change that would break the table is refused."""
-    types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
+    types = {f.name.lower(): f.dataType.simpleString() for f in table.schema.fields}
+    required, added = {name.lower() for name in required}, set()
     out = []
     for ch in changes:
-        exists = ch.column in types
+        name = ch.column.lower()  # Spark does not tell columns apart by case
+        exists = name in types or name in added
         if ch.action == "add":
             if exists:
                 out.append(f"{ch.column} exists already")
             elif ch.required and not table.isEmpty():
                 out.append(f"{ch.column} is required but the table has rows without it")
+            added.add(name)
         elif not exists:
             out.append(f"{ch.column} does not exist")
         elif ch.action == "drop":
-            if ch.column in required:
+            if name in required:
                 out.append(f"{ch.column} is required")
         elif ch.action == "alter":
-            if ch.type is not None and ch.type != types[ch.column]:
-                out.append(f"{ch.column} would change from {types[ch.column]} to {ch.type}")
-            elif ch.column in required and not ch.required:
+            if ch.type is not None and ch.type != types.get(name):
+                out.append(f"{ch.column} would change from {types.get(name)} to {ch.type}")
+            elif name in required and not ch.required:
                 out.append(f"{ch.column} would no longer be required")
         else:
             out.append(f"unknown action {ch.action}")
@@ -61,12 +64,12 @@ def change_table(table: DataFrame, changes, values: DataFrame, keys: list[str],
     bad = refusals(table, changes, required)
     if bad:
         raise ChangeRefused("table change refused: " + "; ".join(bad))
-    dropped = {ch.column for ch in changes if ch.action == "drop"}
+    dropped = {ch.column.lower() for ch in changes if ch.action == "drop"}
     added = [ch for ch in changes if ch.action == "add"]
     filled = [ch.column for ch in added if ch.column in values.columns]
     wide = table.join(values.select(*keys, *filled), keys, "left") if filled else table
     return wide.select(
-        *[n for n in table.columns if n not in dropped],
+        *[n for n in table.columns if n.lower() not in dropped],
         *[(F.col(ch.column) if ch.column in filled else F.lit(None)).cast(ch.type).alias(ch.column) for ch in added],
     )
 

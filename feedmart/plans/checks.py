@@ -117,7 +117,7 @@ def write_checked(spark: SparkSession, folder: str, target: str | None = None) -
 
 
 def manage_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the warehouse tables from field lists, load them, and describe them with row counts."""
+    """Create the warehouse tables from field lists, load and describe them with row counts, then drop them."""
     work = scratch_dir(spark, "manage_tables")
     mgr = S.TableManager(spark)
     type_names = {"bigint": "INTEGER", "double": "FLOAT", "string": "STRING", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP"}
@@ -134,8 +134,11 @@ def manage_tables(spark: SparkSession, folder: str) -> DataFrame:
         names.append(table)
         c = spark.table(table).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(table))
         counts = c if counts is None else counts.unionByName(c)
-    described = mgr.describe(names)
-    return described.join(counts, "table_name")
+    try:
+        return checkpointed(mgr.describe(names).join(counts, "table_name"))
+    finally:
+        for table in names:
+            mgr.delete_table(table)
 
 
 # Sample report a user might submit: crimes and money per team for one status.

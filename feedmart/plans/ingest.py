@@ -52,18 +52,20 @@ def _replace(spark: SparkSession, load: I.Load, work: str, table: str, partition
     return S.read_current(spark, root, schema_of(table)).select(*column_names(table))
 
 
+def _load_polls(spark: SparkSession, folder: str, job: str, table: str, landing: DataFrame) -> DataFrame:
+    """Put the table in place, then replace the rows of the teams that landed a newer complete poll."""
+    warehouse = Warehouse(spark, scratch_dir(spark, job))
+    D.load(warehouse, landing, {table: read_table(spark, folder, table)}, transforms={})
+    _audit(spark, job, _outcomes(D.load_report(warehouse)))
+    return warehouse.read(table)
+
+
 def ingest_crime_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    landing = _landing(spark, folder).filter(endpoint_is("v2_faction_", "_crimes"))
-    responses = checkpointed(L.responses(landing).drop("body", "doc"))
-    load = I.crime_snapshot(responses, read_table(spark, folder, "crime_slots"), checkpointed)
-    table = _replace(spark, load, scratch_dir(spark, "ingest_crime_snapshot"), "crime_slots", ["faction_id"])
-    _audit(spark, "ingest_crime_snapshot", I.run_report(responses, [load]))
-    return table
+    return _load_polls(spark, folder, "ingest_crime_snapshot", "crime_slots", _landing(spark, folder).filter(endpoint_is("v2_faction_", "_crimes")))
 
 
 def ingest_member_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    load = I.member_snapshot(_landing(spark, folder), read_table(spark, folder, "faction_members"), checkpointed)
-    return _replace(spark, load, scratch_dir(spark, "ingest_member_snapshot"), "faction_members", ["faction_id"])
+    return _load_polls(spark, folder, "ingest_member_snapshot", "faction_members", _landing(spark, folder).filter(endpoint_is("v2_faction_", "_members")))
 
 
 def ingest_item_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,10 +46,10 @@ def distinct_responses(landing: DataFrame, loaded: DataFrame | None = None) -> D
     if places is None:
         once = landing.dropDuplicates([c for c in COPY_KEY if c in landing.columns])
         return once if loaded is None else once.join(loaded.select("response_id"), "response_id", "left_anti")
-    return landing.select("*", *_PLACE).join(F.broadcast(places), ["response_id", "_file", "_row"], "left_anti").select(landing.columns)
+    return landing.selectExpr("*", *_PLACE).join(F.broadcast(places), ["response_id", "_file", "_row"], "left_anti").select(landing.columns)
 
 
-_PLACE = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+_PLACE = ["xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row"]
 
 
 def _places_to_skip(landing: DataFrame, loaded: DataFrame | None) -> DataFrame | None:
@@ -57,7 +57,7 @@ def _places_to_skip(landing: DataFrame, loaded: DataFrame | None) -> DataFrame |
     if len(landing._jdf.inputFiles()) < landing.sparkSession.sparkContext.defaultParallelism:
         return None
     try:
-        rows = landing.select("response_id", *_PLACE)
+        rows = landing.selectExpr("response_id", *_PLACE)
     except AnalysisException:
         return None
     place = F.struct("_file", "_row")

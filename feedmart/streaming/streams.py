@@ -5,22 +5,27 @@ keeps its progress in a checkpoint folder and is safe to stop and restart:
 
 * history streams use `foreachBatch` and append only response ids the target table does not hold
   yet (the table is its own ledger), so a replayed micro-batch adds nothing;
-* the crimes snapshot stages crimes responses once per response id, then decides the teams of the
-  batch anew from their staged responses, so pages of a poll may straddle batches;
-* finished crimes are de-duplicated on (team, crime id) in the streaming state store and written
-  by the file sink, whose own log makes the output exactly-once.
+* the crimes snapshot keeps what each response said and decides the teams of the batch anew from
+  that, so pages of a poll may straddle batches;
+* finished crimes are de-duplicated on (team, crime id) and written by the file sink, whose own log
+  makes the output exactly-once.  Their ids can never be forgotten, so they are kept on the
+  executors' disks (RocksDB) rather than in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.text import endpoint_is, team_id
+from feedmart.functions.text import endpoint_is
+from feedmart.operators import deliveries as D
 from feedmart.operators import ingest as I
 from feedmart.operators import normalize as N
 from feedmart.operators import sinks as S
-from feedmart.session import checkpointed
+from feedmart.operators.warehouse import Warehouse
 from feedmart.sources import landing as L
 from feedmart.tables import LANDING_SCHEMA, column_names, schema_of
 
@@ -73,31 +78,18 @@ def stream_crime_snapshot(spark: SparkSession, source: str, initial: DataFrame,
                    file_glob: str | None = None):
     """Keep the crimes table at each team's newest complete poll as responses stream in.
 
-    A team is decided anew from all its staged responses whenever a batch brings one of them, so a
-    poll that proves bad with a late page gives way to the poll before it, or to the team's rows in
-    `initial`.  Rejected records and bad responses are logged once per response.
+    `target` is a warehouse with the table crime_slots.  A batch parses only its own responses; which poll a team
+    shows follows from all responses loaded so far, so a poll that proves bad with a late page gives
+    way to the poll before it, or to the team's rows in `initial`.  Only teams of the batch are written.
     """
-    staging, seed = f"{target}_staging", f"{target}_seed"
-    cols = column_names("crime_slots")
-    if S.current_version(spark, seed) is None:
-        S.write_replace(initial.select(*cols), seed, refuse_empty=False)
-    if S.current_version(spark, target) is None:
-        S.write_replace(S.read_current(spark, seed, schema_of("crime_slots")), target, ["faction_id"], refuse_empty=False)
+    warehouse = Warehouse(spark, target)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        crimes = df.filter(endpoint_is("v2_faction_", "_crimes")).withColumn("faction_id", team_id(F.col("endpoint")))
-        teams = crimes.select("faction_id").distinct()
-        if teams.isEmpty():
-            return
-        S.append_once(crimes, staging, "response_id", ["faction_id"])
-        staged = spark.read.schema(crimes.schema).parquet(staging).join(teams, "faction_id", "left_semi")
-        shown = S.read_current(spark, target, schema_of("crime_slots")).join(teams, "faction_id", "left_anti")
-        start = S.read_current(spark, seed, schema_of("crime_slots")).join(teams, "faction_id", "left_semi")
-        load = I.crime_snapshot(staged.drop("faction_id"), shown.select(*cols).unionByName(start.select(*cols)), checkpointed)
-        S.write_replace(load.table, target, ["faction_id"], refuse_empty=False)
-        S.append_once(load.rejected, f"{target}_quarantine", "response_id")
-        S.append_once(load.errors, f"{target}_error_log", "response_id")
+        warehouse.remove_replaced()  # by earlier batches, so that readers have the time of a batch to finish
+        D.load(warehouse, df.filter(endpoint_is("v2_faction_", "_crimes")), {"crime_slots": initial}, transforms={})
 
+    with warehouse.change() as change:
+        D.start(change, {"crime_slots": initial})
     return _run(landing_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(batch), checkpoint, once, interval)
 
 
@@ -118,4 +110,25 @@ def stream_finished_crimes(spark: SparkSession, source: str, target: str, checkp
                    file_glob: str | None = None):
     """Emit each finished crime once to a Parquet folder (file sink, exactly once)."""
     out = finished_crimes(landing_stream(spark, source, max_files_per_trigger, file_glob))
-    return _run(out.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, once, interval)
+    with state_on_disk(spark):
+        return _run(out.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, once, interval)
+
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",  # a batch uploads its changes only
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB; others of the session keep their own setting."""
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedmart.operators import contracts as K
 from feedmart.operators import ingest as I
 from feedmart.operators import sinks as S
+from feedmart.operators.warehouse import Warehouse
 from feedmart.plans import checks, ingest, landing as jobs
 from feedmart.session import checkpoint_root
 from feedmart.sources import paging as P
@@ -43,12 +44,12 @@ def test_a_poll_that_proves_bad_later_gives_way_to_the_one_before(spark, tmp_pat
     for rows in (first, late, first):  # the third delivery repeats the first
         landing(spark, rows).coalesce(1).write.mode("append").parquet(source)
         T.stream_crime_snapshot(spark, source, empty, target, f"{tmp_path}/progress")
-        shown.append([r.id for r in S.read_current(spark, target, schema_of("crime_slots")).collect()])
+        shown.append([r.id for r in Warehouse(spark, target).read("crime_slots").collect()])
     assert shown == [[20], [10], [10]]
     batch = I.crime_snapshot(spark.read.schema(LANDING_SCHEMA).parquet(source), empty).table
     assert [r.id for r in batch.collect()] == [10]
-    assert [r.response_id for r in spark.read.parquet(f"{target}_quarantine").collect()] == [2]
-    assert [r.error_code for r in spark.read.parquet(f"{target}_error_log").collect()] == [5]
+    assert [r.response_id for r in Warehouse(spark, target).read("quarantine").collect()] == [2]
+    assert [r.error_code for r in Warehouse(spark, target).read("error_log").collect()] == [5]
 
 
 def test_the_latest_page_wins_for_records_keyed_by_id(spark):

@@ -40,3 +40,15 @@ def test_copies_are_dropped_without_shuffling_bodies(spark, sf001, view):
     text = formatted(spark, view(read_table(spark, sf001, "api_responses")))
     shuffles = [part for part in text.split("\n\n") if ") Exchange" in part]
     assert shuffles and not any("body#" in part or "doc#" in part for part in shuffles)
+
+
+def test_flattening_many_files_shuffles_no_bodies(spark, sf001, tmp_path):
+    landed = read_table(spark, sf001, "api_responses").filter("endpoint LIKE 'v2_faction_%'").limit(60).persist()
+    copies = landed.unionByName(landed.limit(20)).repartition(2 * spark.sparkContext.defaultParallelism)
+    copies.write.parquet(f"{tmp_path}/api_responses.parquet")
+    many = read_table(spark, str(tmp_path), "api_responses")
+    assert sources.distinct_responses(many).exceptAll(landed).isEmpty() and sources.distinct_responses(many).count() == 60
+    loaded = landed.limit(30).select("response_id")
+    assert sources.distinct_responses(many, loaded).count() == 30
+    for job in (landing.flatten_crimes, landing.flatten_members, landing.flatten_faction_basic, landing.flatten_faction_currency):
+        assert "Exchange" not in plan_text(job(spark, str(tmp_path))).replace("BroadcastExchange", "")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators import ingest as I
 from feedmart.operators import sinks as S
+from feedmart.operators.warehouse import Warehouse
 from feedmart.streaming import streams as T
 from feedmart.tables import column_names, read_table, schema_of
 
@@ -24,11 +25,11 @@ def test_write_if_empty(spark):
     assert spark.read.parquet(path).count() == 2
 
 
-def _split_landing(spark, folder, parts=4):
+def _split_landing(spark, folder, parts=4, src=None):
     """The landing written as several files, so a stream sees several micro-batches."""
-    src = tempfile.mkdtemp(prefix="landing-")
+    src = src or tempfile.mkdtemp(prefix="landing-")
     land = read_table(spark, folder, "api_responses")
-    land.repartition(parts, "response_id").write.mode("overwrite").parquet(src)
+    land.repartition(parts, "response_id").write.mode("append").parquet(src)
     return src
 
 
@@ -47,7 +48,13 @@ def test_history_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
 def test_finished_crimes_stream_emits_each_crime_once(spark, sf001):
     src = _split_landing(spark, sf001)
     work = tempfile.mkdtemp(prefix="finished-")
-    T.stream_finished_crimes(spark, src, f"{work}/out", f"{work}/cp", max_files_per_trigger=1)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    for _ in range(2):  # the second run starts from the checkpoint and sees every response again
+        query = T.stream_finished_crimes(spark, src, f"{work}/out", f"{work}/cp", max_files_per_trigger=1)
+        _split_landing(spark, sf001, 1, src)
+    assert any("rocksdb" in key for key in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(setting) == before
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == out.select("faction_id", "id").distinct().count() > 0
     assert out.filter(~F.col("status").isin("Successful", "Failure", "Expired")).count() == 0
@@ -58,7 +65,7 @@ def test_crime_snapshot_stream_equals_batch(spark, sf001):
     work = tempfile.mkdtemp(prefix="snapshot-")
     initial = read_table(spark, sf001, "crime_slots")
     T.stream_crime_snapshot(spark, src, initial, f"{work}/t", f"{work}/cp", max_files_per_trigger=1)
-    got = S.read_current(spark, f"{work}/t", schema_of("crime_slots")).select(*column_names("crime_slots"))
+    got = Warehouse(spark, f"{work}/t").read("crime_slots")
     want = I.crime_snapshot(read_table(spark, sf001, "api_responses"), initial).table
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
