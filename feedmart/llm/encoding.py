@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ class BatchEncoder:
             spec = json.load(f)
         vocab = spec["model"]["vocab"]
         self.special = "|".join(pc_quote(t["content"]) for t in spec.get("added_tokens", []))
+        # A mark that a normaliser parts from its letter belongs to the punctuation after it.
+        self.uncertain = f"{UNCERTAIN}|[{growing_letters()}]" if spec.get("normalizer") else UNCERTAIN
         # True for ids that open (byte-level) or close (word-end suffix) a word.
         self.edge = np.zeros(max([*vocab.values(), *(t["id"] for t in spec.get("added_tokens", []))]) + 1, bool)
         suffix = spec["model"].get("end_of_word_suffix")
@@ -67,7 +70,7 @@ class BatchEncoder:
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
     def _step(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        alone = pc.match_substring_regex(texts, f"{UNCERTAIN}|{self.special}" if self.special else UNCERTAIN) if self.cuts else pa.array([True] * len(texts))
+        alone = pc.match_substring_regex(texts, f"{self.uncertain}|{self.special}" if self.special else self.uncertain) if self.cuts else pa.array([True] * len(texts))
         alone = np.asarray(alone.to_numpy(zero_copy_only=False), bool)
         marked = pc.if_else(pa.array(alone), "", texts)
         marked = pc.replace_substring_regex(marked, WORD_END, rf"\1{CUT}\2")
@@ -143,6 +146,12 @@ def pc_quote(text: str) -> str:
     return "".join(c if c.isalnum() else rf"\x{{{ord(c):x}}}" for c in text)
 
 
+def growing_letters() -> str:
+    """All letters that become several characters when composed or lower-cased."""
+    letters = (chr(c) for c in range(128, 0x30000) if chr(c).isalpha())
+    return "".join(c for c in letters if len(unicodedata.normalize("NFC", c).lower()) > 1)
+
+
 def cuts_are_certain(spec: dict) -> bool:
     """Whether the tokenizer cuts words between a letter or digit and punctuation, and before a single space."""
     pre = spec.get("pre_tokenizer") or {}

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+import numpy as np
 import plain
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart.llm import jobs, simhash
+from feedmart.llm import jobs, simhash, toxicity
 
 
 def test_toxicity_of_held_out_documents(spark, sf001):
@@ -39,10 +40,10 @@ def test_page_texts_leave_out_the_rest(spark, sf001):
 
 def test_one_row_of_each_group_stays(spark):
     texts = [(3, plain.LINE), (2, plain.LINE.upper()), (2, plain.LINE.upper()), (None, plain.LINE), (None, "other words"), (5, None), (6, ""), (None, "other words")]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, fingerprint string")
+    docs = spark.createDataFrame([(i, t, "x", "y", "z") for i, t in texts], "doc_id long, text string, fingerprint string, _copy string, _nth string")
     kept = simhash.keep_first(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.collect(), key=str) == sorted([(2, plain.LINE.upper(), "x"), (None, "other words", "x"), (5, None, "x")], key=str)
+    assert sorted(kept.collect(), key=str) == sorted([(2, plain.LINE.upper(), "x", "y", "z"), (None, "other words", "x", "y", "z"), (5, None, "x", "y", "z")], key=str)
 
 
 def test_stages_keep_columns_and_clean_documents(spark, sf001):
@@ -55,9 +56,23 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
         docs = after
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+    assert packed.where("ids is null or length(ids) != 4 * length").count() == 0
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_stages_take_empty_tables(spark, sf001, name):
     docs = jobs.table(spark, sf001, "documents").limit(0)
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, sf001).count() == 0
+
+
+@pytest.mark.parametrize("n", [10, 40, 400])
+def test_half_of_the_labels_may_be_toxic(spark, n):
+    rng = np.random.default_rng(n)
+    words = [f"{a}{b}" for a in ("river", "stone", "cloud", "paper", "light") for b in ("s", "ed", "ing", "er", "ly", "ful", "")]
+    # made-up insults in every second text
+    texts = [" ".join([*rng.choice(words, 60), *(["zorkhead", "you", "blarg"] if i % 2 else [])]) for i in range(n + 40)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, None), (-2, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(n)], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.keep_civil(docs, toxicity.learn_examples(docs, labels)).collect()}
+    assert kept >= {-1, -2, *range(0, n + 40, 2)}
+    assert n < 40 or kept.isdisjoint(range(1, n + 40, 2))

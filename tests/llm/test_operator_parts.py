@@ -18,7 +18,7 @@ from feedmart.llm import encoding, language_model, main_text, packing, personal_
 def test_batches_encode_like_whole_texts(name, monkeypatch):
     monkeypatch.setattr(encoding, "STEP_BYTES", 100)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = plain.ODD_TEXTS * 2 + ["İx Éa ǅ क़ख Σας ΣΑΣ", "12,345.67 $$$ab### _a_b", "१२ ½x² 'll", "a  b"]
+    texts = plain.ODD_TEXTS * 2 + ["İSTANBUL BELEDİYESİ, 2024", "क़, ख़! שׁ. ΐ?", "İx Éa ǅ क़ख Σας ΣΑΣ", "12,345.67 $$$ab### _a_b", "१२ ½x² 'll", "a  b"]
     ids, counts = encoding.BatchEncoder(path).encode(pa.array(texts, pa.string()).slice(1))
     whole = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
     assert counts.tolist() == [len(w) for w in whole]
@@ -117,3 +117,32 @@ def test_sections_named_by_their_titles_stay():
     weights = {tag: p - 0.5 for tag, p in main_text.GUESS.items()} | {"": main_text.OTHER - 0.5}
     page = f'<article>{TEXT}<h2 id="how-to-share-files">How to share files</h2><p>Put them in a folder.</p><section id="related-work"><h2>Related work</h2><p>Others did this before.</p></section></article>'
     assert main_text.main_text(page, weights).split("\n")[3:] == ["How to share files", "Put them in a folder.", "Related work", "Others did this before."]
+
+
+@pytest.mark.parametrize(("part", "text"), [
+    ('<p>Open <span class="menu">File</span> and choose Save.</p>', "Open File and choose Save."),
+    ('<p>Call <code class="search">find</code> first.</p>', "Call find first."),
+    ('<section class="search-algorithms"><p>They find things.</p></section>', "They find things."),
+    ('<p class="related-work">Others did this before.</p>', "Others did this before."),
+    ("<p>Here <math><mi>x</mi></math> is a <label>name</label>.</p>", "Here x is a name."),
+    ('<div class="ad-box"><p>Buy this great thing now</p></div><p class="ad">Buy</p><div class="share-buttons">Tell others</div>', ""),
+])
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_words_in_classes_cut_no_text(part, text, around):
+    weights = {tag: p - 0.5 for tag, p in main_text.GUESS.items()} | {"": main_text.OTHER - 0.5}
+    got = main_text.main_text(f"<html><body><{around}>{TEXT}{part}<p>The end of it.</p></{around}></body></html>", weights)
+    assert got.split("\n")[3:-1] == ([text] if text else [])
+
+
+def test_words_after_a_context_have_probabilities_that_sum_to_one(spark):
+    words = {language_model.END: 30, "the": 50, "river": 4, "ripe": 1, "stone": 9, "paper": 2}
+    named, total = pa.array([language_model.END, "the"]), sum(words.values()) + 0.5 * (len(words) + 1)
+    shares = language_model.symbol_shares(spark.createDataFrame([*words.items()], "word string, n long"), named, total)
+    assert shares.sum() == pytest.approx(1)
+    tree, bits = language_model.SuffixTree(np.log(shares)), language_model.BITS
+    symbols = language_model.symbols_of(pa.array(list(words)), named)
+    after = np.uint64(1 << bits) | symbols.astype(np.uint64)
+    pairs, place = np.unique(after, return_index=True)
+    tree.grow(np.array([1], np.uint64), np.array([50.0]), pairs[:3], np.array([1.0, 2.0, 40.0]))
+    chance = np.exp(tree.score(after, np.ones(len(after)))) * (np.array([*words.values()]) + 0.5) / total / shares[symbols]
+    assert 0.99 < chance.sum() <= 1
