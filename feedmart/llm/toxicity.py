@@ -24,7 +24,10 @@ from feedmart.llm.words import plain_words
 
 STARTS = (3, 4, 5, 6)  # lengths of word starts, in bytes
 LONGEST = 40  # longer words count by their starts only
-PRIOR = 2  # texts of average toxicity that each term's share starts from
+PRIOR = 2  # least number of texts of average toxicity that each term's share starts from
+ODDS = 4  # a term weighs something if it raises the odds of a toxic text so many times, and above one half
+MOST_DOUBT = 0.25  # the share of toxic texts that votes start from, at most
+UNSURE = 0.49  # the highest score of a text without a known term: nothing speaks for calling it toxic
 BLOCK = 256  # examples
 VOTES = 15  # neighbours
 DOUBT = 1.0  # weight of the examples' average beside the neighbours' votes
@@ -57,8 +60,8 @@ class Examples:
     the rows (term, example, weight) sorted by term and example.
     """
 
-    def __init__(self, terms: dict[bytes, int], strength: np.ndarray, idf: np.ndarray, postings: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray, ids: np.ndarray, average: float):
-        self.terms, self.strength, self.idf, self.postings, self.labels, self.ids, self.average = terms, strength, idf, postings, labels, ids, average
+    def __init__(self, terms: dict[bytes, int], strength: np.ndarray, idf: np.ndarray, postings: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray, ids: np.ndarray, average: float, unknown: float):
+        self.terms, self.strength, self.idf, self.postings, self.labels, self.ids, self.average, self.unknown = terms, strength, idf, postings, labels, ids, average, unknown
         self.of_word = WordTerms(terms)
         term, example, weight = postings
         self.blocks = -(-len(labels) // BLOCK)
@@ -71,7 +74,7 @@ class Examples:
         self.known = functools.lru_cache(maxsize=1 << 16)(self._vote)
 
     def __reduce__(self):
-        return Examples, (self.terms, self.strength, self.idf, self.postings, self.labels, self.ids, self.average)
+        return Examples, (self.terms, self.strength, self.idf, self.postings, self.labels, self.ids, self.average, self.unknown)
 
     def counts(self, words: list[bytes]) -> tuple[tuple[int, int], ...]:
         """(term, times it occurs) of a text, known terms only."""
@@ -109,27 +112,37 @@ class Examples:
         return near, scores
 
     def _vote(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
-        """The score and the neighbours' ids; texts without known terms get the average.
+        """The score and the neighbours' ids; texts without known terms get the share of toxic ones among such labelled texts.
 
         Votes count by cosine and by how strongly the text's own terms go with the label.
         """
         if not counts or not len(self.labels):
-            return self.average, []
+            return self.unknown, []
         rows, weights = self.vector(counts)
         near, scores = self.nearest(rows, weights)
         votes = scores * min(1.0, float(np.linalg.norm(self.strength[rows])))
-        return float((votes @ self.labels[near] + DOUBT * self.average) / (votes.sum() + DOUBT)), self.ids[near].tolist()
+        return float((votes @ self.labels[near] + DOUBT * min(self.average, MOST_DOUBT)) / (votes.sum() + DOUBT)), self.ids[near].tolist()
 
     def score(self, text: str | None) -> tuple[float, list]:
         return self.known(self.counts(plain_words(text)))
 
 
+def least_share(average: float) -> tuple[float, float]:
+    """(texts of average toxicity to start a term's share from, share above which the term weighs something).
+
+    The more common toxic texts are, the more often a term stands in toxic ones by chance.
+    """
+    odds = min(average, 0.99) / (1 - min(average, 0.99))
+    return max(PRIOR, 10 * odds), max(0.5, ODDS * odds / (1 + ODDS * odds))
+
+
 def build_examples(terms: list[bytes], texts_with: np.ndarray, toxic_with: np.ndarray, texts: int, toxic: int) -> Examples:
     """Examples that know their terms but hold no texts yet."""
     average = toxic / texts if texts else 0.0
-    strength = np.maximum(0.0, 2 * (toxic_with + PRIOR * average) / (texts_with + PRIOR) - 1)
+    prior, least = least_share(average)
+    strength = np.maximum(0.0, ((toxic_with + prior * average) / (texts_with + prior) - least) / (1 - least))
     none = np.zeros(0, np.int64)
-    return Examples({t: i for i, t in enumerate(terms)}, strength, np.log((texts + 1) / texts_with), (none, none, np.zeros(0)), np.zeros(0), none, average)
+    return Examples({t: i for i, t in enumerate(terms)}, strength, np.log((texts + 1) / texts_with), (none, none, np.zeros(0)), np.zeros(0), none, average, min(average, UNSURE))
 
 
 def add_texts(known: Examples, ids: list[int], labels: list[int], counts: list[tuple[tuple[int, int], ...]]) -> Examples:
@@ -140,7 +153,7 @@ def add_texts(known: Examples, ids: list[int], labels: list[int], counts: list[t
     term, weight = (np.concatenate(v) for v in zip(*vectors, strict=True))
     example = np.repeat(np.arange(len(vectors)), [len(r) for r, _ in vectors])
     order = np.lexsort((example, term))
-    return Examples(known.terms, known.strength, known.idf, (term[order], example[order], weight[order]), np.array(labels, float), np.array(ids, np.int64), known.average)
+    return Examples(known.terms, known.strength, known.idf, (term[order], example[order], weight[order]), np.array(labels, float), np.array(ids, np.int64), known.average, known.unknown)
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
@@ -170,7 +183,9 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
 
     stats = texts.select("text", "toxic").mapInArrow(count_terms, "term binary, n long, t long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
     # All other terms weigh nothing.
-    stats = stats.where(2 * (F.col("t") + PRIOR * total.t / max(1, total.n)) > F.col("n") + PRIOR).orderBy("term").toArrow()
+    average = total.t / max(1, total.n)
+    prior, least = least_share(average)
+    stats = stats.where(F.col("t") + prior * average > least * (F.col("n") + prior)).orderBy("term").toArrow()
     empty = build_examples(stats["term"].to_pylist(), stats["n"].to_numpy(), stats["t"].to_numpy(), total.n, total.t)
     shared = docs.sparkSession.sparkContext.broadcast(empty)
 
@@ -182,6 +197,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
             yield out.filter(pc.greater(pc.list_value_length(found), 0))
 
     rows = texts.mapInArrow(count, "doc_id long, toxic int, counts array<array<long>>").toArrow().sort_by("doc_id")
+    others, toxic = total.n - len(rows), total.t - sum(rows["toxic"].to_pylist())
+    empty.unknown = min((toxic + average) / (others + 1), UNSURE)
     return add_texts(empty, rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), rows["counts"].to_pylist())
 
 
@@ -192,7 +209,8 @@ def _counted(held: Counter, toxic: Counter) -> pa.RecordBatch:
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """(doc_id, score, neighbours) of every row: 0 to 1, and the doc_ids of the examples that voted.
 
-    Null and empty texts, and texts without a known term, get the examples' average.
+    Null and empty texts, and texts without a known term, get the share of toxic ones among such labelled
+    texts, but never one half.
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
@@ -206,7 +224,7 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
 
 
 def keep_civil(docs: DataFrame, examples: Examples, limit: float = 0.5) -> DataFrame:
-    """The documents whose score is below `limit`, with all their columns."""
+    """The documents whose score is below `limit`, with all their columns; so null and empty texts stay."""
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
