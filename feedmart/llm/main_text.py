@@ -23,16 +23,22 @@ NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9:-]*)")
 HINT = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 ID = re.compile(r"""\bid\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is no text.
-RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "math"}
+RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object"}
 #: Elements that hold no text of an article.
-ASIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "label", "fieldset"}
+ASIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "fieldset"}
 #: Words in an element's class, id or role that mark it as no part of an article, unless it holds the article.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comentarios kommentare commentaires complementary consent contentinfo "
     "cookie cookies disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice outbrain paywall popup promo promoted promotion "
     "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split())
+#: Words that say nothing about what such an element holds; any other word beside them may be the article's subject.
+PLAIN_WORDS = set(
+    "area article articles bar block body bottom box button buttons card col column container content entry form global group header icon icons inline inner item items left link links list "
+    "main message outer overlay page panel post posts primary right row section secondary site slot story text thread title top unit view wrap wrapper".split())
 #: Elements that start and end a block of text.
 BLOCKS = set("address article blockquote body caption center dd details div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that hold text rather than boxes; a word in their class is often the subject of the text.
+TEXTS = set("p pre blockquote section figure table li dl h1 h2 h3 h4 h5 h6".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "td", "header"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,9 +66,11 @@ def _is_aside(name: str, in_article: bool) -> bool:
     return name in ASIDE or name == "header" and not in_article
 
 
-def _is_hinted(tag: str) -> bool:
+def _is_hinted(tag: str, sure: bool = False) -> bool:
+    """Whether a class, id or role names something beside the article; with `sure`, only if it names nothing else."""
     hints = " ".join(HINT.findall(tag)).lower()
-    return bool(hints) and not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", hints))
+    names = [set(re.findall(r"[a-z]+", name)) for name in (hints.split() if sure else [hints])]
+    return any(not ASIDE_WORDS.isdisjoint(words) and (not sure or words <= ASIDE_WORDS | PLAIN_WORDS) for words in names)
 
 
 def _title_id(tag: str) -> list[str]:
@@ -127,7 +135,7 @@ def blocks_of(page: str) -> list[Block]:
         last = name if not closes else "/" + name if name in BLOCKS else last
         opens = not closes and name not in VOID
         sure = opens and _is_aside(name, article > 0)
-        hinted = opens and not sure and name not in ("html", "body") and _is_hinted(ID.sub("", tag) if name in HEADINGS else tag)
+        hinted = opens and not sure and name in BLOCKS - {"body", "html"} and _is_hinted(ID.sub("", tag) if name in HEADINGS else tag, article > 0 or name in TEXTS)
         aside = sure or hinted and name not in ("article", "main") or opens and name == "form"
         if name in CONTAINERS or aside or closes and any(n == name for n, _ in stack):
             if not closes:
