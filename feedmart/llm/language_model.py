@@ -165,16 +165,28 @@ class SuffixTree:
         self.states.append((contexts[keep], np.log(spare / (totals + kinds))[keep], pairs[keep[group]], np.log(p)[keep[group]]))
 
 
-def learn_tree(docs: DataFrame, named: pa.Array) -> SuffixTree:
+def symbol_shares(counts: DataFrame, named: pa.Array, total: float) -> np.ndarray:
+    """Each symbol's share of all tokens: that of its words, as `score_documents` smooths it.
+
+    The half that stands for unseen words is spread over all symbols, so the shares sum to one.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.bincount(symbols_of(batch.column("word"), named), batch.column("n").to_numpy() + 0.5, 1 << BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(sums)), pa.array(sums[sums > 0])], names=["symbol", "n"])
+
+    rows = counts.mapInArrow(add, "symbol long, n double").groupBy("symbol").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.full(1 << BITS, 0.5 / (1 << BITS))
+    sums[rows["symbol"].to_numpy()] += rows["n"].to_numpy()
+    return sums / total
+
+
+def learn_tree(docs: DataFrame, named: pa.Array, shares: np.ndarray, total: int) -> SuffixTree:
     """Grow the tree by one symbol of context in each pass over the texts."""
-    tree, contexts, total = None, None, 0
+    tree, contexts = SuffixTree(np.log(shares)), None
     for depth in range(1, DEPTH + 1):
         counts = stored(count_sequences(docs, named, depth, contexts), "sequences")
-        if tree is None:
-            first = counts.groupBy(F.col("key").bitwiseAND((1 << BITS) - 1).alias("s")).agg(F.sum("n").alias("n")).toPandas()
-            total, seen = int(first["n"].sum()), np.full(1 << BITS, 0.5)
-            seen[first["s"].to_numpy(int)] += first["n"].to_numpy(float)
-            tree = SuffixTree(np.log(seen / seen.sum()))
         # Shares of all tokens bound both tables: there are at most 1 / RARE contexts and 1 / SELDOM pairs.
         known = counts.groupBy(F.shiftright("key", BITS).alias("context")).agg(F.sum("n").alias("n")).where(F.col("n") > RARE * total)
         often = counts.where(F.col("n") > SELDOM * total).join(F.broadcast(known.select("context")), F.shiftright("key", BITS) == F.col("context"), "left_semi")
@@ -206,7 +218,8 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     # The end comes first, as symbol 0; the other symbols of their own are the most frequent words.
     by_count = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
     named = pa.array([END, *(w for w in by_count if w != END)][:NAMED])
-    tree = learn_tree(docs.where(is_training), named)
+    shares = symbol_shares(counts, named, n_all + 0.5 * (v_all + 1))
+    tree = learn_tree(docs.where(is_training), named, shares, n_all)
     shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, named, tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
