@@ -29,8 +29,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in sequences of 4,096 tokens."""
-    return packing.pack_documents(docs, jobs.tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
+    """The tokens of every remaining document, with their places in sequences of 4,096."""
+    return packing.pack_documents(docs, jobs.tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096, with_ids=True)
 
 
 STAGES = [
