@@ -2,9 +2,13 @@
 
 The tree predicts each token from the ones before it.  Frequent words are symbols of their own; all
 other words share symbols by their first letters, and within a symbol go by their frequency.  The tree
-keeps the contexts, of up to DEPTH symbols, after which the next symbol is distributed otherwise than
-after the shorter context.  Each token is predicted by the longest context kept, smoothed by the
-shorter ones, and finally by word frequency.
+keeps the contexts, of up to DEPTH symbols, that occur often enough to judge and after which the next
+symbol is distributed otherwise than after the shorter context.  Each token is predicted by the longest
+context kept, smoothed by the shorter ones, and finally by word frequency.
+
+The least counts are fixed, so the tree grows with the texts.  Contexts of one symbol are no more than
+there are symbols, and every task holds them; all longer ones stay in a table, which meets the tokens by
+the last two symbols of their context.
 """
 
 from __future__ import annotations
@@ -22,11 +26,12 @@ from feedmart.llm.encoding import byte_steps
 from feedmart.llm.stored import stored
 
 END = "\n"  # the token after a text's last word; no word contains white space
-DEPTH = 2
+DEPTH = 3
 NAMED, CLASSES = 1024, 1021  # symbols for single words, and for words by their first two bytes
 BITS = 11  # of a symbol
-RARE, SELDOM = 2e-4, 1e-6  # least shares of all tokens that a context, and a symbol after it, must have
+LEAST, SEEN = 64, 4  # times that a context, and a symbol after it, must occur
 DIVERGENCE = 0.01  # nats by which a context must change the next symbol's distribution
+SPREAD = 8  # parts of the tokens after the same two symbols
 FREQUENT = 1 << 18  # words whose counts every task gets; the counts of all others are joined
 STEP = 6 << 20  # bytes of text taken apart at once
 
@@ -68,22 +73,19 @@ def symbols_of(words: pa.Array, named: pa.Array) -> np.ndarray:
     return np.where(place >= 0, place, NAMED + first % CLASSES)
 
 
-def contexts_of(symbols: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key of each token and the DEPTH before it, number of those in the same text), for tokens in text order.
-
-    Every text follows an end, so the first token has one symbol before it.
-    """
-    key, end = np.zeros(len(symbols), np.uint64), np.uint64(0)
-    padded = np.concatenate([np.full(DEPTH, end), symbols.astype(np.uint64)])
-    for back in range(DEPTH + 1):
-        key |= padded[DEPTH - back:len(padded) - back] << np.uint64(BITS * back)
-    starts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=size))])[owner]
-    return key, np.minimum(np.arange(len(symbols)) - starts + 1, DEPTH)
+def sequences_of(symbols: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """A key of each token and the DEPTH before it, for tokens in text order; every text follows a row of ends."""
+    age = np.arange(len(symbols)) - np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=size))])[owner]
+    key = symbols.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        key |= np.where(age >= back, np.roll(symbols, back), 0).astype(np.int64) << BITS * back
+    return key
 
 
-def _cut(key: np.ndarray, depth: int) -> np.ndarray:
-    """Keys of the last `depth` symbols and the next one."""
-    return key & np.uint64((1 << BITS * (depth + 1)) - 1)
+def _cut(key, depth: int):
+    """Keys, in an array or a column, of the last `depth` symbols and the next one."""
+    mask = (1 << BITS * (depth + 1)) - 1
+    return key.bitwiseAND(F.lit(mask)) if isinstance(key, Column) else key & mask
 
 
 def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -95,18 +97,18 @@ def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owner[order], codes[order], words
 
 
-def count_sequences(docs: DataFrame, named: pa.Array, depth: int, contexts: np.ndarray | None) -> DataFrame:
-    """(key, n): how often each symbol follows each context of `depth` symbols; only the given contexts, if any."""
+def count_sequences(docs: DataFrame, named: pa.Array, depth: int, after: np.ndarray | None = None) -> DataFrame:
+    """(key, n): how often each symbol follows each context of `depth` symbols; only after those two last symbols that `after` marks, if given."""
+    marks = docs.sparkSession.sparkContext.broadcast(after)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0)
+        keys, counts, after = np.zeros(0, np.int64), np.zeros(0), marks.value
         for batch in steps(batches):
             owner, codes, words = tokens_of(batch)
-            key, age = contexts_of(symbols_of(words, named)[codes], owner, len(batch))
-            key = _cut(key[age >= depth], depth)
-            if contexts is not None:
-                key = key[_find(contexts, key >> np.uint64(BITS))[0]]
-            keys, where = np.unique(np.concatenate([keys, key]), return_inverse=True)
+            key = sequences_of(symbols_of(words, named)[codes], owner, len(batch))
+            if after is not None:
+                key = key[after[_cut(key >> BITS, 1)]]
+            keys, where = np.unique(np.concatenate([keys, _cut(key, depth)]), return_inverse=True)
             counts = np.bincount(where, np.concatenate([counts, np.ones(len(key))]), len(keys))
             if len(keys) > 1_000_000:
                 yield _batch(keys, counts)
@@ -117,52 +119,104 @@ def count_sequences(docs: DataFrame, named: pa.Array, depth: int, contexts: np.n
 
 
 def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "n"])
-
-
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(sorted_keys, keys), max(0, len(sorted_keys) - 1))
-    return (sorted_keys[at] == keys if len(sorted_keys) else np.zeros(len(keys), bool)), at
-
-
-class SuffixTree:
-    """Log-probabilities of symbols by context; `states` holds, for each depth, the contexts kept."""
-
-    def __init__(self, first: np.ndarray):
-        self.first = first  # of each symbol without context
-        self.states: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.uint64),) * 4]
-
-    def score(self, key: np.ndarray, age: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each key's last symbol after the ones before it."""
-        out, left = np.zeros(len(key)), np.arange(len(key))
-        for depth in range(len(self.states) - 1, 0, -1):
-            contexts, shares, pairs, logs = self.states[depth]
-            deep = left[age[left] >= depth]
-            known, at = _find(contexts, _cut(key[deep], depth) >> np.uint64(BITS))
-            deep, at = deep[known], at[known]
-            if len(deep):
-                seen, pair = _find(pairs, _cut(key[deep], depth))
-                out[deep] += np.where(seen, logs[pair] if len(logs) else 0.0, shares[at])
-                done = np.zeros(len(key), bool)
-                done[deep[seen]] = True
-                left = left[~done[left]]
-        out[left] += self.first[_cut(key[left], 0).astype(np.int64)]
-        return out
-
-    def grow(self, contexts: np.ndarray, totals: np.ndarray, pairs: np.ndarray, n: np.ndarray) -> None:
-        """Add the next depth: of the sorted contexts, those that change the next symbol's distribution.
-
-        Symbols missing from `pairs` share what is left of a context's total as after the shorter context.
-        """
-        depth = len(self.states)
-        group = np.searchsorted(contexts, pairs >> np.uint64(BITS))
-        kept, kinds = np.bincount(group, n, len(contexts)), np.bincount(group, minlength=len(contexts)) + 1
-        shorter = np.exp(self.score(pairs, np.full(len(pairs), depth - 1)))
-        spare = totals - kept + kinds
-        p = (n + spare[group] * shorter) / (totals + kinds)[group]
-        rest, before = (np.maximum(1 - np.bincount(group, x, len(contexts)), 1e-12) for x in (p, shorter))
-        keep = np.bincount(group, p * np.log(p / shorter), len(contexts)) + rest * np.log(rest / before) >= DIVERGENCE
-        self.states.append((contexts[keep], np.log(spare / (totals + kinds))[keep], pairs[keep[group]], np.log(p)[keep[group]]))
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], names=["key", "n"])
+
+
+def _marked(keys: DataFrame) -> np.ndarray:
+    """For each two symbols, whether `keys` has them; there are no more than 4 ** BITS."""
+    marks = np.zeros(1 << 2 * BITS, bool)
+    marks[keys.toArrow().column(0).to_numpy()] = True
+    return marks
+
+
+def grow(pairs: DataFrame, totals: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """(context, weight, key, p, q, base) for the contexts in `totals` and the symbols seen after them.
+
+    p is the symbol's probability after the context, q the one after the shorter context.  All other
+    symbols share what is left, `weight`, as after the shorter context.  base is the probability that
+    tasks know without the table: q for contexts of one symbol, else p after the last symbol alone.
+    """
+    pairs = pairs.select("key", "n", F.shiftright("key", BITS).alias("context"))
+    found = pairs.groupBy("context").agg(F.sum("n").alias("found"), (F.count("*") + 1).alias("kinds"))
+    known = totals.select(F.col("key").alias("context"), F.col("n").alias("total")).join(found, "context")
+    known = known.select("context", (F.col("total") + F.col("kinds")).alias("whole"), (F.col("total") - F.col("found") + F.col("kinds")).alias("spare"))
+    below = shorter.select(F.col("key").alias("below"), F.col("p").alias("q"), (F.col("p") if depth < 3 else F.col("base")).alias("base"))
+    return pairs.join(known, "context").join(below, _cut(F.col("key"), depth - 1) == F.col("below")).select(
+        "context", F.log(F.col("spare") / F.col("whole")).alias("weight"), "key", ((F.col("n") + F.col("spare") * F.col("q")) / F.col("whole")).alias("p"), "q", "base")
+
+
+def diverging(nodes: DataFrame) -> DataFrame:
+    """The contexts that change the next symbol's distribution by DIVERGENCE or more."""
+    rest, before = (F.greatest(1 - F.sum(c), F.lit(1e-12)) for c in ("p", "q"))
+    change = F.sum(F.col("p") * F.log(F.col("p") / F.col("q"))) + rest * F.log(rest / before)
+    return nodes.groupBy("context").agg(change.alias("change")).where(F.col("change") >= DIVERGENCE).select("context")
+
+
+def learn_tree(docs: DataFrame, named: pa.Array, shares: np.ndarray, least: int, seen: int) -> dict[int, DataFrame]:
+    """The tree's nodes by the length of their contexts, as `grow` gives them.
+
+    A context is kept if it diverges from the shorter one, or if a longer one that ends in it is kept.
+    """
+    short = stored(count_sequences(docs, named, 1), "pairs")
+    deep = stored(count_sequences(docs, named, DEPTH, _marked(short.where(F.col("n") >= least).select("key"))), "sequences")
+    counts = {d: (short if d < 2 else deep).groupBy(_cut(F.col("key"), d).alias("key")).agg(F.sum("n").alias("n")) for d in range(DEPTH + 1)}
+    nodes = {0: docs.sparkSession.createDataFrame([*enumerate(shares.tolist())], "key long, p double")}
+    for depth in range(1, DEPTH + 1):
+        totals = counts[depth - 1].where(F.col("n") >= least)
+        if depth > 1:  # before a text's start there are only ends: a second one tells nothing
+            totals = totals.where(F.shiftright("key", BITS * (depth - 2)) > 0)
+        nodes[depth] = stored(grow(counts[depth].where(F.col("n") >= seen), totals, nodes[depth - 1], depth), "nodes")
+    tree, kept = {}, None
+    for depth in range(DEPTH, 0, -1):
+        own = diverging(nodes[depth])
+        kept = own if kept is None else own.union(kept.select(_cut(F.col("context"), depth - 1))).distinct()
+        kept = stored(kept, "contexts")
+        tree[depth] = nodes[depth].join(kept, "context", "left_semi")
+    return tree
+
+
+def entries(nodes: DataFrame, depth: int) -> DataFrame:
+    """(place, id, value) of the symbols after contexts and of the contexts themselves, to be found by `gains`."""
+    last = _cut(F.col("context"), 1) * SPREAD
+    pairs = nodes.select((last + F.col("key") % (1 << BITS) % SPREAD).alias("place"), (F.col("key") + F.lit(2 * depth << 56)).alias("id"), F.log(F.col("p") / F.col("base")).alias("value"))
+    contexts = nodes.groupBy("context").agg(F.max("weight").alias("value"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))) if depth > 1 else F.lit(0)
+    return pairs.union(contexts.select("context", "value", parts.alias("part")).select(last + F.col("part"), F.col("context") + F.lit(2 * depth + 1 << 56), "value"))
+
+
+def gains(ids: np.ndarray, values: np.ndarray, key: np.ndarray, depths: range) -> np.ndarray:
+    """What contexts of these lengths, longest first, add to the log-probability of each key's last symbol."""
+
+    def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+        return ids[at] == wanted, values[at]
+
+    out, left = np.zeros(len(key)), np.ones(len(key), bool)
+    for depth in depths if len(ids) else ():
+        pair, gain = find(_cut(key, depth) + (2 * depth << 56))
+        context, weight = find((_cut(key, depth) >> BITS) + (2 * depth + 1 << 56))
+        out += left * np.where(pair, gain, context * weight)
+        left &= ~pair
+    return out
+
+
+def add_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, score) from entries and tokens in order of their place, at each place the entries first.
+
+    Memory holds a batch and the entries of one place.
+    """
+    places, ids, values = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for batch in batches:
+        place, row, key, value = (c.to_numpy() for c in batch.columns)
+        entry = row < 0
+        places, ids, values = (np.concatenate(x) for x in ((places, place[entry]), (ids, key[entry]), (values, value[entry])))
+        order = np.argsort(ids, kind="stable")
+        rows, where = np.unique(row[~entry], return_inverse=True)
+        sums = np.bincount(where, gains(ids[order], values[order], key[~entry], range(DEPTH, 1, -1)), len(rows))
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums / np.log(10))], names=["row", "score"])
+        if len(place):
+            last = places == place[-1]
+            places, ids, values = places[last], ids[last], values[last]
 
 
 def symbol_shares(counts: DataFrame, named: pa.Array, total: float) -> np.ndarray:
@@ -182,54 +236,44 @@ def symbol_shares(counts: DataFrame, named: pa.Array, total: float) -> np.ndarra
     return sums / total
 
 
-def learn_tree(docs: DataFrame, named: pa.Array, shares: np.ndarray, total: int) -> SuffixTree:
-    """Grow the tree by one symbol of context in each pass over the texts."""
-    tree, contexts = SuffixTree(np.log(shares)), None
-    for depth in range(1, DEPTH + 1):
-        counts = stored(count_sequences(docs, named, depth, contexts), "sequences")
-        # Shares of all tokens bound both tables: there are at most 1 / RARE contexts and 1 / SELDOM pairs.
-        known = counts.groupBy(F.shiftright("key", BITS).alias("context")).agg(F.sum("n").alias("n")).where(F.col("n") > RARE * total)
-        often = counts.where(F.col("n") > SELDOM * total).join(F.broadcast(known.select("context")), F.shiftright("key", BITS) == F.col("context"), "left_semi")
-        known, often = known.toPandas().sort_values("context"), often.toPandas().sort_values("key")
-        contexts = known["context"].to_numpy(np.int64).astype(np.uint64)
-        tree.grow(contexts, known["n"].to_numpy(float), often["key"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(float))
-        # A longer context is a frequent pair.
-        contexts = often["key"][often["n"] > RARE * total].to_numpy(np.int64).astype(np.uint64)
-    return tree
-
-
-def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
+def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, seen: int = SEEN) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row, learned from the rows that `is_training` picks.
 
     Tokens are lower-cased words and one end.  n_known counts those seen in training, train_tokens all
     training tokens.  base_score adds up log10((c + 0.5) / (N + 0.5 (V + 1))) with each token's training
     count c, of N tokens and V distinct ones; score is the tree's log10-probability of the text.  Null
-    texts count as empty; without training rows no token is known.
+    texts count as empty; without training rows no token is known.  Contexts must occur `least` times in
+    training, and symbols after them `seen` times, to have a place of their own in the tree.
     """
     counts = stored(count_words(docs.where(is_training)), "words")
     sizes = counts.groupBy(F.floor(4 * F.log2("n")).alias("size")).agg(F.count("*").alias("v"), F.sum("n").alias("n"), F.min("n").alias("least")).collect()
     n_all, v_all = sum(r.n for r in sizes), sum(r.v for r in sizes)
-    least, room = float("inf"), FREQUENT
+    often, room = float("inf"), FREQUENT
     for r in sorted(sizes, key=lambda r: -r.least):
         room -= r.v
-        least = r.least if room >= 0 else least
-    frequent = counts.where(F.col("n") >= F.lit(least)).toArrow()
+        often = r.least if room >= 0 else often
+    frequent = counts.where(F.col("n") >= F.lit(often)).toArrow()
     bottom = np.log10(n_all + 0.5 * (v_all + 1))
     # The end comes first, as symbol 0; the other symbols of their own are the most frequent words.
     by_count = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
     named = pa.array([END, *(w for w in by_count if w != END)][:NAMED])
     shares = symbol_shares(counts, named, n_all + 0.5 * (v_all + 1))
-    tree = learn_tree(docs.where(is_training), named, shares, n_all)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, named, tree))
+    tree = learn_tree(docs.where(is_training), named, shares, least, seen)
+    top = entries(tree[1], 1).select("id", "value").toArrow().sort_by("id")
+    shared = docs.sparkSession.sparkContext.broadcast((
+        frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, named,
+        top["id"].to_numpy(), top["value"].to_numpy(), _marked(tree[2].select("context").distinct())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, named, tree = shared.value
+        known, logs, named, ids, values, deeper = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in steps(batches):
             size = len(batch)
             owner, codes, words = tokens_of(batch)
             symbols = symbols_of(words, named)[codes]
-            gain = (tree.score(*contexts_of(symbols, owner, size)) - tree.first[symbols]) / np.log(10)
+            key = sequences_of(symbols, owner, size)
+            gain = gains(ids, values, key, range(1, 0, -1)) / np.log(10)
+            deep = deeper[_cut(key >> BITS, 1)]
             place = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
             common = place[codes] >= 0
             sums = [np.bincount(owner, minlength=size), np.bincount(owner[common], minlength=size), np.bincount(owner[common], logs[place[codes[common]]], size), np.bincount(owner, gain, size)]
@@ -237,19 +281,29 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
             rare, times = np.unique(owner[~common] * len(words) + codes[~common], return_counts=True)
             n = len(rare)
             none = np.zeros(n)
+            ends = np.cumsum(np.concatenate([[0], np.bincount(owner[deep], minlength=size), none])).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([row + np.arange(size), row + rare // len(words)])),
                 pa.concat_arrays([pa.array([f" {row + i}" for i in range(size)], pa.string()), words.take(pa.array(rare % len(words)))]),
                 pa.array(np.concatenate([np.zeros(size, np.int64), times])),
                 pa.concat_arrays([batch.column("doc_id"), pa.nulls(n, pa.int64())]),
                 *(pa.array(np.concatenate([s, none.astype(s.dtype)])) for s in sums),
-            ], names=["row", "word", "times", "doc_id", "n_tokens", "n_known", "base", "score"])
+                pa.ListArray.from_arrays(ends, key[deep]),
+            ], names=["row", "word", "times", "doc_id", "n_tokens", "n_known", "base", "score", "keys"])
             row += size
 
-    parts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "row long, word string, times long, doc_id long, n_tokens long, n_known long, base double, score double")
-    seen = F.coalesce("n", F.lit(0))
+    parts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        score, "row long, word string, times long, doc_id long, n_tokens long, n_known long, base double, score double, keys array<long>"), "tokens")
+    count = F.coalesce("n", F.lit(0))
     joined = parts.join(counts, "word", "left").select(
-        "row", "doc_id", "n_tokens", "score", (F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        (F.col("base") + F.when(F.col("times") > 0, F.col("times") * (F.log10(seen + 0.5) - F.lit(float(bottom)))).otherwise(0.0)).alias("base"))
-    whole = joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
+        "row", "doc_id", "n_tokens", "score", (F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        (F.col("base") + F.when(F.col("times") > 0, F.col("times") * (F.log10(count + 0.5) - F.lit(float(bottom)))).otherwise(0.0)).alias("base"))
+    # Tokens after two symbols that the table knows meet its entries for them.
+    tokens = parts.select("row", F.explode("keys").alias("key"))
+    place = _cut(F.shiftright("key", BITS), 1) * SPREAD + F.col("key") % (1 << BITS) % SPREAD
+    tokens = tokens.select(place.alias("place"), "row", "key", F.lit(0.0).alias("value"))
+    for depth in range(2, DEPTH + 1):
+        tokens = tokens.union(entries(tree[depth], depth).select("place", F.lit(-1), "id", "value"))
+    deep = tokens.repartition("place").sortWithinPartitions("place", "row").mapInArrow(add_gains, "row long, score double")
+    whole = joined.unionByName(deep, allowMissingColumns=True).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     return whole.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (F.col("base") + F.col("score")).alias("score"))

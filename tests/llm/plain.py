@@ -6,7 +6,7 @@ import hashlib
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -91,3 +91,44 @@ def unigrams(texts: dict[int, str | None]) -> dict[int, tuple[int, int, int, flo
 
 def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+class SuffixTree:
+    """A suffix tree over whole words, each its own symbol of `symbols`, held in dictionaries."""
+
+    def __init__(self, texts: list[list[str]], depth: int, least: int, seen: int, divergence: float, symbols: int):
+        self.depth, self.follow, words = depth, defaultdict(Counter), Counter()
+        for text in texts:
+            tokens = [""] * depth + text + [""]
+            for i in range(depth, len(tokens)):
+                words[tokens[i]] += 1
+                for d in range(1, depth + 1):
+                    self.follow[tuple(tokens[i - d:i])][tokens[i]] += 1
+        self.bottom = sum(words.values()) + 0.5 * (len(words) + 1)
+        self.words = {w: (n + 0.5) / self.bottom for w, n in words.items()}
+        self.shares = {w: p + 0.5 / symbols / self.bottom for w, p in self.words.items()}
+        self.seen, self.kept = seen, set()
+        for context, after in self.follow.items():
+            often = [w for w, n in after.items() if n >= seen]
+            if sum(after.values()) >= least and often and context[:2] != ("", ""):
+                p, q = ([self.chance(c, w) for w in often] for c in (context, context[1:]))
+                rest, before = max(1 - sum(p), 1e-12), max(1 - sum(q), 1e-12)
+                if sum(a * math.log(a / b) for a, b in zip(p, q, strict=True)) + rest * math.log(rest / before) >= divergence:
+                    self.kept |= {context[i:] for i in range(len(context))}
+
+    def chance(self, context: tuple[str, ...], word: str) -> float:
+        """The word's probability after the context, kept or not."""
+        if not context:
+            return self.shares[word]
+        after = self.follow[context]
+        often = {w: n for w, n in after.items() if n >= self.seen}
+        total, kinds = sum(after.values()), len(often) + 1
+        return (often.get(word, 0) + (total - sum(often.values()) + kinds) * self.chance(context[1:], word)) / (total + kinds)
+
+    def state(self, before: list[str]) -> tuple[str, ...]:
+        """The longest context kept that ends the tokens before."""
+        return next((c for d in range(self.depth, 0, -1) if (c := tuple(before[-d:])) in self.kept), ())
+
+    def score(self, text: list[str]) -> float:
+        tokens = [""] * self.depth + text + [""]
+        return sum(math.log10(self.chance(self.state(tokens[:i]), tokens[i]) * self.words[tokens[i]] / self.shares[tokens[i]]) for i in range(self.depth, len(tokens)))

@@ -33,17 +33,6 @@ def test_words_of_slices():
         assert got == [re.findall(plain.SPACES, plain.lower(t)) for t in plain.ODD_TEXTS[start:start + 3]]
 
 
-def test_next_symbols_have_probabilities_that_sum_to_one():
-    bits = language_model.BITS
-    tree = language_model.SuffixTree(np.log(np.full(1 << bits, 1 / (1 << bits))))
-    pairs = np.array([5 << bits | 1, 5 << bits | 2, 6 << bits | 1], np.uint64)
-    tree.grow(np.array([5, 6], np.uint64), np.array([100.0, 10.0]), pairs, np.array([60.0, 30.0, 10.0]))
-    for context in (4, 5, 6):
-        keys = np.arange(1 << bits, dtype=np.uint64) + np.uint64(context << bits)
-        assert np.exp(tree.score(keys, np.ones(len(keys)))).sum() == pytest.approx(1)
-    assert len(tree.states[1][0]) == 2
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_huge_texts_count_like_whole_ones(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -132,17 +121,3 @@ def test_words_in_classes_cut_no_text(part, text, around):
     weights = {tag: p - 0.5 for tag, p in main_text.GUESS.items()} | {"": main_text.OTHER - 0.5}
     got = main_text.main_text(f"<html><body><{around}>{TEXT}{part}<p>The end of it.</p></{around}></body></html>", weights)
     assert got.split("\n")[3:-1] == ([text] if text else [])
-
-
-def test_words_after_a_context_have_probabilities_that_sum_to_one(spark):
-    words = {language_model.END: 30, "the": 50, "river": 4, "ripe": 1, "stone": 9, "paper": 2}
-    named, total = pa.array([language_model.END, "the"]), sum(words.values()) + 0.5 * (len(words) + 1)
-    shares = language_model.symbol_shares(spark.createDataFrame([*words.items()], "word string, n long"), named, total)
-    assert shares.sum() == pytest.approx(1)
-    tree, bits = language_model.SuffixTree(np.log(shares)), language_model.BITS
-    symbols = language_model.symbols_of(pa.array(list(words)), named)
-    after = np.uint64(1 << bits) | symbols.astype(np.uint64)
-    pairs, place = np.unique(after, return_index=True)
-    tree.grow(np.array([1], np.uint64), np.array([50.0]), pairs[:3], np.array([1.0, 2.0, 40.0]))
-    chance = np.exp(tree.score(after, np.ones(len(after)))) * (np.array([*words.values()]) + 0.5) / total / shares[symbols]
-    assert 0.99 < chance.sum() <= 1
