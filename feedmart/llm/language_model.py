@@ -6,9 +6,9 @@ keeps the contexts, of up to DEPTH symbols, that occur often enough to judge and
 symbol is distributed otherwise than after the shorter context.  Each token is predicted by the longest
 context kept, smoothed by the shorter ones, and finally by word frequency.
 
-The least counts are fixed, so the tree grows with the texts.  Contexts of one symbol are no more than
-there are symbols, and every task holds them; all longer ones stay in a table, which meets the tokens by
-the last two symbols of their context.
+The least counts are fixed, so the tree grows with the texts.  Every task holds the part that serves most
+tokens, up to a fixed size: the contexts of one symbol, and longer ones by their last two symbols.  The
+other contexts stay in a table, where their tokens meet them.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ BITS = 11  # of a symbol
 LEAST, SEEN = 64, 4  # times that a context, and a symbol after it, must occur
 DIVERGENCE = 0.01  # nats by which a context must change the next symbol's distribution
 SPREAD = 8  # parts of the tokens after the same two symbols
+HELD = 1 << 21  # symbols after contexts of two or more that every task gets
 FREQUENT = 1 << 18  # words whose counts every task gets; the counts of all others are joined
 STEP = 6 << 20  # bytes of text taken apart at once
 
@@ -97,10 +98,16 @@ def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owner[order], codes[order], words
 
 
-def count_sequences(docs: DataFrame, named: pa.Array, depth: int, after: np.ndarray | None = None) -> DataFrame:
-    """(key, n): how often each symbol follows each context of `depth` symbols; only after those two last symbols that `after` marks, if given."""
+def count_sequences(docs: DataFrame, named: pa.Array, depths: range, after: np.ndarray | None = None) -> DataFrame:
+    """(depth, key, n): how often each symbol follows each context of `depth` symbols; only after those two last symbols that `after` marks, if given."""
     marks = docs.sparkSession.sparkContext.broadcast(after)
 
+    def sums(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for depth in depths:
+            cut, where = np.unique(_cut(keys, depth), return_inverse=True)
+            n = np.bincount(where, counts, len(cut)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cut), depth, np.int32)), pa.array(cut), pa.array(n)], names=["depth", "key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, after = np.zeros(0, np.int64), np.zeros(0), marks.value
         for batch in steps(batches):
@@ -108,29 +115,18 @@ def count_sequences(docs: DataFrame, named: pa.Array, depth: int, after: np.ndar
             key = sequences_of(symbols_of(words, named)[codes], owner, len(batch))
             if after is not None:
                 key = key[after[_cut(key >> BITS, 1)]]
-            keys, where = np.unique(np.concatenate([keys, _cut(key, depth)]), return_inverse=True)
+            keys, where = np.unique(np.concatenate([keys, _cut(key, depths[-1])]), return_inverse=True)
             counts = np.bincount(where, np.concatenate([counts, np.ones(len(key))]), len(keys))
-            if len(keys) > 1_000_000:
-                yield _batch(keys, counts)
+            if len(keys) > 2_000_000:
+                yield from sums(keys, counts)
                 keys, counts = keys[:0], counts[:0]
-        yield _batch(keys, counts)
-
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
+        yield from sums(keys, counts)
 
-def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], names=["key", "n"])
-
-
-def _marked(keys: DataFrame) -> np.ndarray:
-    """For each two symbols, whether `keys` has them; there are no more than 4 ** BITS."""
-    marks = np.zeros(1 << 2 * BITS, bool)
-    marks[keys.toArrow().column(0).to_numpy()] = True
-    return marks
+    return docs.select(F.col("text").cast("string")).mapInArrow(count, "depth int, key long, n long").groupBy("depth", "key").agg(F.sum("n").alias("n"))
 
 
 def grow(pairs: DataFrame, totals: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
-    """(context, weight, key, p, q, base) for the contexts in `totals` and the symbols seen after them.
+    """(context, whole, weight, key, p, q, base) for the contexts in `totals` and the symbols seen after them.
 
     p is the symbol's probability after the context, q the one after the shorter context.  All other
     symbols share what is left, `weight`, as after the shorter context.  base is the probability that
@@ -142,7 +138,7 @@ def grow(pairs: DataFrame, totals: DataFrame, shorter: DataFrame, depth: int) ->
     known = known.select("context", (F.col("total") + F.col("kinds")).alias("whole"), (F.col("total") - F.col("found") + F.col("kinds")).alias("spare"))
     below = shorter.select(F.col("key").alias("below"), F.col("p").alias("q"), (F.col("p") if depth < 3 else F.col("base")).alias("base"))
     return pairs.join(known, "context").join(below, _cut(F.col("key"), depth - 1) == F.col("below")).select(
-        "context", F.log(F.col("spare") / F.col("whole")).alias("weight"), "key", ((F.col("n") + F.col("spare") * F.col("q")) / F.col("whole")).alias("p"), "q", "base")
+        "context", "whole", F.log(F.col("spare") / F.col("whole")).alias("weight"), "key", ((F.col("n") + F.col("spare") * F.col("q")) / F.col("whole")).alias("p"), "q", "base")
 
 
 def diverging(nodes: DataFrame) -> DataFrame:
@@ -157,9 +153,12 @@ def learn_tree(docs: DataFrame, named: pa.Array, shares: np.ndarray, least: int,
 
     A context is kept if it diverges from the shorter one, or if a longer one that ends in it is kept.
     """
-    short = stored(count_sequences(docs, named, 1), "pairs")
-    deep = stored(count_sequences(docs, named, DEPTH, _marked(short.where(F.col("n") >= least).select("key"))), "sequences")
-    counts = {d: (short if d < 2 else deep).groupBy(_cut(F.col("key"), d).alias("key")).agg(F.sum("n").alias("n")) for d in range(DEPTH + 1)}
+    often = F.col("n") >= min(least, seen)
+    short = stored(count_sequences(docs, named, range(2)).where(often), "pairs")
+    after = np.zeros(1 << 2 * BITS, bool)
+    after[short.where((F.col("depth") == 1) & (F.col("n") >= least)).select("key").toArrow()["key"].to_numpy()] = True
+    long = stored(count_sequences(docs, named, range(2, DEPTH + 1), after).where(often), "sequences")
+    counts = {d: (short if d < 2 else long).where(F.col("depth") == d) for d in range(DEPTH + 1)}
     nodes = {0: docs.sparkSession.createDataFrame([*enumerate(shares.tolist())], "key long, p double")}
     for depth in range(1, DEPTH + 1):
         totals = counts[depth - 1].where(F.col("n") >= least)
@@ -175,13 +174,42 @@ def learn_tree(docs: DataFrame, named: pa.Array, shares: np.ndarray, least: int,
     return tree
 
 
-def entries(nodes: DataFrame, depth: int) -> DataFrame:
-    """(place, id, value) of the symbols after contexts and of the contexts themselves, to be found by `gains`."""
-    last = _cut(F.col("context"), 1) * SPREAD
-    pairs = nodes.select((last + F.col("key") % (1 << BITS) % SPREAD).alias("place"), (F.col("key") + F.lit(2 * depth << 56)).alias("id"), F.log(F.col("p") / F.col("base")).alias("value"))
-    contexts = nodes.groupBy("context").agg(F.max("weight").alias("value"))
-    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))) if depth > 1 else F.lit(0)
-    return pairs.union(contexts.select("context", "value", parts.alias("part")).select(last + F.col("part"), F.col("context") + F.lit(2 * depth + 1 << 56), "value"))
+def entries(nodes: DataFrame, depth: int, parts: int = 1) -> DataFrame:
+    """(place, id, value) of the symbols after contexts and of the contexts themselves, to be found by `gains`.
+
+    Symbols after the same two are dealt to `parts` places, and each of these has the contexts.
+    """
+    last = _cut(F.col("context"), 1) * parts
+    pairs = nodes.select((last + F.col("key") % (1 << BITS) % parts).alias("place"), (F.col("key") + F.lit(2 * depth << 56)).alias("id"), F.log(F.col("p") / F.col("base")).alias("value"))
+    contexts = nodes.groupBy("context").agg(F.max("weight").alias("value")).select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    return pairs.union(contexts.select(last + F.col("part"), F.col("context") + F.lit(2 * depth + 1 << 56), "value"))
+
+
+def divide_tree(tree: dict[int, DataFrame], held: int) -> tuple[pa.Table, np.ndarray, DataFrame]:
+    """The tree's entries for every task, marks of the two last symbols whose contexts are not among them, and the entries of those.
+
+    Tasks get contexts of one symbol, and of the longer ones those that serve most tokens for their size.
+    There are no more than 4 ** BITS last two symbols to choose from.
+    """
+    last = _cut(F.col("context"), 1).alias("last")
+    longer = {d: tree[d].withColumn("last", last) for d in range(2, DEPTH + 1)}
+    groups = longer[2].select("last", "whole")
+    for d in range(3, DEPTH + 1):
+        groups = groups.union(longer[d].select("last", F.lit(0)))
+    groups = groups.groupBy("last").agg(F.max("whole").alias("n"), F.count("*").alias("size")).toArrow().sort_by("last")
+    lasts, n, size = (c.to_numpy() for c in groups.columns)
+    order = np.argsort(-n / size, kind="stable")
+    chosen = lasts[order[np.cumsum(size[order]) <= held]]
+    outside = np.zeros(1 << 2 * BITS, bool)
+    outside[lasts] = True
+    outside[chosen] = False
+    inner = tree[1].sparkSession.createDataFrame(pa.table({"last": chosen}))
+    top, table = entries(tree[1], 1), None
+    for d, nodes in longer.items():
+        top = top.union(entries(nodes.join(inner, "last", "left_semi"), d))
+        rest = entries(nodes.join(inner, "last", "left_anti"), d, SPREAD)
+        table = rest if table is None else table.union(rest)
+    return top.select("id", "value").toArrow().sort_by("id"), outside, table
 
 
 def gains(ids: np.ndarray, values: np.ndarray, key: np.ndarray, depths: range) -> np.ndarray:
@@ -236,7 +264,7 @@ def symbol_shares(counts: DataFrame, named: pa.Array, total: float) -> np.ndarra
     return sums / total
 
 
-def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, seen: int = SEEN) -> DataFrame:
+def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, seen: int = SEEN, held: int = HELD) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row, learned from the rows that `is_training` picks.
 
     Tokens are lower-cased words and one end.  n_known counts those seen in training, train_tokens all
@@ -244,6 +272,7 @@ def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, se
     count c, of N tokens and V distinct ones; score is the tree's log10-probability of the text.  Null
     texts count as empty; without training rows no token is known.  Contexts must occur `least` times in
     training, and symbols after them `seen` times, to have a place of their own in the tree.
+    `held` bounds the part of the tree that every task gets; it changes no result.
     """
     counts = stored(count_words(docs.where(is_training)), "words")
     sizes = counts.groupBy(F.floor(4 * F.log2("n")).alias("size")).agg(F.count("*").alias("v"), F.sum("n").alias("n"), F.min("n").alias("least")).collect()
@@ -258,22 +287,21 @@ def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, se
     by_count = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
     named = pa.array([END, *(w for w in by_count if w != END)][:NAMED])
     shares = symbol_shares(counts, named, n_all + 0.5 * (v_all + 1))
-    tree = learn_tree(docs.where(is_training), named, shares, least, seen)
-    top = entries(tree[1], 1).select("id", "value").toArrow().sort_by("id")
+    top, outside, table = divide_tree(learn_tree(docs.where(is_training), named, shares, least, seen), held)
     shared = docs.sparkSession.sparkContext.broadcast((
-        frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, named,
-        top["id"].to_numpy(), top["value"].to_numpy(), _marked(tree[2].select("context").distinct())))
+        frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, named, top["id"].to_numpy(), top["value"].to_numpy(), outside))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, named, ids, values, deeper = shared.value
+        known, logs, named, ids, values, outside = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in steps(batches):
             size = len(batch)
             owner, codes, words = tokens_of(batch)
             symbols = symbols_of(words, named)[codes]
             key = sequences_of(symbols, owner, size)
-            gain = gains(ids, values, key, range(1, 0, -1)) / np.log(10)
-            deep = deeper[_cut(key >> BITS, 1)]
+            distinct, where = np.unique(key, return_inverse=True)
+            gain = sum(gains(ids, values, distinct, depths) for depths in (range(1, 0, -1), range(DEPTH, 1, -1)))[where] / np.log(10)
+            deep = outside[_cut(key >> BITS, 1)]
             place = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
             common = place[codes] >= 0
             sums = [np.bincount(owner, minlength=size), np.bincount(owner[common], minlength=size), np.bincount(owner[common], logs[place[codes[common]]], size), np.bincount(owner, gain, size)]
@@ -298,12 +326,10 @@ def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, se
     joined = parts.join(counts, "word", "left").select(
         "row", "doc_id", "n_tokens", "score", (F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
         (F.col("base") + F.when(F.col("times") > 0, F.col("times") * (F.log10(count + 0.5) - F.lit(float(bottom)))).otherwise(0.0)).alias("base"))
-    # Tokens after two symbols that the table knows meet its entries for them.
+    # Tokens after contexts that tasks don't hold meet the table's entries for them.
     tokens = parts.select("row", F.explode("keys").alias("key"))
     place = _cut(F.shiftright("key", BITS), 1) * SPREAD + F.col("key") % (1 << BITS) % SPREAD
-    tokens = tokens.select(place.alias("place"), "row", "key", F.lit(0.0).alias("value"))
-    for depth in range(2, DEPTH + 1):
-        tokens = tokens.union(entries(tree[depth], depth).select("place", F.lit(-1), "id", "value"))
+    tokens = tokens.select(place.alias("place"), "row", "key", F.lit(0.0).alias("value")).union(table.select("place", F.lit(-1), "id", "value"))
     deep = tokens.repartition("place").sortWithinPartitions("place", "row").mapInArrow(add_gains, "row long, score double")
     whole = joined.unionByName(deep, allowMissingColumns=True).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     return whole.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (F.col("base") + F.col("score")).alias("score"))

@@ -24,13 +24,14 @@ def texts() -> list[list[str]]:
     return out
 
 
-def test_scores_equal_a_plain_tree(spark, texts):
+@pytest.mark.parametrize("held", [0, 150, 1 << 20])  # none, some and all of the longer contexts
+def test_scores_equal_a_plain_tree(spark, texts, held):
     tree = plain.SuffixTree(texts[:300], language_model.DEPTH, 20, 2, language_model.DIVERGENCE, 1 << language_model.BITS)
     assert {len(c) for c in tree.kept} == {1, 2, 3}
     known = [i for i, text in enumerate(texts) if set(text) <= set(tree.words)]
     assert max(known) > 300
     docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string").repartition(3, "doc_id")
-    got = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 300, least=20, seen=2).collect()}
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 300, least=20, seen=2, held=held).collect()}
     assert len(got) == len(texts)
     assert [got[i] for i in known] == pytest.approx([tree.score(texts[i]) for i in known])
 
