@@ -1,10 +1,12 @@
-"""Estimates, the freshness check and submitted SQL, with results worked by hand."""
+"""Estimates, the freshness check, schema changes and submitted SQL, with results worked by hand."""
 
 import datetime as dt
 
+from pyspark.sql import types as T
 from test_report_cases import T0, crime_row, frame
 
 from feedmart.operators import analytics as A
+from feedmart.operators import contracts as K
 from feedmart.plans import checks
 
 
@@ -42,3 +44,14 @@ def test_values_are_no_part_of_submitted_sql(spark, sf001):
     totals = checks.run_sql(spark, sf001).collect()
     crimes = spark.read.parquet(f"{sf001}/crime_slots.parquet").where("status = 'Successful'")
     assert sum(r.crimes for r in totals) == crimes.select("faction_id", "id").distinct().count()
+
+
+def test_changes_that_new_fields_make_to_a_table(spark):
+    table = T._parse_datatype_string("id bigint, name string, level bigint, score double, position string, server_timestamp timestamp")
+    fields = [("members", "id", "integer"), ("members", "name", "integer"), ("members", "score", "float"), ("members", "rank", "string"), ("items", "level", "integer")]
+    inferred = spark.createDataFrame(fields, "kind string, field string, field_type string")
+    changes = K.evolve_table(table, inferred)
+    assert {r.field: (r.change_kind, r.allowed) for r in changes.collect()} == {
+        "id": ("same", True), "name": ("type_change", False), "score": ("same", True), "rank": ("added", True),
+        "level": ("dropped", False), "position": ("dropped", True),
+    }
