@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators import archive
+from feedmart.operators import archive, crime_times
 from feedmart.operators import normalize as N
 from feedmart.operators import sinks as S
 from feedmart.operators import timelines
@@ -129,6 +129,11 @@ def crime_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.crime_lifecycle(_landing(spark, folder))
 
 
+def repair_crime_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Times of every landed crime, also those that came as text or only in an earlier poll."""
+    return crime_times.repair_crime_times(timelines.accepted_crimes(_landing(spark, folder)))
+
+
 def archive_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Write the polls worth keeping to an archive, check that it reads back whole, and list them."""
     work = scratch_dir(spark, "archive_landing")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import analytics as A
-from feedmart.operators import finance, forecast, quality, staffing
+from feedmart.operators import finance, forecast, histories, quality, ratings, staffing
 from feedmart.operators import reports as R
 from feedmart.operators import sinks as S
 from feedmart.session import scratch_dir
@@ -171,3 +171,18 @@ def staff_open_slots(spark: SparkSession, folder: str) -> DataFrame:
 def predict_crime_success(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each open crime, and each of the latest finished ones, is to succeed."""
     return forecast.predict_crime_success(_crimes(spark, folder))
+
+
+def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Jumps in the teams' treasury, points, respect and size that are far from usual."""
+    return histories.detect_anomalies(_funds(spark, folder), _profiles(spark, folder))
+
+
+def forecast_treasury(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's money in the coming week with an 80 % range, and the same for the last week as a check."""
+    return histories.forecast_treasury(_funds(spark, folder))
+
+
+def rate_members(spark: SparkSession, folder: str) -> DataFrame:
+    """What each member adds to the odds of success, whatever the crime and the others in it."""
+    return ratings.rate_members(_crimes(spark, folder))
