@@ -58,3 +58,20 @@ def missing_responses(archive: DataFrame, kept: DataFrame) -> DataFrame:
     """Kept polls of which the archive holds more or fewer responses than it should."""
     held = archive.groupBy("endpoint", "poll_id").agg(F.count("response_id").alias("held"))
     return kept.join(held, ["endpoint", "poll_id"], "left").filter(F.coalesce("held", F.lit(0)) != F.col("responses"))
+
+
+def compare_restored(expected: DataFrame, restored: DataFrame) -> DataFrame:
+    """Per endpoint: rows of two tables, and rows of each without an equal in the other.
+
+    Both hold an `endpoint` and the same other columns.  Equal rows are matched one to one, so a row that
+    one table repeats more often counts as often as it has no partner.
+    """
+    c = F.col
+    side = lambda df, one, other: df.withColumns({"_expected": F.lit(one), "_restored": F.lit(other)})
+    both = side(expected, 1, 0).unionByName(side(restored, 0, 1))
+    rows = both.groupBy(*[f"`{n}`" for n in expected.columns]).agg(F.sum("_expected").alias("_expected"), F.sum("_restored").alias("_restored"))
+    return rows.groupBy("endpoint").agg(
+        F.sum("_expected").alias("rows_expected"), F.sum("_restored").alias("rows_restored"),
+        F.sum(F.greatest(c("_expected") - c("_restored"), F.lit(0))).alias("rows_missing"),
+        F.sum(F.greatest(c("_restored") - c("_expected"), F.lit(0))).alias("rows_extra"),
+    )
