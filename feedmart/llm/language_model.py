@@ -34,7 +34,9 @@ DIVERGENCE = 0.01  # nats by which a context must change the next symbol's distr
 SPREAD = 8  # parts of the tokens after the same two symbols
 HELD = 1 << 21  # symbols after contexts of two or more that every task gets
 FREQUENT = 1 << 18  # words whose counts every task gets; the counts of all others are joined
-STEP = 6 << 20  # bytes of text taken apart at once
+STEP = 3 << 20  # bytes of text taken apart at once
+COMBINED = 1_000_000  # distinct sequences that a task adds up before it passes them on
+PASSED = 1 << 18  # rows passed to Spark at once
 
 
 def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +108,8 @@ def count_sequences(docs: DataFrame, named: pa.Array, depths: range, after: np.n
         for depth in depths:
             cut, where = np.unique(_cut(keys, depth), return_inverse=True)
             n = np.bincount(where, counts, len(cut)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cut), depth, np.int32)), pa.array(cut), pa.array(n)], names=["depth", "key", "n"])
+            rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(cut), depth, np.int32)), pa.array(cut), pa.array(n)], names=["depth", "key", "n"])
+            yield from (rows.slice(start, PASSED) for start in range(0, len(cut), PASSED))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, after = np.zeros(0, np.int64), np.zeros(0), marks.value
@@ -117,7 +120,7 @@ def count_sequences(docs: DataFrame, named: pa.Array, depths: range, after: np.n
                 key = key[after[_cut(key >> BITS, 1)]]
             keys, where = np.unique(np.concatenate([keys, _cut(key, depths[-1])]), return_inverse=True)
             counts = np.bincount(where, np.concatenate([counts, np.ones(len(key))]), len(keys))
-            if len(keys) > 2_000_000:
+            if len(keys) > COMBINED:
                 yield from sums(keys, counts)
                 keys, counts = keys[:0], counts[:0]
         yield from sums(keys, counts)
