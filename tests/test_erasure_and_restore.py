@@ -2,10 +2,13 @@
 
 import datetime as dt
 import json
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 
+from feedmart import session
 from feedmart.operators import archive, erasure
 from feedmart.operators.warehouse import Warehouse
 from feedmart.plans import restore
@@ -59,6 +62,14 @@ def test_forgotten_members_go_and_everything_else_stays(spark):
     assert not any(erasure.left_to_forget(kept, ids).values())
 
 
+def test_workers_can_import_what_they_are_sent(spark, tmp_path):
+    session.ship_library(spark)
+    archive = Path(session._SHIPPED[spark.sparkContext.applicationId].name) / "feedmart.zip"
+    code = "import sys; sys.path.insert(0, sys.argv[1]); import feedmart.operators.erasure as e; print(e.__file__)"
+    run = subprocess.run([sys.executable, "-I", "-c", code, str(archive)], cwd=tmp_path, capture_output=True, text=True)
+    assert run.stdout.startswith(str(archive)), run.stderr
+
+
 def test_failed_erasure_shows_the_old_tables(spark, monkeypatch):
     tables, ids = made_up_tables(spark), spark.createDataFrame([(7,)], "id bigint")
     warehouse = Warehouse(spark, scratch_dir(spark, "kept"))
