@@ -4,6 +4,8 @@ The 64 bits lie in a ring of segments.  If two fingerprints differ in at most `m
 some segment starts a chain in which the first k segments together differ in no more than k times
 the average budget, for every k.  Fingerprints are therefore matched on an equal segment followed by
 one that is equal or one bit off, and longer chains are checked before the whole distance.
+
+Joins sort both sides: the driver never holds a table of fingerprints or documents to broadcast it.
 """
 
 from __future__ import annotations
@@ -89,14 +91,14 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
             bits = bits + F.bit_count(_segment(differ, i + k - 1))
             kept = kept & (bits <= k * max_bits // m)
         chains = chains | kept
-    return held.join(asked, "key").where((F.col("a") < F.col("b")) & chains).select("a", "b").distinct()
+    return held.join(asked.hint("merge"), "key").where((F.col("a") < F.col("b")) & chains).select("a", "b").distinct()
 
 
 def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
     """(fingerprint, root) of every distinct fingerprint; linked ones have the same root."""
     distinct = prints.select("fingerprint").distinct()
     linked = connected_components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    return distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+    return distinct.join(linked.hint("merge"), "fingerprint", "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -108,9 +110,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     groups = fingerprint_groups(prints, max_bits)
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(groups, "fingerprint")
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(groups.hint("merge"), "fingerprint")
     named = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(groups.join(named, "root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.join(named.hint("merge"), "root").hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

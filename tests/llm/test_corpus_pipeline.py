@@ -10,7 +10,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart.llm import jobs, simhash, toxicity
+from feedmart.llm import components, jobs, simhash, toxicity
 
 
 def test_toxicity_of_held_out_documents(spark, sf001):
@@ -46,6 +46,20 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept.collect(), key=str) == sorted([(2, plain.LINE.upper(), "x", "y", "z"), (None, "other words", "x", "y", "z"), (5, None, "x", "y", "z")], key=str)
 
 
+def test_grouping_documents_sends_no_table_to_the_driver(spark, monkeypatch):
+    plans, stored = [], components.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(components, "stored", noted)
+    docs = spark.createDataFrame([(i, plain.LINE + " more" * (i % 3)) for i in range(9)], "doc_id long, text string")
+    noted(simhash.near_duplicates(docs), "found")
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_stages_keep_columns_and_clean_documents(spark, sf001):
     docs = jobs.table(spark, sf001, "documents")
     first = docs
