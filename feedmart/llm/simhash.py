@@ -122,8 +122,8 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> Da
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("first"))
-    firsts = firsts.join(fingerprint_groups(prints, max_bits), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+    firsts = firsts.join(fingerprint_groups(prints, max_bits).hint("merge"), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
     copy, nth = (name + "_" * max(map(len, docs.columns)) for name in ("_copy", "_nth"))  # longer than any column's name
-    kept = docs.withColumn(copy, _copy()).join(firsts.select(F.col("first.copy").alias(copy)), copy)
+    kept = docs.withColumn(copy, _copy()).join(firsts.select(F.col("first.copy").alias(copy)).hint("merge"), copy)
     place = F.row_number().over(Window.partitionBy(copy).orderBy(copy))
     return kept.withColumn(nth, place).where(F.col(nth) == 1).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -55,7 +55,8 @@ def test_grouping_documents_sends_no_table_to_the_driver(spark, monkeypatch):
 
     monkeypatch.setattr(components, "stored", noted)
     docs = spark.createDataFrame([(i, plain.LINE + " more" * (i % 3)) for i in range(9)], "doc_id long, text string")
-    noted(simhash.near_duplicates(docs), "found")
+    for found in (simhash.near_duplicates(docs), simhash.keep_first(docs)):
+        noted(found, "found")
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("Broadcast" in plan for plan in plans)
 
