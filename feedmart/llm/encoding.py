@@ -13,6 +13,7 @@ import functools
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,17 @@ CUT = "\x01"
 # Runs of white space may form one token, and a cut character in the text would be ambiguous.
 UNCERTAIN = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}][\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|\x{01}"
 WORD_END = r"([\p{L}\p{N}])([^\s\p{L}\p{N}\p{M}\x{01}])"
-MAX_PIECES = 300_000
-STEP_BYTES = 4 << 20
+MAX_PIECES = 1_000_000
+MAX_IDS = 8_000_000  # of all remembered pieces
+STEP_BYTES = 2 << 20
 
 
 class BatchEncoder:
-    """Token ids of whole texts; remembers at most MAX_PIECES distinct pieces."""
+    """Token ids of whole texts; remembers at most MAX_PIECES distinct pieces.
+
+    Pieces are remembered in one Arrow array and found by their hashes, which are kept in order.  This takes
+    a fraction of a dictionary's memory.  A piece found by its hash is compared, so equal hashes do no harm.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -50,7 +56,8 @@ class BatchEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.pieces = pa.array([""], pa.large_string())  # the empty piece has no ids
+        self.hashes, self.places = np.array([hash("")]), np.zeros(1, np.int32)
         self.starts = np.zeros(1 << 16, np.int64)
         self.lengths = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 18, np.uint32)
@@ -78,7 +85,7 @@ class BatchEncoder:
         split = pc.split_pattern(marked, CUT)
         bounds = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
-        places = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        places = self._places(coded.dictionary)[coded.indices.to_numpy()]
         lengths = self.lengths[places]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[places] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
@@ -91,17 +98,20 @@ class BatchEncoder:
         parts = [own.get(i, ids[total[i]:total[i + 1]]) for i in range(len(texts))]
         return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
-    def _places(self, pieces: list[str]) -> np.ndarray:
+    def _places(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of each piece stand; encodes those not seen before."""
-        if len(self.known) + len(pieces) > MAX_PIECES:
+        if len(self.pieces) + len(pieces) > MAX_PIECES or self.used > MAX_IDS:
             self._forget()
-        new = [p for p in pieces if p not in self.known]
-        words = [p for p in new if p[:1] == " " and p[1:].isalpha()]
-        self._learn(words, *self._joined(words))
-        rest = [p for p in new if p not in self.known]
-        ids = self.whole(rest)
-        self._learn(rest, np.concatenate([*ids, np.zeros(0, np.uint32)]), np.array([len(x) for x in ids], np.int64))
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+        hashes = np.fromiter(map(hash, texts), np.int64, len(texts))
+        places = self.places[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)]
+        new = np.flatnonzero(pc.not_equal(self.pieces.take(pa.array(places)), pieces).to_numpy(zero_copy_only=False))
+        single = np.fromiter((texts[i][:1] == " " and texts[i][1:].isalpha() for i in new), bool, len(new))
+        words, rest = new[single], new[~single]
+        places[words] = self._learn(pieces, hashes, words, *self._joined([texts[i] for i in words]))
+        ids = self.whole([texts[i] for i in rest])
+        places[rest] = self._learn(pieces, hashes, rest, np.concatenate([*ids, np.zeros(0, np.uint32)]), np.array([len(x) for x in ids], np.int64))
+        return places
 
     def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and lengths of words with a leading space, encoded as one text and cut at the word edges."""
@@ -114,15 +124,33 @@ class BatchEncoder:
             return np.concatenate(each), np.array([len(x) for x in each], np.int64)
         return ids, np.diff(edges, prepend=-1) if self.closes else np.diff(edges, append=len(ids))
 
-    def _learn(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        n = len(self.known)
-        self.starts, self.lengths = (grown(a, n + len(pieces)) for a in (self.starts, self.lengths))
+    def _learn(self, pieces: pa.Array, hashes: np.ndarray, new: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Remember the ids of the pieces at `new`; returns their places."""
+        n = len(self.pieces)
+        places = np.arange(n, n + len(new), dtype=np.int32)
+        self.starts, self.lengths = (grown(a, n + len(new)) for a in (self.starts, self.lengths))
         self.ids = grown(self.ids, self.used + len(ids))
         self.ids[self.used:self.used + len(ids)] = ids
-        self.starts[n:n + len(pieces)] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[n:n + len(pieces)] = lengths
-        self.known.update(zip(pieces, range(n, n + len(pieces)), strict=True))
+        self.starts[places] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[places] = lengths
         self.used += len(ids)
+        self.pieces = pa.concat_arrays([self.pieces, pieces.take(pa.array(new))])
+        order = np.argsort(hashes[new])
+        at = np.searchsorted(self.hashes, hashes[new][order])
+        self.hashes, self.places = np.insert(self.hashes, at, hashes[new][order]), np.insert(self.places, at, places[order])
+        return places
+
+
+def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches with the ids of their column `text` and each text's number of ids.
+
+    The slices bound the memory for ids, as a batch may hold many long texts.
+    """
+    for batch in batches:
+        for start, n in byte_steps(batch.column("text"), STEP_BYTES):
+            part = batch.slice(start, n)
+            yield part, *encoder(path).encode(part.column("text"))
+        pa.default_memory_pool().release_unused()
 
 
 def byte_steps(texts: pa.Array, size: int) -> list[tuple[int, int]]:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.encoding import encoder
+from feedmart.llm.encoding import encoded
 
 BITS = 20  # frequencies of a table sum to 1 << BITS
 LOW = np.uint64(1 << 31)  # smallest coder state
@@ -117,8 +117,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2
             row = {"task": task, "shard": shard, "n_tokens": len(ids), "doc_ids": names, "lengths": [len(p) for p in parts], "frequencies": zlib.compress(frequencies.astype("<u4").tobytes()), "blocks": blocks}
             return pa.RecordBatch.from_pylist([row], ARROW)
 
-        for batch in batches:
-            ids, counts = encoder(tokenizer).encode(batch.column("text"))
+        for batch, ids, counts in encoded(batches, tokenizer):
             end = 0
             for doc_id, n in zip(batch.column("doc_id").to_pylist(), counts, strict=True):
                 names.append(doc_id)

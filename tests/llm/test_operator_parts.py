@@ -25,6 +25,24 @@ def test_batches_encode_like_whole_texts(name, monkeypatch):
     assert ids.tolist() == [i for w in whole for i in w]
 
 
+def test_pieces_with_equal_hashes_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(encoding, "hash", len, raising=False)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, texts = encoding.BatchEncoder(path), ["one two six", "six ten two one", "ten 123, 456"]
+    for _ in range(2):
+        ids = encoder.encode(pa.array(texts))[0].tolist()
+        assert ids == [i for t in texts for i in Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids]
+
+
+def test_ids_come_in_slices_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(encoding, "STEP_BYTES", 100)
+    texts = ["some words here"] * 50 + [None, "long " * 50]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    parts = list(encoding.encoded(iter([batch]), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    assert [i for part, _, _ in parts for i in part.column("doc_id").to_pylist()] == list(range(len(texts)))
+    assert all(len(part) <= 8 and len(part) == len(counts) and len(ids) == sum(counts) for part, ids, counts in parts)
+
+
 def test_words_of_slices():
     texts = pa.array(plain.ODD_TEXTS, pa.string())
     for start in range(0, len(texts), 3):
