@@ -31,6 +31,7 @@ NAMED, CLASSES = 1024, 1021  # symbols for single words, and for words by their
 BITS = 11  # of a symbol
 LEAST, SEEN = 64, 4  # times that a context, and a symbol after it, must occur
 DIVERGENCE = 0.01  # nats by which a context must change the next symbol's distribution
+MARKS = 67_108_859  # a prime, so that contexts spread evenly over this many bits
 SPREAD = 8  # parts of the tokens after the same two symbols
 HELD = 1 << 21  # symbols after contexts of two or more that every task gets
 FREQUENT = 1 << 18  # words whose counts every task gets; the counts of all others are joined
@@ -100,8 +101,29 @@ def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owner[order], codes[order], words
 
 
+def marks_of(contexts: DataFrame) -> np.ndarray:
+    """Bits that `marked` looks up: set for each key in `contexts`, and for those that share its remainder.
+
+    Their size is fixed, however many contexts there are.
+    """
+    place = F.col("key") % MARKS
+    rows = contexts.groupBy(F.floor(place / (1 << 15)).alias("part")).agg(F.bitmap_construct_agg(place % (1 << 15)).alias("bits")).toArrow()
+    bits = np.zeros((MARKS >> 15) + 1 << 12, np.uint8)
+    for part, own in zip(rows["part"].to_pylist(), rows["bits"].to_pylist(), strict=True):
+        bits[part << 12:part + 1 << 12] = np.frombuffer(own, np.uint8)
+    return bits
+
+
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys % MARKS
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def count_sequences(docs: DataFrame, named: pa.Array, depths: range, after: np.ndarray | None = None) -> DataFrame:
-    """(depth, key, n): how often each symbol follows each context of `depth` symbols; only after those two last symbols that `after` marks, if given."""
+    """(depth, key, n): how often each symbol follows each context of `depth` symbols.
+
+    `after`, given for a single depth, marks the contexts that matter; few others are counted.
+    """
     marks = docs.sparkSession.sparkContext.broadcast(after)
 
     def sums(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -117,7 +139,7 @@ def count_sequences(docs: DataFrame, named: pa.Array, depths: range, after: np.n
             owner, codes, words = tokens_of(batch)
             key = sequences_of(symbols_of(words, named)[codes], owner, len(batch))
             if after is not None:
-                key = key[after[_cut(key >> BITS, 1)]]
+                key = key[marked(after, _cut(key >> BITS, depths[0] - 1))]
             keys, where = np.unique(np.concatenate([keys, _cut(key, depths[-1])]), return_inverse=True)
             counts = np.bincount(where, np.concatenate([counts, np.ones(len(key))]), len(keys))
             if len(keys) > COMBINED:
@@ -125,7 +147,9 @@ def count_sequences(docs: DataFrame, named: pa.Array, depths: range, after: np.n
                 keys, counts = keys[:0], counts[:0]
         yield from sums(keys, counts)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "depth int, key long, n long").groupBy("depth", "key").agg(F.sum("n").alias("n"))
+    # Tasks have added up what they can, so rows are dealt out before Spark adds them up.
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "depth int, key long, n long").repartition("depth", "key")
+    return counted.groupBy("depth", "key").agg(F.sum("n").alias("n"))
 
 
 def grow(pairs: DataFrame, totals: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
@@ -158,10 +182,10 @@ def learn_tree(docs: DataFrame, named: pa.Array, shares: np.ndarray, least: int,
     """
     often = F.col("n") >= min(least, seen)
     short = stored(count_sequences(docs, named, range(2)).where(often), "pairs")
-    after = np.zeros(1 << 2 * BITS, bool)
-    after[short.where((F.col("depth") == 1) & (F.col("n") >= least)).select("key").toArrow()["key"].to_numpy()] = True
-    long = stored(count_sequences(docs, named, range(2, DEPTH + 1), after).where(often), "sequences")
-    counts = {d: (short if d < 2 else long).where(F.col("depth") == d) for d in range(DEPTH + 1)}
+    counts = {d: short.where(F.col("depth") == d) for d in range(2)}
+    for depth in range(2, DEPTH + 1):  # most long sequences are rare, and so are most of their contexts
+        after = marks_of(counts[depth - 1].where(F.col("n") >= least))
+        counts[depth] = stored(count_sequences(docs, named, range(depth, depth + 1), after).where(often), "sequences")
     nodes = {0: docs.sparkSession.createDataFrame([*enumerate(shares.tolist())], "key long, p double")}
     for depth in range(1, DEPTH + 1):
         totals = counts[depth - 1].where(F.col("n") >= least)

@@ -50,3 +50,11 @@ def test_more_texts_give_more_contexts(spark, texts):
     shares = language_model.np.full(1 << language_model.BITS, 1 / (1 << language_model.BITS))
     few, many = (language_model.learn_tree(docs.where(F.col("doc_id") < n), language_model.pa.array(words), shares, 20, 2)[3].select("context").distinct().count() for n in (40, 400))
     assert many > 2 * few
+
+
+def test_long_sequences_are_counted_after_frequent_contexts_only(spark):
+    docs = spark.createDataFrame([("a b c d",)] * 5 + [("e f g h",)], "text string")
+    named = language_model.pa.array([language_model.END, *"abcdefgh"])
+    pairs = language_model.count_sequences(docs, named, range(1, 2))
+    marks = language_model.marks_of(pairs.where("n >= 5"))
+    assert [r.n for r in language_model.count_sequences(docs, named, range(2, 3), marks).collect()] == [5] * 4
