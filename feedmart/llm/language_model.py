@@ -8,12 +8,13 @@ context kept, smoothed by the shorter ones, and finally by word frequency.
 
 The least counts are fixed, so the tree grows with the texts.  Every task holds the part that serves most
 tokens, up to a fixed size: the contexts of one symbol, and longer ones by their last two symbols.  The
-other contexts stay in a table, where their tokens meet them.
+other contexts stay in a table, where their tokens meet them, many packed into one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,10 @@ DIVERGENCE = 0.01  # nats by which a context must change the next symbol's distr
 MARKS = 67_108_859  # a prime, so that contexts spread evenly over this many bits
 SPREAD = 8  # parts of the tokens after the same two symbols
 HELD = 1 << 21  # symbols after contexts of two or more that every task gets
+BUCKETS, BUCKET = 127, 1 << 19  # least number of parts of the other contexts, and symbols in a part
 FREQUENT = 1 << 18  # words whose counts every task gets; the counts of all others are joined
-STEP = 3 << 20  # bytes of text taken apart at once
-COMBINED = 1_000_000  # distinct sequences that a task adds up before it passes them on
+STEP = 3 << 19  # bytes of text taken apart at once
+COMBINED = 2_000_000  # sequences that a task adds up at once
 PASSED = 1 << 18  # rows passed to Spark at once
 
 
@@ -126,26 +128,24 @@ def count_sequences(docs: DataFrame, named: pa.Array, depths: range, after: np.n
     """
     marks = docs.sparkSession.sparkContext.broadcast(after)
 
-    def sums(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def sums(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate(found or [np.zeros(0, np.int64)])
+        found.clear()
         for depth in depths:
-            cut, where = np.unique(_cut(keys, depth), return_inverse=True)
-            n = np.bincount(where, counts, len(cut)).astype(np.int64)
-            rows = pa.RecordBatch.from_arrays([pa.array(np.full(len(cut), depth, np.int32)), pa.array(cut), pa.array(n)], names=["depth", "key", "n"])
-            yield from (rows.slice(start, PASSED) for start in range(0, len(cut), PASSED))
+            cut, n = np.unique(_cut(keys, depth), return_counts=True)
+            for start in range(0, len(cut), PASSED):
+                part = cut[start:start + PASSED]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), depth, np.int32)), pa.array(part), pa.array(n[start:start + PASSED])], names=["depth", "key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, after = np.zeros(0, np.int64), np.zeros(0), marks.value
+        found, after = [], marks.value
         for batch in steps(batches):
             owner, codes, words = tokens_of(batch)
             key = sequences_of(symbols_of(words, named)[codes], owner, len(batch))
-            if after is not None:
-                key = key[marked(after, _cut(key >> BITS, depths[0] - 1))]
-            keys, where = np.unique(np.concatenate([keys, _cut(key, depths[-1])]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, np.ones(len(key))]), len(keys))
-            if len(keys) > COMBINED:
-                yield from sums(keys, counts)
-                keys, counts = keys[:0], counts[:0]
-        yield from sums(keys, counts)
+            found.append(key if after is None else key[marked(after, _cut(key >> BITS, depths[0] - 1))])
+            if sum(map(len, found)) > COMBINED:
+                yield from sums(found)
+        yield from sums(found)
 
     # Tasks have added up what they can, so rows are dealt out before Spark adds them up.
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "depth int, key long, n long").repartition("depth", "key")
@@ -197,7 +197,7 @@ def learn_tree(docs: DataFrame, named: pa.Array, shares: np.ndarray, least: int,
         own = diverging(nodes[depth])
         kept = own if kept is None else own.union(kept.select(_cut(F.col("context"), depth - 1))).distinct()
         kept = stored(kept, "contexts")
-        tree[depth] = nodes[depth].join(kept, "context", "left_semi")
+        tree[depth] = stored(nodes[depth].join(kept, "context", "left_semi"), "tree")
     return tree
 
 
@@ -212,8 +212,20 @@ def entries(nodes: DataFrame, depth: int, parts: int = 1) -> DataFrame:
     return pairs.union(contexts.select(last + F.col("part"), F.col("context") + F.lit(2 * depth + 1 << 56), "value"))
 
 
-def divide_tree(tree: dict[int, DataFrame], held: int) -> tuple[pa.Table, np.ndarray, DataFrame]:
-    """The tree's entries for every task, marks of the two last symbols whose contexts are not among them, and the entries of those.
+def ending_in(nodes: DataFrame, lasts: np.ndarray) -> DataFrame:
+    """The nodes whose contexts end in two symbols that `lasts` marks."""
+    marks = nodes.sparkSession.sparkContext.broadcast(lasts)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marks.value[_cut(batch.column("context").to_numpy(), 1)]))
+
+    return nodes.mapInArrow(keep, nodes.schema)
+
+
+def divide_tree(tree: dict[int, DataFrame], held: int) -> tuple[pa.Table, np.ndarray, DataFrame, int]:
+    """The tree's entries for every task, marks of the two last symbols whose contexts are not among them, the entries of those by bucket,
+    and the number of buckets.
 
     Tasks get contexts of one symbol, and of the longer ones those that serve most tokens for their size.
     There are no more than 4 ** BITS last two symbols to choose from.
@@ -227,16 +239,17 @@ def divide_tree(tree: dict[int, DataFrame], held: int) -> tuple[pa.Table, np.nda
     lasts, n, size = (c.to_numpy() for c in groups.columns)
     order = np.argsort(-n / size, kind="stable")
     chosen = lasts[order[np.cumsum(size[order]) <= held]]
-    outside = np.zeros(1 << 2 * BITS, bool)
+    inside, outside = np.zeros((2, 1 << 2 * BITS), bool)
+    inside[chosen] = True
     outside[lasts] = True
     outside[chosen] = False
-    inner = tree[1].sparkSession.createDataFrame(pa.table({"last": chosen}))
+    buckets = max(BUCKETS, int(size[outside[lasts]].sum()) // BUCKET | 1)  # odd, so that places spread evenly
     top, table = entries(tree[1], 1), None
-    for d, nodes in longer.items():
-        top = top.union(entries(nodes.join(inner, "last", "left_semi"), d))
-        rest = entries(nodes.join(inner, "last", "left_anti"), d, SPREAD)
+    for d in range(2, DEPTH + 1):
+        top = top.union(entries(ending_in(tree[d], inside), d))
+        rest = entries(ending_in(tree[d], outside), d, SPREAD)
         table = rest if table is None else table.union(rest)
-    return top.select("id", "value").toArrow().sort_by("id"), outside, table
+    return top.select("id", "value").toArrow().sort_by("id"), outside, table.select((F.col("place") % buckets).alias("bucket"), "id", "value"), buckets
 
 
 def gains(ids: np.ndarray, values: np.ndarray, key: np.ndarray, depths: range) -> np.ndarray:
@@ -255,23 +268,61 @@ def gains(ids: np.ndarray, values: np.ndarray, key: np.ndarray, depths: range) -
     return out
 
 
+def packed(keys: np.ndarray, owner: np.ndarray) -> bytes:
+    """Sorted keys and the text of each, in little room: by their differences, the bytes of equal weight together."""
+    rows = np.stack([np.diff(keys, prepend=0), owner], axis=1)
+    return pa.compress(rows.view(np.uint8).reshape(len(keys), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `size` keys and texts that `packed` got."""
+    planes = np.frombuffer(pa.decompress(data, 16 * size, "zstd"), np.uint8).reshape(16, size)
+    steps, owner = np.ascontiguousarray(planes.T).view(np.int64).T
+    return np.cumsum(steps), owner
+
+
+def pack_tokens(keys: np.ndarray, owner: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+    """(bucket, number of tokens, packed tokens) for each bucket that has some."""
+    order = np.argsort(keys)
+    keys, owner = keys[order], owner[order]
+    bucket = (_cut(keys >> BITS, 1) * SPREAD + keys % (1 << BITS) % SPREAD) % buckets
+    order = np.argsort(bucket, kind="stable")
+    keys, owner, bucket = keys[order], owner[order], bucket[order]
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    for start, stop in pairwise([*starts.tolist(), len(keys)]):
+        yield int(bucket[start]), stop - start, packed(keys[start:stop], owner[start:stop])
+
+
 def add_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, score) from entries and tokens in order of their place, at each place the entries first.
+    """(row, score) from entries and packed tokens in order of their bucket, in each bucket the entries first and in order.
 
-    Memory holds a batch and the entries of one place.
+    Memory holds a batch and the entries of one bucket.
     """
-    places, ids, values = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    current, ids, values = -1, np.zeros(0, np.int64), np.zeros(0)
     for batch in batches:
-        place, row, key, value = (c.to_numpy() for c in batch.columns)
-        entry = row < 0
-        places, ids, values = (np.concatenate(x) for x in ((places, place[entry]), (ids, key[entry]), (values, value[entry])))
-        order = np.argsort(ids, kind="stable")
-        rows, where = np.unique(row[~entry], return_inverse=True)
-        sums = np.bincount(where, gains(ids[order], values[order], key[~entry], range(DEPTH, 1, -1)), len(rows))
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums / np.log(10))], names=["row", "score"])
-        if len(place):
-            last = places == place[-1]
-            places, ids, values = places[last], ids[last], values[last]
+        bucket, row, key, value = (c.to_numpy() for c in batch.columns[:4])
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        for start, stop in pairwise([*starts.tolist(), len(batch)]):
+            first = start + int(np.searchsorted(row[start:stop], 0))
+            if bucket[start] != current:
+                current, ids, values = bucket[start], ids[:0], values[:0]
+            if first > start:
+                ids, values = np.concatenate([ids, key[start:first]]), np.concatenate([values, value[start:first]])
+            for i in range(first, stop):
+                keys, owner = unpacked(batch.column("tokens")[i].as_py(), key[i])
+                sums = np.bincount(owner, gains(ids, values, keys, range(DEPTH, 1, -1)))
+                rows = np.flatnonzero(np.bincount(owner))
+                yield pa.RecordBatch.from_arrays([pa.array(row[i] + rows), pa.array(sums[rows] / np.log(10))], names=["row", "score"])
+
+
+PARTS = pa.schema([
+    *((name, pa.int64()) for name in ("row", "times", "doc_id", "n_tokens", "n_known", "bucket", "count")),
+    ("base", pa.float64()), ("score", pa.float64()), ("word", pa.string()), ("tokens", pa.binary())])
+
+
+def part_rows(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of what is known of texts, rare words or packed tokens; columns not given are null."""
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(columns["row"]), f.type)) for f in PARTS], schema=PARTS)
 
 
 def symbol_shares(counts: DataFrame, named: pa.Array, total: float) -> np.ndarray:
@@ -314,7 +365,7 @@ def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, se
     by_count = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
     named = pa.array([END, *(w for w in by_count if w != END)][:NAMED])
     shares = symbol_shares(counts, named, n_all + 0.5 * (v_all + 1))
-    top, outside, table = divide_tree(learn_tree(docs.where(is_training), named, shares, least, seen), held)
+    top, outside, table, buckets = divide_tree(learn_tree(docs.where(is_training), named, shares, least, seen), held)
     shared = docs.sparkSession.sparkContext.broadcast((
         frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 0.5) - bottom, named, top["id"].to_numpy(), top["value"].to_numpy(), outside))
 
@@ -336,27 +387,26 @@ def score_documents(docs: DataFrame, is_training: Column, least: int = LEAST, se
             rare, times = np.unique(owner[~common] * len(words) + codes[~common], return_counts=True)
             n = len(rare)
             none = np.zeros(n)
-            ends = np.cumsum(np.concatenate([[0], np.bincount(owner[deep], minlength=size), none])).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([row + np.arange(size), row + rare // len(words)])),
-                pa.concat_arrays([pa.array([f" {row + i}" for i in range(size)], pa.string()), words.take(pa.array(rare % len(words)))]),
-                pa.array(np.concatenate([np.zeros(size, np.int64), times])),
-                pa.concat_arrays([batch.column("doc_id"), pa.nulls(n, pa.int64())]),
-                *(pa.array(np.concatenate([s, none.astype(s.dtype)])) for s in sums),
-                pa.ListArray.from_arrays(ends, key[deep]),
-            ], names=["row", "word", "times", "doc_id", "n_tokens", "n_known", "base", "score", "keys"])
+            yield part_rows(
+                row=pa.array(np.concatenate([row + np.arange(size), row + rare // len(words)])),
+                word=pa.concat_arrays([pa.array([f" {row + i}" for i in range(size)], pa.string()), words.take(pa.array(rare % len(words)))]),
+                times=pa.array(np.concatenate([np.zeros(size, np.int64), times])),
+                doc_id=pa.concat_arrays([batch.column("doc_id"), pa.nulls(n, pa.int64())]),
+                **{name: pa.array(np.concatenate([s, none.astype(s.dtype)])) for name, s in zip(("n_tokens", "n_known", "base", "score"), sums, strict=True)})
+            if deep.any():
+                bucket, count, tokens = zip(*pack_tokens(key[deep], owner[deep], buckets), strict=True)
+                yield part_rows(row=pa.array(np.full(len(bucket), row)), bucket=pa.array(bucket, pa.int64()), count=pa.array(count, pa.int64()), tokens=pa.array(tokens, pa.binary()))
             row += size
 
     parts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "row long, word string, times long, doc_id long, n_tokens long, n_known long, base double, score double, keys array<long>"), "tokens")
+        score, "row long, times long, doc_id long, n_tokens long, n_known long, bucket long, count long, base double, score double, word string, tokens binary"), "tokens")
     count = F.coalesce("n", F.lit(0))
-    joined = parts.join(counts, "word", "left").select(
+    joined = parts.where(F.col("word").isNotNull()).join(counts, "word", "left").select(
         "row", "doc_id", "n_tokens", "score", (F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
         (F.col("base") + F.when(F.col("times") > 0, F.col("times") * (F.log10(count + 0.5) - F.lit(float(bottom)))).otherwise(0.0)).alias("base"))
     # Tokens after contexts that tasks don't hold meet the table's entries for them.
-    tokens = parts.select("row", F.explode("keys").alias("key"))
-    place = _cut(F.shiftright("key", BITS), 1) * SPREAD + F.col("key") % (1 << BITS) % SPREAD
-    tokens = tokens.select(place.alias("place"), "row", "key", F.lit(0.0).alias("value")).union(table.select("place", F.lit(-1), "id", "value"))
-    deep = tokens.repartition("place").sortWithinPartitions("place", "row").mapInArrow(add_gains, "row long, score double")
+    tokens = parts.where(F.col("tokens").isNotNull()).select("bucket", "row", F.col("count").alias("key"), F.lit(0.0).alias("value"), "tokens")
+    met = tokens.union(table.select("bucket", F.lit(-1), "id", "value", F.lit(None)))
+    deep = met.repartition("bucket").sortWithinPartitions("bucket", "row", "key").mapInArrow(add_gains, "row long, score double")
     whole = joined.unionByName(deep, allowMissingColumns=True).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     return whole.select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (F.col("base") + F.col("score")).alias("score"))

@@ -58,3 +58,15 @@ def test_long_sequences_are_counted_after_frequent_contexts_only(spark):
     pairs = language_model.count_sequences(docs, named, range(1, 2))
     marks = language_model.marks_of(pairs.where("n >= 5"))
     assert [r.n for r in language_model.count_sequences(docs, named, range(2, 3), marks).collect()] == [5] * 4
+
+
+def test_tokens_come_back_from_little_room():
+    np = language_model.np
+    draw = np.random.default_rng(3)
+    keys, owner = draw.zipf(1.3, 50_000) % (1 << 44), draw.integers(0, 900, 50_000)
+    found, size = [], 0
+    for _, count, data in language_model.pack_tokens(keys, owner, 7):
+        found += zip(*(a.tolist() for a in language_model.unpacked(data, count)), strict=True)
+        size += len(data)
+    assert sorted(found) == sorted(zip(keys.tolist(), owner.tolist(), strict=True))
+    assert size < 6 * len(keys)
